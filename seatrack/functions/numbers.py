@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Operands of exact ratios: up to 20 integer digits and 4 decimals each. Their
+# Operands of exact ratios: up to 18 integer digits and 6 decimals each. Their
 # quotient keeps 14 decimals before the final rounding.
-_DEC = "decimal(24,4)"
+_DEC = "decimal(24,6)"
+# A single value to be rounded keeps 17 decimals, so rounding happens once.
+_WIDE = "decimal(38,17)"
 
 
 def _c(x) -> Column:
@@ -31,7 +33,7 @@ def as_decimal(x) -> Column:
 
 def round_half_up(x, places: int) -> Column:
     """Round half away from zero on the decimal value; NULL stays NULL."""
-    return F.round(as_decimal(x), places).cast("double")
+    return F.round(_c(x).try_cast(_WIDE), places).cast("double")
 
 
 def ratio_half_up(numerator, denominator, places: int) -> Column:

@@ -71,7 +71,7 @@ def latest_position(positions: DataFrame) -> DataFrame:
         round_half_up("latitude", 4).alias("lat"),
         round_half_up("longitude", 4).alias("lon"),
         round_half_up("sog", 1).alias("sog"),
-        F.round(F.col("cog").try_cast("decimal(24,4)"), 0).cast("int").alias("cog"),
+        round_half_up("cog", 0).cast("int").alias("cog"),
         "nav_status",
     )
 

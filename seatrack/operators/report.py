@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seatrack.functions.clock import time_label
 from seatrack.functions.geo import DEFAULT_REGIONS, map_xy, region_of, short_region_name
-from seatrack.functions.numbers import congestion_label, ratio_half_up, speed_reading
+from seatrack.functions.numbers import congestion_label, mean_half_up, ratio_half_up, speed_reading
 from seatrack.functions.vessels import TANKER_CATEGORY
 from seatrack.operators.fleet import rank_rows, top_k
 
@@ -36,7 +36,7 @@ def dark_summary(events: DataFrame) -> DataFrame:
     return events.agg(
         F.count(F.lit(1)).cast("long").alias("events"),
         F.count_distinct("mmsi").cast("long").alias("vessels"),
-        ratio_half_up(F.sum(F.col("confidence").try_cast("decimal(24,4)")), F.count("confidence"), 3).alias(
+        mean_half_up("confidence", 3).alias(
             "avg_confidence"
         ),
         F.max("gap_minutes").alias("max_gap_minutes"),
@@ -252,7 +252,7 @@ def tanker_summary(tanker_ids: DataFrame, positions: DataFrame, flow: DataFrame,
     cands = storage.agg(F.count_if(F.col("is_floating_storage")).cast("long").alias("storage_candidates"))
     hours = flow.agg(
         F.count(F.lit(1)).cast("long").alias("flow_hours"),
-        ratio_half_up(F.sum(F.col("tanker_share").try_cast("decimal(24,4)")), F.count("tanker_share"), 3).alias(
+        mean_half_up("tanker_share", 3).alias(
             "mean_tanker_share"
         ),
     )

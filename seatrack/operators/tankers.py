@@ -136,7 +136,7 @@ def classify_floating_storage(
         (F.col("_spread") <= radius_nm)
         & (F.col("_span_s") >= min_span_s)
         & F.col("_avg").isNotNull()
-        & (F.col("_avg") <= F.lit(max_avg_sog).try_cast("decimal(24,4)"))
+        & (F.col("_avg") <= as_decimal(F.lit(max_avg_sog)))
         & (F.col("n_points") >= min_points)
     )
     return summary.withColumn("is_floating_storage", F.coalesce(cond, F.lit(False)))
