@@ -16,6 +16,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Parsing with no fields but a corrupt-record column only tokenizes the text: the
+# column is set exactly when the text is not well-formed JSON.
+_SYNTAX_ONLY = "struct<_syntax_error:string>"
+_SYNTAX_OPTS = {"columnNameOfCorruptRecord": "_syntax_error"}
+
+
+def is_json_object(raw: Column | str) -> Column:
+    """True when the text is one well-formed JSON object (``NaN`` literals allowed).
+
+    Spark's JSON reader keeps fields parsed before a syntax error (a truncated
+    frame would still show its ``MessageType``), and which fields those are
+    depends on the columns a query reads. Testing well-formedness first makes
+    every field of a broken frame NULL, whatever the query.
+    """
+    check = F.from_json(_col(raw), _SYNTAX_ONLY, _SYNTAX_OPTS)
+    return F.coalesce(check.isNotNull() & check["_syntax_error"].isNull(), F.lit(False))
+
+
+def parse_frame(raw: Column | str, schema: str) -> Column:
+    """Parse a frame with ``schema``; NULL unless the text is a well-formed JSON
+    object. A field of the wrong JSON type is NULL on its own."""
+    return F.when(is_json_object(raw), F.from_json(_col(raw), schema))
+
+
 def frame_key(raw: Column | str) -> Column:
     """Text of ``MetaData.MMSI`` in a JSON frame, not validated.
 
@@ -24,7 +48,7 @@ def frame_key(raw: Column | str) -> Column:
     accepts the ``NaN`` literal some receivers write for missing speeds, so such
     frames still yield their key.
     """
-    return F.from_json(_col(raw), FRAME_KEY_SCHEMA)["MetaData"]["MMSI"]
+    return parse_frame(raw, FRAME_KEY_SCHEMA)["MetaData"]["MMSI"]
 
 
 def header_value(headers: Column | str, key: str) -> Column:

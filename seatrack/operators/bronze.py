@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatrack.functions.frames import frame_key, header_value
+from seatrack.functions.frames import frame_key, header_value, parse_frame
 from seatrack.functions.geo import DEFAULT_SUBSCRIPTION, in_any_box, parse_boxes
 from seatrack.schemas import FRAME_BOX_SCHEMA
 
@@ -29,7 +29,7 @@ def subscribe(
     types = list(message_types)
     if not types:
         raise ValueError("at least one message type is needed")
-    f = F.from_json(F.col(raw_col), FRAME_BOX_SCHEMA)
+    f = parse_frame(F.col(raw_col), FRAME_BOX_SCHEMA)
     lat = f["MetaData"]["latitude"]
     lon = f["MetaData"]["longitude"]
     keep = F.coalesce(f["MessageType"].isin(*types), F.lit(False)) & in_any_box(lat, lon, parsed_boxes)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatrack.functions.destinations import clean_destination, null_if_placeholder
-from seatrack.functions.frames import event_time
+from seatrack.functions.frames import event_time, parse_frame
 from seatrack.functions.ids import mmsi_mid
 from seatrack.schemas import FRAME_SCHEMA, POSITION_COLUMNS, QUARANTINE_COLUMNS, STATIC_COLUMNS
 from seatrack.sources.dimensions import alias_dimension, broadcast_if_small, flag_dimension
@@ -34,11 +34,12 @@ REASON_CODES = (
 def parse_frames(bronze: DataFrame, payload_col: str = "raw_payload") -> DataFrame:
     """Parse each payload with the fixed frame schema into column ``f``.
 
-    Unparseable text gives all-NULL fields; a field of the wrong JSON type (a quoted
-    MMSI) nulls only itself. Log coordinates and landing time ride along.
+    Text that is not a well-formed JSON object gives all-NULL fields; a field of the
+    wrong JSON type (a quoted MMSI) nulls only itself. Log coordinates and landing
+    time ride along.
     """
     return bronze.select(
-        F.from_json(F.col(payload_col), FRAME_SCHEMA).alias("f"),
+        parse_frame(F.col(payload_col), FRAME_SCHEMA).alias("f"),
         "kafka_partition",
         "kafka_offset",
         "bronze_ingest_ts",

@@ -74,3 +74,167 @@ def newest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How current each layer is."""
     return report.freshness(folder(spark, data_dir).vessel_positions)
+
+
+# ---- DuckDB reference SQL over the same tables, used by the tests ------------------
+# Frames are parsed with DuckDB's JSON functions; a value of the wrong JSON type is
+# NULL, as in the frame schema.
+
+_NUM = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+_INT = "('BIGINT', 'UBIGINT')"
+
+_FRAMES_SQL = f"""
+raw AS (
+    SELECT decode(value) AS v, "partition" AS kafka_partition, "offset" AS kafka_offset FROM ais_log
+),
+js AS (SELECT *, CASE WHEN json_valid(v) THEN v::JSON END AS j FROM raw),
+frames AS (
+    SELECT kafka_partition, kafka_offset,
+           CASE WHEN json_type(j, '$.MessageType') = 'VARCHAR'
+                THEN json_extract_string(j, '$.MessageType') END AS mtype,
+           CASE WHEN json_type(j, '$.MetaData.MMSI') IN {_INT}
+                THEN TRY_CAST(json_extract_string(j, '$.MetaData.MMSI') AS BIGINT) END AS mmsi,
+           CASE WHEN json_type(j, '$.MetaData.ShipName') = 'VARCHAR'
+                THEN json_extract_string(j, '$.MetaData.ShipName') END AS meta_name,
+           try_strptime(regexp_extract(json_extract_string(j, '$.MetaData.time_utc'),
+                        '^(\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}})', 1),
+                        '%Y-%m-%d %H:%M:%S') AS event_time,
+           CASE WHEN json_type(j, '$.Message.PositionReport.Latitude') IN {_NUM}
+                THEN json_extract_string(j, '$.Message.PositionReport.Latitude')::DOUBLE END AS latitude,
+           CASE WHEN json_type(j, '$.Message.PositionReport.Longitude') IN {_NUM}
+                THEN json_extract_string(j, '$.Message.PositionReport.Longitude')::DOUBLE END AS longitude,
+           CASE WHEN json_type(j, '$.Message.PositionReport.Sog') IN {_NUM}
+                THEN json_extract_string(j, '$.Message.PositionReport.Sog')::DOUBLE END AS sog,
+           CASE WHEN json_type(j, '$.Message.ShipStaticData.Name') = 'VARCHAR'
+                THEN json_extract_string(j, '$.Message.ShipStaticData.Name') END AS body_name,
+           CASE WHEN json_type(j, '$.Message.ShipStaticData.Type') IN {_INT}
+                THEN TRY_CAST(json_extract_string(j, '$.Message.ShipStaticData.Type') AS INTEGER) END AS ship_type,
+           CASE WHEN json_type(j, '$.Message.ShipStaticData.ImoNumber') IN {_INT}
+                THEN TRY_CAST(json_extract_string(j, '$.Message.ShipStaticData.ImoNumber') AS BIGINT) END AS imo,
+           CASE WHEN json_type(j, '$.Message.ShipStaticData.MaximumStaticDraught') IN {_NUM}
+                THEN json_extract_string(j, '$.Message.ShipStaticData.MaximumStaticDraught')::DOUBLE
+                END AS max_draught,
+           CASE WHEN json_type(j, '$.Message.ShipStaticData.Destination') = 'VARCHAR'
+                THEN json_extract_string(j, '$.Message.ShipStaticData.Destination') END AS destination_raw
+    FROM js
+),
+tagged AS (
+    SELECT *,
+           CASE WHEN regexp_full_match(CAST(mmsi AS VARCHAR), '[2-7][0-9]{{8}}')
+                THEN substr(CAST(mmsi AS VARCHAR), 1, 3) END AS mid
+    FROM frames
+),
+reasons AS (
+    SELECT *,
+           CASE WHEN mid IS NULL THEN 'INVALID_MMSI'
+                WHEN event_time IS NULL THEN 'BAD_EVENT_TIME'
+                WHEN latitude IS NULL OR isnan(latitude) OR latitude NOT BETWEEN -90 AND 90 THEN 'BAD_LAT'
+                WHEN longitude IS NULL OR isnan(longitude) OR longitude NOT BETWEEN -180 AND 180 THEN 'BAD_LON'
+                WHEN latitude = 0 AND longitude = 0 THEN 'NULL_ISLAND'
+                WHEN sog IS NOT NULL AND (isnan(sog) OR sog < 0 OR sog > 102.3) THEN 'IMPLAUSIBLE_SOG'
+           END AS reason_code
+    FROM tagged WHERE mtype = 'PositionReport'
+)"""
+
+SILVER_QUARANTINE_SQL = f"""
+WITH {_FRAMES_SQL}
+SELECT mmsi, event_time, latitude, longitude, sog, reason_code, kafka_partition, kafka_offset
+FROM reasons WHERE reason_code IS NOT NULL
+"""
+
+# Which same-second frame survives is open, so only the key and the columns that
+# follow from it are compared.
+SILVER_POSITION_KEYS_SQL = f"""
+WITH {_FRAMES_SQL}
+SELECT DISTINCT r.mmsi, r.event_time, r.mid, coalesce(f.flag_country, 'Unknown') AS flag_country
+FROM reasons r LEFT JOIN flag_registry f ON r.mid = f.mid
+WHERE reason_code IS NULL
+"""
+
+_CLEANED = (
+    "trim(regexp_replace(replace(replace(upper(coalesce({raw}, '')), 'ß', 'SS'), 'ẞ', 'SS'), '[^A-Z0-9]+', ' ', 'g'))"
+)
+_PLACEHOLDERS = "('', 'UNKNOWN', 'NA', 'N A', 'NIL', 'NONE', 'ORDER', 'ORDERS', 'FOR ORDER')"
+
+SILVER_STATIC_SQL = f"""
+WITH {_FRAMES_SQL},
+st AS (
+    SELECT *, {_CLEANED.format(raw="destination_raw")} AS cleaned FROM tagged WHERE mtype = 'ShipStaticData'
+)
+SELECT st.mid, st.mmsi, coalesce(body_name, meta_name) AS ship_name, imo, ship_type, destination_raw,
+       max_draught, event_time,
+       CASE WHEN cleaned IN {_PLACEHOLDERS} THEN NULL ELSE coalesce(pa.port, cleaned) END AS destination,
+       coalesce(fr.flag_country, 'Unknown') AS flag_country, kafka_partition, kafka_offset
+FROM st LEFT JOIN port_aliases pa ON pa.alias = st.cleaned
+        LEFT JOIN flag_registry fr ON fr.mid = st.mid
+"""
+
+NORMALIZED_DESTINATIONS_SQL = f"""
+WITH {_FRAMES_SQL},
+d AS (SELECT DISTINCT destination_raw FROM tagged WHERE mtype = 'ShipStaticData'),
+c AS (SELECT destination_raw, {_CLEANED.format(raw="destination_raw")} AS cleaned FROM d)
+SELECT destination_raw, cleaned,
+       CASE WHEN cleaned IN {_PLACEHOLDERS} THEN NULL ELSE coalesce(pa.port, cleaned) END AS destination
+FROM c LEFT JOIN port_aliases pa ON pa.alias = c.cleaned
+"""
+
+FRAME_OUTCOMES_SQL = f"""
+WITH {_FRAMES_SQL},
+valid AS (SELECT count(*) AS n, count(DISTINCT (mmsi, event_time)) AS k FROM reasons WHERE reason_code IS NULL),
+counts AS (
+    SELECT (SELECT k FROM valid) AS position,
+           (SELECT n - k FROM valid) AS duplicate_position,
+           (SELECT count(*) FROM reasons WHERE reason_code IS NOT NULL) AS quarantined,
+           (SELECT count(*) FROM frames WHERE mtype = 'ShipStaticData') AS static,
+           (SELECT count(*) FROM frames WHERE mtype IS DISTINCT FROM 'ShipStaticData'
+                                           AND mtype IS DISTINCT FROM 'PositionReport') AS unrouted
+)
+SELECT * FROM (
+    SELECT 'position' AS outcome, position AS frames FROM counts UNION ALL
+    SELECT 'duplicate_position', duplicate_position FROM counts UNION ALL
+    SELECT 'quarantined', quarantined FROM counts UNION ALL
+    SELECT 'static', static FROM counts UNION ALL
+    SELECT 'unrouted', unrouted FROM counts)
+"""
+
+QUARANTINE_RATE_SQL = f"""
+WITH {_FRAMES_SQL},
+c AS (
+    SELECT count(DISTINCT (mmsi, event_time)) FILTER (WHERE reason_code IS NULL) AS positions,
+           count(*) FILTER (WHERE reason_code IS NOT NULL) AS quarantined
+    FROM reasons
+)
+SELECT positions, quarantined,
+       CASE WHEN positions + quarantined = 0 THEN 0.0
+            ELSE ((20000 * quarantined + positions + quarantined) // (2 * (positions + quarantined))) / 10000
+       END::DOUBLE AS quarantine_rate
+FROM c
+"""
+
+QUARANTINE_REASONS_SQL = f"""
+WITH {_FRAMES_SQL},
+c AS (SELECT reason_code, count(*) AS "rows" FROM reasons WHERE reason_code IS NOT NULL GROUP BY 1)
+SELECT row_number() OVER (ORDER BY "rows" DESC, reason_code)::INTEGER AS rank, reason_code, "rows"
+FROM c ORDER BY rank LIMIT 10
+"""
+
+DEDUP_POSITION_KEYS_SQL = """
+SELECT DISTINCT mmsi, event_time FROM vessel_positions
+"""
+
+SILVER_DUPLICATE_KEYS_SQL = """
+SELECT mmsi, event_time, count(*) AS copies FROM vessel_positions GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+NEWEST_POSITIONS_SQL = """
+SELECT row_number() OVER (ORDER BY silver_processed_ts DESC, kafka_partition, kafka_offset)::INTEGER AS rank,
+       mmsi, event_time, latitude, longitude, sog, flag_country, kafka_partition, kafka_offset,
+       silver_processed_ts
+FROM vessel_positions ORDER BY rank LIMIT 10
+"""
+
+FRESHNESS_SQL = """
+SELECT max(event_time) AS latest_event_time, max(bronze_ingest_ts) AS latest_bronze_ingest,
+       max(silver_processed_ts) AS latest_silver_processed
+FROM vessel_positions
+"""
