@@ -62,3 +62,80 @@ def vessel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct log key with its MID and flag state."""
     f = folder(spark, data_dir)
     return audits.vessel_flags(f.ais_log, f.flag_registry)
+
+
+# ---- DuckDB reference SQL over the same tables, used by the tests ------------------
+
+# Text of MetaData.MMSI when the frame is a well-formed JSON object.
+_KEY_OF = """CASE WHEN json_valid({raw}) AND json_type({raw}::JSON) = 'OBJECT'
+                  THEN json_extract_string({raw}::JSON, '$.MetaData.MMSI') END"""
+
+KEYED_FRAMES_SQL = f"""
+SELECT encode({_KEY_OF.format(raw="raw_frame")}) AS key,
+       encode(raw_frame) AS value,
+       [{{'key': 'ingest_ts', 'value': encode(received_at)}}] AS headers
+FROM feed_capture
+"""
+
+FEED_KEY_GROUPS_SQL = f"""
+SELECT {_KEY_OF.format(raw="raw_frame")} AS key_text, count(*) AS frames FROM feed_capture GROUP BY 1
+"""
+
+_NUMBER = "('DOUBLE', 'BIGINT', 'UBIGINT')"
+
+SUBSCRIBE_FRAMES_SQL = f"""
+WITH f AS (
+    SELECT raw_frame, received_at,
+           CASE WHEN json_valid(raw_frame) AND json_type(raw_frame::JSON) = 'OBJECT' THEN raw_frame::JSON END AS j
+    FROM feed_capture
+), g AS (
+    SELECT raw_frame, received_at,
+           json_extract_string(j, '$.MessageType') AS mtype,
+           json_type(j, '$.MessageType') AS mtype_type,
+           CASE WHEN json_type(j, '$.MetaData.latitude') IN {_NUMBER}
+                THEN json_extract_string(j, '$.MetaData.latitude')::DOUBLE END AS lat,
+           CASE WHEN json_type(j, '$.MetaData.longitude') IN {_NUMBER}
+                THEN json_extract_string(j, '$.MetaData.longitude')::DOUBLE END AS lon
+    FROM f
+)
+SELECT raw_frame, received_at FROM g
+WHERE mtype_type = 'VARCHAR' AND mtype IN ('PositionReport', 'ShipStaticData')
+  AND lat BETWEEN 1.05 AND 1.45 AND lon BETWEEN 103.5 AND 104.1
+"""
+
+LAND_BRONZE_SQL = """
+SELECT decode(value) AS raw_payload, topic, "partition" AS kafka_partition, "offset" AS kafka_offset,
+       "timestamp" AS kafka_timestamp,
+       decode(list_filter(headers, lambda h: h.key = 'ingest_ts')[1].value) AS edge_ingest_ts
+FROM ais_log
+"""
+
+BRONZE_OFFSET_AUDIT_SQL = """
+SELECT topic, "partition" AS kafka_partition, "offset" AS kafka_offset, count(*) AS copies
+FROM ais_log GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+LOG_KEY_LOAD_SQL = """
+WITH c AS (SELECT decode(key) AS key_text, count(*) AS frames FROM ais_log GROUP BY 1)
+SELECT key_text, frames, frames / (SELECT count(*) FROM ais_log) AS share FROM c
+"""
+
+LOG_KEY_MISMATCHES_SQL = f"""
+WITH k AS (
+    SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, decode(key) AS key_text,
+           {_KEY_OF.format(raw="decode(value)")} AS expected_key
+    FROM ais_log
+)
+SELECT * FROM k WHERE key_text IS DISTINCT FROM expected_key
+"""
+
+VESSEL_FLAGS_SQL = """
+WITH k AS (SELECT DISTINCT decode(key) AS mmsi_text FROM ais_log WHERE key IS NOT NULL),
+m AS (
+    SELECT mmsi_text, regexp_replace(mmsi_text, '^\\s+|\\s+$', '', 'g') AS t FROM k
+)
+SELECT mmsi_text, CASE WHEN regexp_full_match(t, '[2-7][0-9]{8}') THEN substr(t, 1, 3) END AS mid,
+       coalesce(f.flag_country, 'Unknown') AS flag_country
+FROM m LEFT JOIN flag_registry f
+  ON f.mid = CASE WHEN regexp_full_match(t, '[2-7][0-9]{8}') THEN substr(t, 1, 3) END
+"""
