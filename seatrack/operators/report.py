@@ -445,6 +445,22 @@ def vessel_profile(
     )
 
 
+TRIAGE_SIGNALS = (
+    "Dark-vessel events",
+    "Idle tankers (floating storage)",
+    "Over-speed outliers",
+    "Quarantined bad records",
+)
+
+
+def _in_card_order(triage: DataFrame) -> DataFrame:
+    order = None
+    for i, signal in enumerate(TRIAGE_SIGNALS, start=1):
+        cond = F.col("signal") == signal
+        order = F.when(cond, F.lit(i)) if order is None else order.when(cond, F.lit(i))
+    return triage.select(order.alias("rank"), "severity", "signal", "count")
+
+
 def as_list(df: DataFrame, name: str, fields: list[str] | None = None) -> DataFrame:
     """Gather a small ranked result into one row: an array of structs in rank order."""
     cols = fields or df.columns
@@ -486,8 +502,7 @@ def metrics_document(parts: dict[str, DataFrame], regions=DEFAULT_REGIONS, gener
         .crossJoin(as_list(parts["product_locations"], "product_locations"))
         .crossJoin(as_list(parts["live_positions"], "vessel_positions"))
         .crossJoin(as_list(regions_activity, "regions"))
-        .crossJoin(as_list(rank_rows(parts["anomaly_triage"], [F.col("signal")]).select(
-            "rank", "severity", "signal", "count"), "anomalies"))
+        .crossJoin(as_list(_in_card_order(parts["anomaly_triage"]), "anomalies"))
         .crossJoin(layers)
         .crossJoin(parts["quarantine_rate"].select("quarantine_rate"))
         .crossJoin(as_list(parts["quarantine_reasons"], "quarantine_reasons"))
