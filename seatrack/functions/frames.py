@@ -36,8 +36,14 @@ def is_json_object(raw: Column | str) -> Column:
 
 def parse_frame(raw: Column | str, schema: str) -> Column:
     """Parse a frame with ``schema``; NULL unless the text is a well-formed JSON
-    object. A field of the wrong JSON type is NULL on its own."""
-    return F.when(is_json_object(raw), F.from_json(_col(raw), schema))
+    object. A field of the wrong JSON type is NULL on its own.
+
+    Both parses sit in the condition of the ``CASE``, which is always evaluated, so
+    subexpression elimination computes each once per row and operator even when
+    a query reads many fields of the result.
+    """
+    parsed = F.from_json(_col(raw), schema)
+    return F.when(is_json_object(raw) & parsed.isNotNull(), parsed)
 
 
 def frame_key(raw: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatrack.functions.destinations import clean_destination, null_if_placeholder
-from seatrack.functions.frames import event_time, parse_frame
+from seatrack.functions.frames import event_time, is_json_object
 from seatrack.functions.ids import mmsi_mid
 from seatrack.schemas import FRAME_SCHEMA, POSITION_COLUMNS, QUARANTINE_COLUMNS, STATIC_COLUMNS
 from seatrack.sources.dimensions import alias_dimension, broadcast_if_small, flag_dimension
@@ -38,12 +38,14 @@ def parse_frames(bronze: DataFrame, payload_col: str = "raw_payload") -> DataFra
     wrong JSON type (a quoted MMSI) nulls only itself. Log coordinates and landing
     time ride along.
     """
-    return bronze.select(
-        parse_frame(F.col(payload_col), FRAME_SCHEMA).alias("f"),
-        "kafka_partition",
-        "kafka_offset",
-        "bronze_ingest_ts",
-    )
+    carried = ["kafka_partition", "kafka_offset", "bronze_ingest_ts"]
+    raw = F.col(payload_col)
+    # Parse once per row. Filters on parsed fields (message type, quality gate)
+    # would otherwise be pushed down and inlined with a fresh parse per field;
+    # the one-element generator is a boundary they are not pushed across.
+    staged = bronze.select(F.from_json(raw, FRAME_SCHEMA).alias("_parsed"), is_json_object(raw).alias("_ok"), *carried)
+    frame = F.when(F.col("_ok"), F.col("_parsed"))
+    return staged.select(F.inline(F.array(F.struct(frame.alias("f"), *carried))))
 
 
 def position_reports(parsed: DataFrame) -> DataFrame:
