@@ -309,3 +309,59 @@ WITH c AS (
 SELECT row_number() OVER (ORDER BY vessels DESC, destination)::INTEGER AS rank, destination, vessels
 FROM c ORDER BY rank LIMIT 10
 """
+
+
+def _composite_sql():
+    # Imported here: the gold and silver reference SQL live beside their own jobs.
+    from seatrack.plans.gold import DARK_EVENTS_SQL, FLOATING_STORAGE_SQL, TANKER_SET_SQL
+    from seatrack.plans.silver import SILVER_QUARANTINE_SQL
+
+    triage = f"""
+WITH de AS ({DARK_EVENTS_SQL}), fs AS ({FLOATING_STORAGE_SQL}), o AS ({OVERSPEED_VESSELS_SQL}),
+q AS ({SILVER_QUARANTINE_SQL})
+SELECT * FROM (
+    SELECT 'HIGH' AS severity, 'Dark-vessel events' AS signal, (SELECT count(*) FROM de) AS count UNION ALL
+    SELECT 'WATCH', 'Idle tankers (floating storage)', (SELECT count(*) FROM fs WHERE is_floating_storage) UNION ALL
+    SELECT 'WATCH', 'Over-speed outliers', (SELECT count(*) FROM o) UNION ALL
+    SELECT 'INFO', 'Quarantined bad records', (SELECT count(*) FROM q))
+"""
+    brief = f"""
+WITH fs AS ({FLEET_SNAPSHOT_SQL}), ra AS ({REGION_ACTIVITY_SQL}), vc AS ({VESSEL_CATEGORIES_SQL}),
+td AS ({TOP_DESTINATIONS_SQL}), de AS ({DARK_EVENTS_SQL}), st AS ({FLOATING_STORAGE_SQL}),
+o AS ({OVERSPEED_VESSELS_SQL}),
+b AS (SELECT region, vessels, avg_sog FROM ra ORDER BY vessels DESC, region_order LIMIT 1)
+SELECT (SELECT count(*) FROM fs) AS vessels_tracked,
+       (SELECT region FROM b) AS busiest_region,
+       (SELECT vessels FROM b) AS busiest_vessels,
+       (SELECT avg_sog FROM b) AS busiest_avg_sog,
+       (SELECT CASE WHEN avg_sog < 3 THEN 'heavy queuing / anchorage activity'
+                    WHEN avg_sog < 8 THEN 'a mix of transit and waiting'
+                    ELSE 'free-flowing transit' END FROM b) AS reading,
+       (SELECT category FROM vc WHERE rank = 1) AS leading_category,
+       (SELECT vessels FROM vc WHERE rank = 1) AS leading_category_vessels,
+       coalesce((SELECT vessels FROM vc WHERE category = 'Tanker (oil · gas · chemical)'), 0) AS tanker_vessels,
+       (SELECT destination FROM td WHERE rank = 1) AS top_destination,
+       (SELECT vessels FROM td WHERE rank = 1) AS top_destination_vessels,
+       (SELECT destination FROM td WHERE rank = 2) AS second_destination,
+       (SELECT count(*) FROM de) AS dark_events,
+       (SELECT count(*) FROM st WHERE is_floating_storage) AS storage_candidates,
+       (SELECT count(*) FROM o) AS overspeed
+"""
+    profile = f"""
+WITH fs AS ({FLEET_SNAPSHOT_SQL}), de AS ({DARK_EVENTS_SQL}), st AS ({FLOATING_STORAGE_SQL}),
+ts AS ({TANKER_SET_SQL}),
+tr AS (SELECT mmsi, count(*) AS n_points, min(event_time) AS first_seen, max(event_time) AS last_seen
+       FROM vessel_positions GROUP BY mmsi),
+d AS (SELECT mmsi, count(*) AS n, max(gap_minutes) AS longest FROM de GROUP BY mmsi),
+f AS (SELECT mmsi, bool_or(is_floating_storage) AS fs FROM st GROUP BY mmsi)
+SELECT fs.mmsi, fs.flag_country, fs.event_time, fs.lat, fs.lon, fs.sog, fs.category, fs.product, fs.destination,
+       tr.n_points, tr.first_seen, tr.last_seen, coalesce(d.n, 0) AS dark_events, d.longest AS longest_gap_minutes,
+       fs.mmsi IN (SELECT mmsi FROM ts WHERE mmsi IS NOT NULL) AS is_tanker,
+       CASE WHEN fs.mmsi IN (SELECT mmsi FROM ts WHERE mmsi IS NOT NULL) THEN coalesce(f.fs, false) END
+           AS is_floating_storage
+FROM fs LEFT JOIN tr USING (mmsi) LEFT JOIN d USING (mmsi) LEFT JOIN f USING (mmsi)
+"""
+    return triage, brief, profile
+
+
+ANOMALY_TRIAGE_SQL, OPERATIONAL_BRIEF_SQL, VESSEL_PROFILE_SQL = _composite_sql()

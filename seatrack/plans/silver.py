@@ -238,3 +238,23 @@ SELECT max(event_time) AS latest_event_time, max(bronze_ingest_ts) AS latest_bro
        max(silver_processed_ts) AS latest_silver_processed
 FROM vessel_positions
 """
+
+
+def _layer_counts_sql() -> str:
+    # Imported here: the dark-event reference SQL lives beside the gold jobs.
+    from seatrack.plans.gold import DARK_EVENTS_SQL
+
+    return f"""
+WITH {_FRAMES_SQL},
+de AS ({DARK_EVENTS_SQL})
+SELECT * FROM (
+    SELECT 'bronze' AS layer, (SELECT count(*) FROM ais_log) AS "rows" UNION ALL
+    SELECT 'silver_positions', (SELECT count(DISTINCT (mmsi, event_time)) FROM reasons WHERE reason_code IS NULL)
+    UNION ALL
+    SELECT 'silver_quarantine', (SELECT count(*) FROM reasons WHERE reason_code IS NOT NULL) UNION ALL
+    SELECT 'silver_ship_static', (SELECT count(*) FROM frames WHERE mtype = 'ShipStaticData') UNION ALL
+    SELECT 'gold_dark_events', (SELECT count(*) FROM de))
+"""
+
+
+LAYER_COUNTS_SQL = _layer_counts_sql()
