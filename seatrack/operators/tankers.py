@@ -10,6 +10,7 @@ from seatrack.functions.geo import DEFAULT_REGIONS, bbox_diagonal_nm, region_of
 from seatrack.functions.numbers import as_decimal, ratio_half_up, round_half_up
 from seatrack.functions.vessels import is_tanker
 from seatrack.schemas import FLOATING_STORAGE_COLUMNS
+from seatrack.sources.dimensions import broadcast_if_small
 
 # Floating-storage limits: idle within this box diagonal, for at least this long,
 # at or below this mean speed, over at least this many reports.
@@ -17,6 +18,8 @@ DEFAULT_RADIUS_NM = 2.0
 DEFAULT_MIN_SPAN_S = 3600
 DEFAULT_MAX_AVG_SOG = 1.0
 DEFAULT_MIN_POINTS = 5
+# Tanker sets up to this many vessels are broadcast (8 bytes of id per vessel).
+TANKER_BROADCAST_ROWS = 2_000_000
 
 
 def tanker_set(static: DataFrame) -> DataFrame:
@@ -31,20 +34,26 @@ def tanker_ids(static: DataFrame) -> DataFrame:
     return tanker_set(static).where(F.col("mmsi").isNotNull()).select("mmsi")
 
 
+def tanker_lookup(static: DataFrame) -> DataFrame:
+    """``(mmsi, _tanker)`` for joining onto large tables: broadcast after a row-count
+    check (the set is one row per tanker, bounded by the fleet), so the large side
+    is never shuffled for it; a larger set falls back to a shuffle join."""
+    return broadcast_if_small(tanker_ids(static).withColumn("_tanker", F.lit(True)), TANKER_BROADCAST_ROWS)
+
+
 def label_tankers(positions: DataFrame, static: DataFrame) -> DataFrame:
     """Add a never-NULL ``is_tanker`` to every position row (repeats kept).
 
-    The tanker set is one row per vessel; adaptive execution broadcasts it when its
-    real size is small, and otherwise splits a skewed vessel's rows across tasks.
+    The tanker set is broadcast after a size check, so positions keep their
+    partitioning and a chatty vessel is not funnelled into one task.
     """
-    ids = tanker_ids(static).withColumn("_tanker", F.lit(True))
-    return positions.join(ids, "mmsi", "left").withColumn(
+    return positions.join(tanker_lookup(static), "mmsi", "left").withColumn(
         "is_tanker", F.coalesce(F.col("_tanker"), F.lit(False))
     ).drop("_tanker")
 
 
 def _flow(vessel_hours: DataFrame, static: DataFrame, group: list[str]) -> DataFrame:
-    labelled = vessel_hours.join(tanker_ids(static).withColumn("_tanker", F.lit(True)), "mmsi", "left")
+    labelled = vessel_hours.join(tanker_lookup(static), "mmsi", "left")
     counts = labelled.groupBy(*group).agg(
         F.count("mmsi").alias("vessels"),
         F.count_if(F.col("_tanker") & F.col("mmsi").isNotNull()).alias("tankers"),
