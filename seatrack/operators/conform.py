@@ -194,6 +194,12 @@ def conform_positions(
     return positions, quarantine
 
 
+def conform_quarantine(bronze: DataFrame, *, processed_at=None) -> DataFrame:
+    """Bronze rows -> quarantine only: position frames failing the gate."""
+    rejected = split_quarantine(with_reason_code(position_reports(parse_frames(bronze))))[1]
+    return rejected.withColumn("silver_processed_ts", _stamp(processed_at)).select(*QUARANTINE_COLUMNS)
+
+
 def conform_static(bronze: DataFrame, registry: DataFrame, aliases: DataFrame, *, processed_at=None) -> DataFrame:
     """Bronze rows -> silver static records: flatten, normalise destination, add
     flag, stamp. No quality gate and no deduplication: invalid ids and NULL times

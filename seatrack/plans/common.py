@@ -17,10 +17,23 @@ def folder(spark: SparkSession, data_dir: str) -> DataFolder:
 
 def silver_from_log(f: DataFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(positions, quarantine, static) conformed from the folder's frame log."""
-    landed = bronze.to_bronze(f.ais_log)
-    positions, quarantine = conform.conform_positions(landed, f.flag_registry)
-    static = conform.conform_static(landed, f.flag_registry, f.port_aliases)
-    return positions, quarantine, static
+    positions, quarantine = positions_from_log(f)
+    return positions, quarantine, static_from_log(f)
+
+
+def positions_from_log(f: DataFolder) -> tuple[DataFrame, DataFrame]:
+    """(positions, quarantine) conformed from the folder's frame log."""
+    return conform.conform_positions(bronze.to_bronze(f.ais_log), f.flag_registry)
+
+
+def quarantine_from_log(f: DataFolder) -> DataFrame:
+    """Rejected position frames from the folder's frame log (needs no lookups)."""
+    return conform.conform_quarantine(bronze.to_bronze(f.ais_log))
+
+
+def static_from_log(f: DataFolder) -> DataFrame:
+    """Static records conformed from the folder's frame log."""
+    return conform.conform_static(bronze.to_bronze(f.ais_log), f.flag_registry, f.port_aliases)
 
 
 def gold_dark_events(f: DataFolder, exact: bool = True) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.operators import fleet, report, tankers
-from seatrack.plans.common import folder, gold_dark_events, silver_from_log
+from seatrack.plans.common import folder, gold_dark_events, quarantine_from_log
 from seatrack.sources.tables import DataFolder
 
 
@@ -101,7 +101,7 @@ def anomaly_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     f = folder(spark, data_dir)
     storage = tankers.floating_storage(f.vessel_positions, f.ship_static)
     overspeed = fleet.overspeed_vessels(_snapshot(f))
-    quarantine = silver_from_log(f)[1]
+    quarantine = quarantine_from_log(f)
     return report.anomaly_triage(gold_dark_events(f), storage, overspeed, quarantine)
 
 

@@ -6,23 +6,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.operators import audits, bronze, conform, report
-from seatrack.plans.common import folder, gold_dark_events, silver_from_log
+from seatrack.plans.common import (
+    folder,
+    gold_dark_events,
+    positions_from_log,
+    quarantine_from_log,
+    silver_from_log,
+    static_from_log,
+)
 
 
 def silver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position reports conformed from the log: parsed, gated, one row per vessel
     and second, with flag state. The batch form keeps late rows."""
-    return silver_from_log(folder(spark, data_dir))[0]
+    return positions_from_log(folder(spark, data_dir))[0]
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position frames failing the quality gate, tagged with the first rule broken."""
-    return silver_from_log(folder(spark, data_dir))[1]
+    return quarantine_from_log(folder(spark, data_dir))
 
 
 def silver_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """Static and voyage frames conformed from the log, every frame kept."""
-    return silver_from_log(folder(spark, data_dir))[2]
+    return static_from_log(folder(spark, data_dir))
 
 
 def frame_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +47,13 @@ def normalized_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of position frames the gate rejects."""
-    positions, quarantine, _ = silver_from_log(folder(spark, data_dir))
+    positions, quarantine = positions_from_log(folder(spark, data_dir))
     return report.quarantine_rate(positions, quarantine)
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top reasons for rejection."""
-    return report.quarantine_reasons(silver_from_log(folder(spark, data_dir))[1])
+    return report.quarantine_reasons(quarantine_from_log(folder(spark, data_dir)))
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
