@@ -100,6 +100,13 @@ def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def with_lateness(stream: DataFrame, delay: str = "2 hours", time_col: str = "event_time") -> DataFrame:
+    """Event-time watermark: rows more than ``delay`` behind the newest event time
+    seen may be dropped by stateful operators downstream. Apply it after the
+    quality gate, so rejected rows (a far-future time, say) cannot advance it."""
+    return stream.withWatermark(time_col, delay)
+
+
 def dedup_positions(
     valid: DataFrame,
     keys=("mmsi", "event_time"),
@@ -116,7 +123,7 @@ def dedup_positions(
     """
     keys = list(keys)
     if valid.isStreaming:
-        return valid.withWatermark(keys[-1], watermark).dropDuplicatesWithinWatermark(keys)
+        return with_lateness(valid, watermark, keys[-1]).dropDuplicatesWithinWatermark(keys)
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

@@ -193,6 +193,16 @@ def normal_cadence(
     return per_vessel.select(key, F.col("gaps_counted").cast("long"), median.alias("normal_gap_seconds"))
 
 
+def with_cadence(gaps: DataFrame, cadence: DataFrame, threshold_s: int = DEFAULT_THRESHOLD_S) -> DataFrame:
+    """Attach each vessel's normal cadence to its gaps as ``normal_gap_seconds``;
+    the threshold stands in when the vessel has none, or it is 0. Both sides are
+    at most one row per gap or vessel, so the join is small."""
+    normal = F.coalesce(F.nullif(F.col("normal_gap_seconds"), F.lit(0.0)), F.lit(float(threshold_s)))
+    return gaps.join(cadence.select("mmsi", "normal_gap_seconds"), "mmsi", "left").withColumn(
+        "normal_gap_seconds", normal
+    )
+
+
 def dark_events(
     positions: DataFrame,
     threshold_s: int = DEFAULT_THRESHOLD_S,
@@ -212,12 +222,12 @@ def dark_events(
     """
     carry = ("latitude", "longitude", "sog", "flag_country")
     steps = report_steps(positions, "mmsi", "event_time", carry, bucket_seconds)
-    cadence = normal_cadence(steps, "mmsi", threshold_s, exact).select("mmsi", "normal_gap_seconds")
+    cadence = normal_cadence(steps, "mmsi", threshold_s, exact)
     gaps = steps.where(F.col("gap_seconds") > threshold_s)
-    normal = F.coalesce(F.nullif(F.col("normal_gap_seconds"), F.lit(0.0)), F.lit(float(threshold_s)))
+    normal = F.col("normal_gap_seconds")
     stamp = F.current_timestamp() if computed_at is None else F.lit(computed_at).cast("timestamp")
     return (
-        gaps.join(cadence, "mmsi", "left")
+        with_cadence(gaps, cadence, threshold_s)
         .select(
             "mmsi",
             "flag_country",

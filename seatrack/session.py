@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,8 +38,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Stream checkpoints and lineage-cutting tables go below it, so they survive the
-    loss of any executor. Raises when the setting is missing: a machine-local
-    temporary folder would not survive on a cluster.
+    loss of any executor. When it is unset and the session runs in local mode --
+    one machine, whose disk every task shares -- a new folder in the system
+    temporary directory is named as the session's checkpoint folder. On a cluster
+    an unset setting is an error: a machine-local folder would not be shared.
     """
     root = None
     try:
@@ -48,9 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="seatrack-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

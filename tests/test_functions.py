@@ -197,3 +197,16 @@ def test_boxes_accepted(text):
 def test_boxes_rejected(text):
     with pytest.raises(ValueError):
         parse_boxes(text)
+
+
+def test_built_in_lookups(spark):
+    from seatrack.sources import default_flag_registry, default_port_aliases
+
+    reg = default_flag_registry(spark)
+    aliases = default_port_aliases(spark)
+    assert reg.count() == reg.select("mid").distinct().count() == 94
+    assert reg.select("flag_country").distinct().count() == 48
+    assert aliases.count() == aliases.select("alias").distinct().count() == 56
+    assert aliases.select("port").distinct().count() == 14
+    df = spark.createDataFrame([(" 563012345",)], "mmsi string").withColumn("mid", mmsi_mid("mmsi"))
+    assert with_flag(df, reg).first().flag_country == "Singapore"
