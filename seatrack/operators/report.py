@@ -191,6 +191,36 @@ def layer_counts(bronze: DataFrame, positions: DataFrame, quarantine: DataFrame,
     return _stack(counts, pairs, ("layer", "rows"))
 
 
+def layer_counts_from_outcomes(log: DataFrame, outcomes: DataFrame, events: DataFrame) -> DataFrame:
+    """Layer counts when the silver counts come from the one-pass outcome
+    aggregate (:func:`seatrack.operators.conform.frame_outcomes`) instead of
+    separate scans of each silver table."""
+    o = outcomes.agg(
+        F.max(F.when(F.col("outcome") == "position", F.col("frames"))).alias("p"),
+        F.max(F.when(F.col("outcome") == "quarantined", F.col("frames"))).alias("q"),
+        F.max(F.when(F.col("outcome") == "static", F.col("frames"))).alias("s"),
+    )
+    counts = _one_row_counts(b=log, d=events).crossJoin(o)
+    pairs = [
+        ("bronze", "b"),
+        ("silver_positions", "p"),
+        ("silver_quarantine", "q"),
+        ("silver_ship_static", "s"),
+        ("gold_dark_events", "d"),
+    ]
+    return _stack(counts, pairs, ("layer", "rows")).select("layer", F.col("rows").cast("long"))
+
+
+def quarantine_rate_from_outcomes(outcomes: DataFrame) -> DataFrame:
+    """:func:`quarantine_rate` from the one-pass outcome aggregate."""
+    o = outcomes.agg(
+        F.max(F.when(F.col("outcome") == "position", F.col("frames"))).cast("long").alias("positions"),
+        F.max(F.when(F.col("outcome") == "quarantined", F.col("frames"))).cast("long").alias("quarantined"),
+    )
+    rate = ratio_half_up(F.col("quarantined"), F.col("positions") + F.col("quarantined"), 4)
+    return o.select("positions", "quarantined", F.coalesce(rate, F.lit(0.0)).alias("quarantine_rate"))
+
+
 def quarantine_rate(positions: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Share of position frames rejected: rejected / (kept positions + rejected),
     4 places; 0.0 when both are empty."""

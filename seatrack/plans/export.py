@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatrack.operators import fleet, report, tankers, tracks
-from seatrack.plans.common import folder, silver_from_log
+from seatrack.operators import bronze, conform, fleet, report, tankers, tracks
+from seatrack.plans.common import folder, quarantine_from_log
+from seatrack.session import fresh_folder
+from seatrack.sources.sinks import materialize
 
 
 def document_parts(
@@ -56,8 +58,42 @@ def document_parts(
 def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested metrics document (17 keys) over a data folder: layer counts and
     quarantine from the frame log, fleet and gold sections from the conformed
-    tables. :func:`seatrack.sources.sinks.write_metrics` writes it as JSON."""
+    tables. :func:`seatrack.sources.sinks.write_metrics` writes it as JSON.
+
+    The log is parsed twice: once for the one-pass outcome counts, once for the
+    quarantined rows. Pieces used by several sections (dark periods, flow,
+    storage, snapshot, quarantine) are written once to a fresh folder below the
+    shared checkpoint folder and read back, which computes each once and cuts
+    their lineage.
+    """
+    work = fresh_folder(spark, "metrics")
     f = folder(spark, data_dir)
-    positions_log, quarantine, static_log = silver_from_log(f)
-    parts = document_parts(f.ais_log, positions_log, quarantine, static_log, f.vessel_positions, f.ship_static)
+    landed = bronze.to_bronze(f.ais_log)
+    outcomes = materialize(conform.frame_outcomes(landed), f"{work}/outcomes")
+    quarantine = materialize(quarantine_from_log(f), f"{work}/quarantine")
+    positions, static = f.vessel_positions, f.ship_static
+    dark = materialize(tracks.dark_events(positions), f"{work}/dark_events")
+    flow = materialize(tankers.hourly_flow(positions, static), f"{work}/tanker_flow")
+    storage = materialize(tankers.floating_storage(positions, static), f"{work}/floating_storage")
+    snapshot = materialize(fleet.fleet_snapshot(positions, static), f"{work}/fleet_snapshot")
+    latest = materialize(fleet.latest_static(static), f"{work}/latest_static")
+    parts = {
+        "tanker_summary": report.tanker_summary(tankers.tanker_ids(static), positions, flow, storage),
+        "recent_flow": report.recent_flow(flow),
+        "top_floating_storage": report.top_floating_storage(storage),
+        "vessel_categories": fleet.count_by(latest, "category", 12),
+        "cargo_products": fleet.count_by(latest, "product", 12),
+        "product_locations": fleet.product_locations(snapshot),
+        "live_positions": report.live_positions(snapshot),
+        "region_activity": fleet.region_activity(snapshot),
+        "anomaly_triage": report.anomaly_triage(dark, storage, fleet.overspeed_vessels(snapshot), quarantine),
+        "layer_counts": report.layer_counts_from_outcomes(f.ais_log, outcomes, dark),
+        "quarantine_rate": report.quarantine_rate_from_outcomes(outcomes),
+        "quarantine_reasons": report.quarantine_reasons(quarantine),
+        "dark_summary": report.dark_summary(dark),
+        "top_dark_events": report.top_dark_events(dark),
+        "top_flags": report.top_flags(positions),
+        "top_destinations": report.top_destinations(static),
+        "freshness": report.freshness(positions),
+    }
     return report.metrics_document(parts)

@@ -11,7 +11,6 @@ from seatrack.plans.common import (
     gold_dark_events,
     positions_from_log,
     quarantine_from_log,
-    silver_from_log,
     static_from_log,
 )
 
@@ -46,9 +45,9 @@ def normalized_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of position frames the gate rejects."""
-    positions, quarantine = positions_from_log(folder(spark, data_dir))
-    return report.quarantine_rate(positions, quarantine)
+    """Share of position frames the gate rejects, from one pass over the log."""
+    outcomes = conform.frame_outcomes(bronze.to_bronze(folder(spark, data_dir).ais_log))
+    return report.quarantine_rate_from_outcomes(outcomes)
 
 
 def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +56,11 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in bronze, the three silver tables and gold dark events."""
+    """Rows in bronze, the three silver tables (counted in one pass over the log)
+    and gold dark events."""
     f = folder(spark, data_dir)
-    positions, quarantine, static = silver_from_log(f)
-    return report.layer_counts(f.ais_log, positions, quarantine, static, gold_dark_events(f))
+    outcomes = conform.frame_outcomes(bronze.to_bronze(f.ais_log))
+    return report.layer_counts_from_outcomes(f.ais_log, outcomes, gold_dark_events(f))
 
 
 def dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,15 @@ def drain(queries: list[StreamingQuery], timeout_s: float | None = None) -> list
             raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
         reports.append(q.lastProgress or {})
     return reports
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table at ``path`` and read it back.
+
+    For results that several parts of one job reuse: each is computed once, and
+    readers start from the written table, so the loss of an executor never
+    replays the work behind it. ``path`` should lie in the cluster's shared
+    checkpoint folder.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
