@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from seatrack.functions.clock import seconds_between, time_bucket
 from seatrack.functions.numbers import confidence_score, ratio_half_up
 from seatrack.schemas import DARK_EVENT_COLUMNS
+from seatrack.sources.sinks import materialize
 
 DEFAULT_THRESHOLD_S = 1800
 DEFAULT_MULTIPLIER = 4.0
@@ -56,11 +57,15 @@ def with_previous(
     time: str = "event_time",
     carry: tuple[str, ...] = (),
     bucket_seconds: int = DEFAULT_BUCKET_S,
+    reports: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_time`` and ``prev_<c>`` (for each carry column) from the previous
     distinct time of the same key; NULL for each key's first time.
 
     ``keyed`` must hold one row per (key, time), as :func:`distinct_reports` gives.
+    ``reports`` (the rows ``keyed`` came from) lets the per-bucket last report be
+    taken straight from them with a map-side-combined aggregate, so ``keyed`` --
+    a full shuffle of the reports -- is computed once, not once per branch.
     """
     b = "_bucket"
     k = keyed.withColumn(b, time_bucket(time, bucket_seconds))
@@ -71,16 +76,20 @@ def with_previous(
         *[F.lag(c).over(in_bucket).alias(f"_in_prev_{c}") for c in carry],
     )
     # Last report of every (key, bucket), then the previous non-empty bucket's last.
-    last = k.groupBy(key, b).agg(
-        F.max(time).alias("_last_time"),
-        *[F.max_by(c, time).alias(f"_last_{c}") for c in carry],
+    # The carried values come as one struct, so they belong to one report.
+    source = k if reports is None else (
+        reports.where(F.col(key).isNotNull() & F.col(time).isNotNull()).withColumn(b, time_bucket(time, bucket_seconds))
     )
+    last_aggs = [F.max(time).alias("_last_time")]
+    if carry:
+        last_aggs.append(F.max_by(F.struct(*carry), time).alias("_last"))
+    last = source.groupBy(key, b).agg(*last_aggs)
     by_bucket = Window.partitionBy(key).orderBy(b)
     edge = last.select(
         key,
         b,
         F.lag("_last_time").over(by_bucket).alias("_edge_time"),
-        *[F.lag(f"_last_{c}").over(by_bucket).alias(f"_edge_{c}") for c in carry],
+        *[F.lag(F.col("_last")[c]).over(by_bucket).alias(f"_edge_{c}") for c in carry],
     )
     joined = local.join(edge, [key, b], "left")
     first_in_bucket = F.col("_in_prev_time").isNull()
@@ -104,7 +113,8 @@ def report_steps(
 ) -> DataFrame:
     """One row per (key, time): ``n`` reports at that second, the previous distinct
     time and carried values, and ``gap_seconds`` to it (NULL for the first)."""
-    steps = with_previous(distinct_reports(positions, key, time, carry), key, time, carry, bucket_seconds)
+    keyed = distinct_reports(positions, key, time, carry)
+    steps = with_previous(keyed, key, time, carry, bucket_seconds, reports=positions)
     return steps.withColumn("gap_seconds", seconds_between(F.col("prev_time"), F.col(time)))
 
 
@@ -211,10 +221,15 @@ def dark_events(
     exact: bool = True,
     computed_at=None,
     bucket_seconds: int = DEFAULT_BUCKET_S,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Dark periods: gaps strictly above ``threshold_s``, scored against the
     vessel's normal cadence.
 
+    The per-second steps feed both the cadence and the gaps. Given ``work_dir``
+    (a fresh folder in the shared checkpoint folder), they are written there once
+    and both read the written table; otherwise each recomputes them.
+
     One row per gap with the last known position and speed before the silence,
     minutes (1 place), the cadence used (the threshold when the vessel has none, or
     it is 0) and a 0..1 confidence. A silence still open gives no row: the vessel
@@ -222,6 +237,8 @@ def dark_events(
     """
     carry = ("latitude", "longitude", "sog", "flag_country")
     steps = report_steps(positions, "mmsi", "event_time", carry, bucket_seconds)
+    if work_dir:
+        steps = materialize(steps, f"{work_dir.rstrip('/')}/steps")
     cadence = normal_cadence(steps, "mmsi", threshold_s, exact)
     gaps = steps.where(F.col("gap_seconds") > threshold_s)
     normal = F.col("normal_gap_seconds")

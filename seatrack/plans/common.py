@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.operators import bronze, conform, tracks
-from seatrack.session import use_utc
+from seatrack.session import fresh_folder, use_utc
 from seatrack.sources.tables import DataFolder
 
 
@@ -37,5 +37,6 @@ def static_from_log(f: DataFolder) -> DataFrame:
 
 
 def gold_dark_events(f: DataFolder, exact: bool = True) -> DataFrame:
-    """Dark periods over the folder's conformed positions, default parameters."""
-    return tracks.dark_events(f.vessel_positions, exact=exact)
+    """Dark periods over the folder's conformed positions, default parameters; the
+    intermediate per-second steps are written once to the shared folder."""
+    return tracks.dark_events(f.vessel_positions, exact=exact, work_dir=fresh_folder(f.spark, "dark-events"))

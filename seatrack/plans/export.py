@@ -72,7 +72,7 @@ def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = materialize(conform.frame_outcomes(landed), f"{work}/outcomes")
     quarantine = materialize(quarantine_from_log(f), f"{work}/quarantine")
     positions, static = f.vessel_positions, f.ship_static
-    dark = materialize(tracks.dark_events(positions), f"{work}/dark_events")
+    dark = materialize(tracks.dark_events(positions, work_dir=work), f"{work}/dark_events")
     flow = materialize(tankers.hourly_flow(positions, static), f"{work}/tanker_flow")
     storage = materialize(tankers.floating_storage(positions, static), f"{work}/floating_storage")
     snapshot = materialize(fleet.fleet_snapshot(positions, static), f"{work}/fleet_snapshot")

@@ -108,7 +108,9 @@ def run_refresh(
     out.append(("silver", "duplicate_key_groups", audits.duplicate_groups(positions, ["mmsi", "event_time"]).count(), 0.0))
 
     t = time.time()
-    dark = tracks.dark_events(positions, params.dark_threshold_s, params.dark_multiplier)
+    dark = tracks.dark_events(
+        positions, params.dark_threshold_s, params.dark_multiplier, work_dir=f"{lake.root}/_work/{time.time_ns()}"
+    )
     overwrite_table(dark, lake.dark_events)
     overwrite_table(tankers.hourly_flow(positions, static), lake.tanker_flow)
     storage = tankers.floating_storage(
