@@ -252,15 +252,19 @@ def newest_positions(positions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def freshness(positions: DataFrame, gold_computed_at=None) -> DataFrame:
+def freshness(positions: DataFrame, gold_computed_at=None, gold: DataFrame | None = None) -> DataFrame:
     """Newest event, landing and processing times of positions (NULL when empty),
-    and when gold was computed."""
-    gold = F.current_timestamp() if gold_computed_at is None else F.lit(gold_computed_at).cast("timestamp")
-    return positions.agg(
+    and when gold was computed: the newest ``gold_computed_ts`` of a written gold
+    table when ``gold`` is given, else ``gold_computed_at`` or the current time."""
+    layers = positions.agg(
         F.max("event_time").alias("latest_event_time"),
         F.max("bronze_ingest_ts").alias("latest_bronze_ingest"),
         F.max("silver_processed_ts").alias("latest_silver_processed"),
-    ).withColumn("latest_gold_computed", gold)
+    )
+    if gold is not None:
+        return layers.crossJoin(gold.agg(F.max("gold_computed_ts").alias("latest_gold_computed")))
+    stamp = F.current_timestamp() if gold_computed_at is None else F.lit(gold_computed_at).cast("timestamp")
+    return layers.withColumn("latest_gold_computed", stamp)
 
 
 # ---- tankers ----------------------------------------------------------------------

@@ -51,7 +51,7 @@ def document_parts(
         "top_dark_events": report.top_dark_events(dark),
         "top_flags": report.top_flags(positions),
         "top_destinations": report.top_destinations(static),
-        "freshness": report.freshness(positions),
+        "freshness": report.freshness(positions, gold=dark),
     }
 
 
@@ -94,6 +94,6 @@ def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
         "top_dark_events": report.top_dark_events(dark),
         "top_flags": report.top_flags(positions),
         "top_destinations": report.top_destinations(static),
-        "freshness": report.freshness(positions),
+        "freshness": report.freshness(positions, gold=dark),
     }
     return report.metrics_document(parts)
