@@ -12,7 +12,7 @@ from seatrack.functions.clock import time_label
 from seatrack.functions.geo import DEFAULT_REGIONS, map_xy, region_of, short_region_name
 from seatrack.functions.numbers import congestion_label, mean_half_up, ratio_half_up, speed_reading
 from seatrack.functions.vessels import TANKER_CATEGORY
-from seatrack.operators.fleet import rank_rows, top_k
+from seatrack.operators.fleet import top_k
 
 
 def _one_row_counts(**frames: DataFrame) -> DataFrame:

@@ -15,12 +15,6 @@ def folder(spark: SparkSession, data_dir: str) -> DataFolder:
     return DataFolder(spark, data_dir)
 
 
-def silver_from_log(f: DataFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(positions, quarantine, static) conformed from the folder's frame log."""
-    positions, quarantine = positions_from_log(f)
-    return positions, quarantine, static_from_log(f)
-
-
 def positions_from_log(f: DataFolder) -> tuple[DataFrame, DataFrame]:
     """(positions, quarantine) conformed from the folder's frame log."""
     return conform.conform_positions(bronze.to_bronze(f.ais_log), f.flag_registry)
