@@ -23,7 +23,7 @@ from seatrack.functions.numbers import (
     round_half_up,
     speed_reading,
 )
-from seatrack.functions.clock import hour_bucket, seconds_between, time_bucket, time_label
+from seatrack.functions.clock import hour_bucket, seconds_between, time_bucket, time_label, utc_date
 from seatrack.functions.vessels import is_tanker, product_class, vessel_category
 
 __all__ = [
@@ -58,5 +58,6 @@ __all__ = [
     "speed_reading",
     "time_bucket",
     "time_label",
+    "utc_date",
     "vessel_category",
 ]

@@ -29,3 +29,9 @@ def time_bucket(ts, seconds: int) -> Column:
 def time_label(ts, pattern: str = "yyyy-MM-dd HH:mm") -> Column:
     """Timestamp as display text in the session zone (UTC in these jobs)."""
     return F.date_format(_c(ts), pattern)
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session zone; used as a
+    partition column so date-bounded reads skip whole folders."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(ts)) / 86400).cast("int"))

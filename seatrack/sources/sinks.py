@@ -15,12 +15,14 @@ def append_table(
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Start an append-only stream into ``path`` with its own checkpoint.
 
     By default it processes what is available and stops (``availableNow``); a rerun
     resumes from the checkpoint and writes nothing twice. Give ``processing_time``
-    (e.g. ``"1 minute"``) for an always-on query instead.
+    (e.g. ``"1 minute"``) for an always-on query instead, and ``partition_by`` to lay
+    the table out in folders by those columns.
     """
     writer = (
         stream.writeStream.format(fmt)
@@ -29,6 +31,8 @@ def append_table(
     )
     if query_name:
         writer = writer.queryName(query_name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:

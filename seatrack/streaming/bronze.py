@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from seatrack.functions.clock import utc_date
 from seatrack.operators.bronze import to_bronze
 from seatrack.sources.sinks import append_table
 
@@ -24,12 +25,13 @@ def land_bronze_stream(
     resumes after them and no offset lands twice. Frames published twice have two
     offsets and land twice; silver removes those copies.
     """
+    landed = to_bronze(log_stream).withColumn("log_date", utc_date("kafka_timestamp"))
     return append_table(
-        to_bronze(log_stream),
+        landed,
         bronze_path,
         checkpoint,
         fmt=fmt,
         available_now=available_now,
         processing_time=processing_time,
-        query_name=None,
+        partition_by=["log_date"],
     )

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from seatrack.functions.clock import utc_date
 from seatrack.operators.bronze import to_bronze
 from seatrack.operators.conform import conform_positions, conform_static
 from seatrack.schemas import BRONZE_COLUMNS
@@ -22,7 +23,7 @@ from seatrack.sources.sinks import append_table
 
 BRONZE_SCHEMA = (
     "raw_payload string, topic string, kafka_partition int, kafka_offset bigint, "
-    "kafka_timestamp timestamp, edge_ingest_ts string, bronze_ingest_ts timestamp"
+    "kafka_timestamp timestamp, edge_ingest_ts string, bronze_ingest_ts timestamp, log_date date"
 )
 
 
@@ -65,7 +66,9 @@ def start_silver(
 ) -> dict[str, StreamingQuery]:
     """Start the three silver queries over the bronze table; they run concurrently.
 
-    Each reads only bronze rows appended since its last checkpoint.
+    Each reads only bronze rows appended since its last checkpoint. The tables are
+    laid out by UTC event date (``event_date``; static records without a time go
+    to the default partition), so date-bounded reads prune whole folders.
     """
     opts = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
 
@@ -75,11 +78,15 @@ def start_silver(
     positions, _ = conform_positions(bronze(), registry, watermark=watermark)
     _, quarantine = conform_positions(bronze(), registry, watermark=watermark)
     static = conform_static(bronze(), registry, aliases)
-    common = dict(available_now=available_now, processing_time=processing_time)
+    common = dict(available_now=available_now, processing_time=processing_time, partition_by=["event_date"])
+
+    def dated(df: DataFrame) -> DataFrame:
+        return df.withColumn("event_date", utc_date("event_time"))
+
     return {
-        "positions": append_table(positions, paths.positions, f"{paths.checkpoints}/positions", **common),
-        "quarantine": append_table(quarantine, paths.quarantine, f"{paths.checkpoints}/quarantine", **common),
-        "static": append_table(static, paths.static, f"{paths.checkpoints}/static", **common),
+        "positions": append_table(dated(positions), paths.positions, f"{paths.checkpoints}/positions", **common),
+        "quarantine": append_table(dated(quarantine), paths.quarantine, f"{paths.checkpoints}/quarantine", **common),
+        "static": append_table(dated(static), paths.static, f"{paths.checkpoints}/static", **common),
     }
 
 
