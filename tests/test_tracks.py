@@ -123,3 +123,19 @@ def test_matches_brute_force_with_tiny_buckets(spark, seed):
             for r in tracks.dark_events(df, bucket_seconds=bucket).collect()
         )
         assert got_dark == want_dark
+
+
+def test_hot_second_expands_in_chunks(spark):
+    # One id floods a single second (a shared default MMSI), then reports once more.
+    hot = spark.range(10_000).selectExpr(
+        "7L AS mmsi", "timestamp'2026-06-03 00:00:00' AS event_time", "0.0D AS latitude",
+        "0.0D AS longitude", "CAST(NULL AS DOUBLE) AS sog", "'X' AS flag_country",
+    )
+    later = spark.createDataFrame([(7, T0 + dt.timedelta(hours=2), 0.0, 0.0, None, "X")], SCHEMA)
+    df = hot.unionByName(later)
+    gaps = tracks.report_gaps(df).groupBy("gap_seconds").count().collect()
+    assert {r.gap_seconds: r["count"] for r in gaps} == {0: 9_999, 7200: 1}
+    cadence = tracks.vessel_cadence(df).first()
+    assert (cadence.gaps_counted, cadence.normal_gap_seconds) == (9_999, 0.0)
+    event = tracks.dark_events(df).first()
+    assert event.gap_seconds == 7200 and event.normal_gap_seconds == 1800.0
