@@ -133,7 +133,7 @@ def vessel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---- DuckDB reference SQL over the same tables, used by the tests ------------------
+# ---- DuckDB SQL over the same tables, used by the tests ------------------
 
 _CATEGORY_CASE = """CASE
         WHEN ship_type BETWEEN 80 AND 89 THEN 'Tanker (oil · gas · chemical)'
@@ -312,7 +312,7 @@ FROM c ORDER BY rank LIMIT 10
 
 
 def _composite_sql():
-    # Imported here: the gold and silver reference SQL live beside their own jobs.
+    # Imported here: the gold and silver SQL live beside their own jobs.
     from seatrack.plans.gold import DARK_EVENTS_SQL, FLOATING_STORAGE_SQL, TANKER_SET_SQL
     from seatrack.plans.silver import SILVER_QUARANTINE_SQL
 

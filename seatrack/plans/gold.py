@@ -132,7 +132,7 @@ def tanker_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.tanker_destinations(static, tankers.tanker_ids(static))
 
 
-# ---- DuckDB reference SQL over the same tables, used by the tests ------------------
+# ---- DuckDB SQL over the same tables, used by the tests ------------------
 # Half-up rounding is done on scaled integers, so both engines round the exact value.
 
 _STEPS_SQL = """

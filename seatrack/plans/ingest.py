@@ -64,7 +64,7 @@ def vessel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.vessel_flags(f.ais_log, f.flag_registry)
 
 
-# ---- DuckDB reference SQL over the same tables, used by the tests ------------------
+# ---- DuckDB SQL over the same tables, used by the tests ------------------
 
 # Text of MetaData.MMSI when the frame is a well-formed JSON object.
 _KEY_OF = """CASE WHEN json_valid({raw}) AND json_type({raw}::JSON) = 'OBJECT'

@@ -83,7 +83,7 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.freshness(folder(spark, data_dir).vessel_positions)
 
 
-# ---- DuckDB reference SQL over the same tables, used by the tests ------------------
+# ---- DuckDB SQL over the same tables, used by the tests ------------------
 # Frames are parsed with DuckDB's JSON functions; a value of the wrong JSON type is
 # NULL, as in the frame schema.
 
@@ -248,7 +248,7 @@ FROM vessel_positions
 
 
 def _layer_counts_sql() -> str:
-    # Imported here: the dark-event reference SQL lives beside the gold jobs.
+    # Imported here: the dark-event DuckDB SQL lives beside the gold jobs.
     from seatrack.plans.gold import DARK_EVENTS_SQL
 
     return f"""

@@ -1,4 +1,4 @@
-"""Helpers to run reference SQL in DuckDB and compare results with Spark's."""
+"""Helpers to run DuckDB SQL in DuckDB and compare results with Spark's."""
 
 from __future__ import annotations
 

@@ -17,6 +17,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_composite_matches_reference_sql(spark, request, folder, name, job, sql):
+def test_composite_matches_duckdb_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)

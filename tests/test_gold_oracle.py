@@ -38,6 +38,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name,job,sql,ignore", CASES, ids=[c[0] for c in CASES])
-def test_gold_matches_reference_sql(spark, request, folder, name, job, sql, ignore):
+def test_gold_matches_duckdb_sql(spark, request, folder, name, job, sql, ignore):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql, ignore=ignore)

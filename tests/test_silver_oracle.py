@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name,job,sql,columns", CASES, ids=[c[0] for c in CASES])
-def test_silver_matches_reference_sql(spark, request, folder, name, job, sql, columns):
+def test_silver_matches_duckdb_sql(spark, request, folder, name, job, sql, columns):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql, ignore=STAMPS, columns=columns)
 
