@@ -1,4 +1,4 @@
-"""Helpers to run DuckDB SQL in DuckDB and compare results with Spark's."""
+"""Helpers to run SQL in DuckDB and compare its rows with a Spark result."""
 
 from __future__ import annotations
 
