@@ -33,16 +33,14 @@ def key_groups(frames: DataFrame, raw_col: str = "raw_frame") -> DataFrame:
 def log_key_load(log: DataFrame) -> DataFrame:
     """Records per log key and each key's share of the log, to size partitions and
     spot hot vessels. Counting combines map-side, so a hot key costs one row per
-    task; the total is summed from the per-key counts, not rescanned."""
+    task; the total is a scalar subquery over the same per-key counts."""
     per_key = (
         log.select(F.col("key").cast("string").alias("key_text"))
         .groupBy("key_text")
         .agg(F.count(F.lit(1)).cast("long").alias("frames"))
     )
-    total = per_key.agg(F.sum("frames").alias("_total"))
-    return per_key.crossJoin(F.broadcast(total)).select(
-        "key_text", "frames", (F.col("frames") / F.col("_total")).alias("share")
-    )
+    total = per_key.agg(F.sum("frames")).scalar()
+    return per_key.select("key_text", "frames", (F.col("frames") / total).alias("share"))
 
 
 def log_key_mismatches(log: DataFrame) -> DataFrame:

@@ -15,10 +15,18 @@ from seatrack.functions.vessels import TANKER_CATEGORY
 from seatrack.operators.fleet import top_k
 
 
+def side_by_side(*one_row: DataFrame) -> DataFrame:
+    """The columns of several one-row results in one row, without a join: the rows
+    are stacked by name (absent columns NULL) and one global aggregate keeps each
+    column's value. Column names must not repeat across the inputs."""
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), one_row)
+    names = [c for df in one_row for c in df.columns]
+    return stacked.agg(*[F.first(F.col(f"`{c}`"), ignorenulls=True).alias(c) for c in names])
+
+
 def _one_row_counts(**frames: DataFrame) -> DataFrame:
     """A one-row DataFrame with the row count of each frame as a column."""
-    rows = [df.agg(F.count(F.lit(1)).cast("long").alias(name)) for name, df in frames.items()]
-    return reduce(lambda a, b: a.crossJoin(b), rows)
+    return side_by_side(*[df.agg(F.count(F.lit(1)).cast("long").alias(name)) for name, df in frames.items()])
 
 
 def _stack(one_row: DataFrame, pairs: list[tuple[str, str]], names: tuple[str, str]) -> DataFrame:
@@ -200,7 +208,7 @@ def layer_counts_from_outcomes(log: DataFrame, outcomes: DataFrame, events: Data
         F.max(F.when(F.col("outcome") == "quarantined", F.col("frames"))).alias("q"),
         F.max(F.when(F.col("outcome") == "static", F.col("frames"))).alias("s"),
     )
-    counts = _one_row_counts(b=log, d=events).crossJoin(o)
+    counts = side_by_side(_one_row_counts(b=log, d=events), o)
     pairs = [
         ("bronze", "b"),
         ("silver_positions", "p"),
@@ -262,7 +270,7 @@ def freshness(positions: DataFrame, gold_computed_at=None, gold: DataFrame | Non
         F.max("silver_processed_ts").alias("latest_silver_processed"),
     )
     if gold is not None:
-        return layers.crossJoin(gold.agg(F.max("gold_computed_ts").alias("latest_gold_computed")))
+        return side_by_side(layers, gold.agg(F.max("gold_computed_ts").alias("latest_gold_computed")))
     stamp = F.current_timestamp() if gold_computed_at is None else F.lit(gold_computed_at).cast("timestamp")
     return layers.withColumn("latest_gold_computed", stamp)
 
@@ -290,7 +298,7 @@ def tanker_summary(tanker_ids: DataFrame, positions: DataFrame, flow: DataFrame,
             "mean_tanker_share"
         ),
     )
-    return known.crossJoin(seen).crossJoin(cands).crossJoin(hours).select(
+    return side_by_side(known, seen, cands, hours).select(
         "tankers_known",
         "tankers_with_position",
         "tanker_positions",
@@ -405,10 +413,7 @@ def operational_brief(
         overspeed=overspeed,
     )
     return (
-        fleet.crossJoin(busiest)
-        .crossJoin(cats)
-        .crossJoin(dests)
-        .crossJoin(anomalies)
+        side_by_side(fleet, busiest, cats, dests, anomalies)
         .select(
             "vessels_tracked",
             "busiest_region",
@@ -514,37 +519,37 @@ def metrics_document(parts: dict[str, DataFrame], regions=DEFAULT_REGIONS, gener
     """
     stamp = F.current_timestamp() if generated_at is None else F.lit(generated_at).cast("timestamp")
     ts = parts["tanker_summary"]
-    commodity = (
+    commodity = side_by_side(
         ts.select(
             F.col("tankers_with_position").alias("distinct_tankers"),
             "tanker_positions",
             "storage_candidates",
             "flow_hours",
             F.coalesce(F.col("mean_tanker_share"), F.lit(0.0)).alias("mean_tanker_share"),
-        )
-        .crossJoin(as_list(parts["recent_flow"], "recent_flow"))
-        .crossJoin(as_list(parts["top_floating_storage"], "floating_storage"))
-        .select(F.struct("*").alias("commodity"))
-    )
+        ),
+        as_list(parts["recent_flow"], "recent_flow"),
+        as_list(parts["top_floating_storage"], "floating_storage"),
+    ).select(F.struct("*").alias("commodity"))
     regions_activity = parts["region_activity"].orderBy("region_order")
     layers = parts["layer_counts"].agg(
         F.map_from_entries(F.collect_list(F.struct("layer", "rows"))).alias("layers")
     )
-    doc = (
-        commodity.crossJoin(as_list(parts["vessel_categories"], "vessel_categories"))
-        .crossJoin(as_list(parts["cargo_products"], "cargo_products"))
-        .crossJoin(as_list(parts["product_locations"], "product_locations"))
-        .crossJoin(as_list(parts["live_positions"], "vessel_positions"))
-        .crossJoin(as_list(regions_activity, "regions"))
-        .crossJoin(as_list(_in_card_order(parts["anomaly_triage"]), "anomalies"))
-        .crossJoin(layers)
-        .crossJoin(parts["quarantine_rate"].select("quarantine_rate"))
-        .crossJoin(as_list(parts["quarantine_reasons"], "quarantine_reasons"))
-        .crossJoin(parts["dark_summary"].select(F.struct("*").alias("dark_events")))
-        .crossJoin(as_list(parts["top_dark_events"], "top_dark_events"))
-        .crossJoin(as_list(parts["top_flags"], "top_flags"))
-        .crossJoin(as_list(parts["top_destinations"], "top_destinations"))
-        .crossJoin(parts["freshness"].select(F.struct("*").alias("freshness")))
+    doc = side_by_side(
+        commodity,
+        as_list(parts["vessel_categories"], "vessel_categories"),
+        as_list(parts["cargo_products"], "cargo_products"),
+        as_list(parts["product_locations"], "product_locations"),
+        as_list(parts["live_positions"], "vessel_positions"),
+        as_list(regions_activity, "regions"),
+        as_list(_in_card_order(parts["anomaly_triage"]), "anomalies"),
+        layers,
+        parts["quarantine_rate"].select("quarantine_rate"),
+        as_list(parts["quarantine_reasons"], "quarantine_reasons"),
+        parts["dark_summary"].select(F.struct("*").alias("dark_events")),
+        as_list(parts["top_dark_events"], "top_dark_events"),
+        as_list(parts["top_flags"], "top_flags"),
+        as_list(parts["top_destinations"], "top_destinations"),
+        parts["freshness"].select(F.struct("*").alias("freshness")),
     )
     region_names = F.array(*[F.lit(r.name) for r in regions])
     return doc.select(
