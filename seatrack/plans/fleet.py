@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.operators import fleet, report, tankers
 from seatrack.plans.common import folder, gold_dark_events, quarantine_from_log
+from seatrack.session import fresh_folder
+from seatrack.sources.sinks import materialize
 from seatrack.sources.tables import DataFolder
 
 
@@ -108,7 +110,8 @@ def anomaly_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def operational_brief(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row operational summary of the fleet."""
     f = folder(spark, data_dir)
-    snapshot = _snapshot(f)
+    # The snapshot feeds three sections; it is written once and read back.
+    snapshot = materialize(_snapshot(f), f"{fresh_folder(spark, 'brief')}/fleet_snapshot")
     latest = fleet.latest_static(f.ship_static)
     return report.operational_brief(
         snapshot,
