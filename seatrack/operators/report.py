@@ -278,27 +278,24 @@ def freshness(positions: DataFrame, gold_computed_at=None, gold: DataFrame | Non
 # ---- tankers ----------------------------------------------------------------------
 
 
-def tanker_summary(tanker_ids: DataFrame, positions: DataFrame, flow: DataFrame, storage: DataFrame) -> DataFrame:
+def tanker_summary(tanker_ids: DataFrame, flow: DataFrame, storage: DataFrame) -> DataFrame:
     """Known tankers, tankers seen, tanker positions, storage candidates, flow hours
     and the unweighted mean hourly tanker share (3 places, NULL with no hours).
 
-    Positions are first counted per vessel (combined map-side), so only one row
-    per vessel meets the tanker set.
+    The floating-storage rows are exactly the tankers with positions, each with its
+    point count, so no further pass over the positions is needed.
     """
-    per_vessel = positions.groupBy("mmsi").agg(F.count(F.lit(1)).alias("_n"))
-    seen = per_vessel.join(tanker_ids, "mmsi", "left_semi").agg(
-        F.count(F.lit(1)).cast("long").alias("tankers_with_position"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("tanker_positions"),
-    )
     known = tanker_ids.agg(F.count(F.lit(1)).cast("long").alias("tankers_known"))
-    cands = storage.agg(F.count_if(F.col("is_floating_storage")).cast("long").alias("storage_candidates"))
+    seen = storage.agg(
+        F.count_distinct("mmsi").cast("long").alias("tankers_with_position"),
+        F.coalesce(F.sum("n_points"), F.lit(0)).cast("long").alias("tanker_positions"),
+        F.count_if(F.col("is_floating_storage")).cast("long").alias("storage_candidates"),
+    )
     hours = flow.agg(
         F.count(F.lit(1)).cast("long").alias("flow_hours"),
-        mean_half_up("tanker_share", 3).alias(
-            "mean_tanker_share"
-        ),
+        mean_half_up("tanker_share", 3).alias("mean_tanker_share"),
     )
-    return side_by_side(known, seen, cands, hours).select(
+    return side_by_side(known, seen, hours).select(
         "tankers_known",
         "tankers_with_position",
         "tanker_positions",
@@ -435,7 +432,7 @@ def operational_brief(
 
 def vessel_profile(
     snapshot: DataFrame,
-    positions: DataFrame,
+    summary: DataFrame,
     events: DataFrame,
     tanker_ids: DataFrame,
     storage: DataFrame,
@@ -443,13 +440,14 @@ def vessel_profile(
     """One row per tracked vessel: latest position and static data, track extent,
     dark periods, tanker status and floating-storage flag (NULL for non-tankers).
 
-    Every input is first reduced to one row per vessel, so all joins are
+    ``summary`` is the per-vessel track summary (:func:`seatrack.operators.tankers.track_summary`).
+    Every input is one row per vessel (or per vessel and flag), so all joins are
     one-to-one on ``mmsi``.
     """
-    track = positions.groupBy("mmsi").agg(
-        F.count(F.lit(1)).cast("long").alias("n_points"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
+    track = summary.groupBy("mmsi").agg(
+        F.sum("n_points").cast("long").alias("n_points"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     dark = events.groupBy("mmsi").agg(
         F.count(F.lit(1)).cast("long").alias("_dark"),

@@ -151,6 +151,27 @@ def classify_floating_storage(
     return summary.withColumn("is_floating_storage", F.coalesce(cond, F.lit(False)))
 
 
+def storage_from_summary(
+    summary: DataFrame,
+    static: DataFrame,
+    *,
+    radius_nm: float = DEFAULT_RADIUS_NM,
+    min_span_s: int = DEFAULT_MIN_SPAN_S,
+    max_avg_sog: float = DEFAULT_MAX_AVG_SOG,
+    min_points: int = DEFAULT_MIN_POINTS,
+    computed_at=None,
+) -> DataFrame:
+    """Floating-storage rows from an already computed :func:`track_summary`: the
+    tankers among its vessels, each flagged when it idled in one place."""
+    classified = classify_floating_storage(summary, radius_nm, min_span_s, max_avg_sog, min_points)
+    stamp = F.current_timestamp() if computed_at is None else F.lit(computed_at).cast("timestamp")
+    return (
+        classified.join(tanker_ids(static), "mmsi", "left_semi")
+        .withColumn("gold_computed_ts", stamp)
+        .select(*FLOATING_STORAGE_COLUMNS)
+    )
+
+
 def floating_storage(
     positions: DataFrame,
     static: DataFrame,
@@ -167,12 +188,12 @@ def floating_storage(
     data to one row per vessel per task) and only then restricted to tankers, so
     the large positions table is never joined.
     """
-    summary = classify_floating_storage(
-        track_summary(positions), radius_nm, min_span_s, max_avg_sog, min_points
-    )
-    stamp = F.current_timestamp() if computed_at is None else F.lit(computed_at).cast("timestamp")
-    return (
-        summary.join(tanker_ids(static), "mmsi", "left_semi")
-        .withColumn("gold_computed_ts", stamp)
-        .select(*FLOATING_STORAGE_COLUMNS)
+    return storage_from_summary(
+        track_summary(positions),
+        static,
+        radius_nm=radius_nm,
+        min_span_s=min_span_s,
+        max_avg_sog=max_avg_sog,
+        min_points=min_points,
+        computed_at=computed_at,
     )

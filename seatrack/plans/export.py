@@ -35,7 +35,7 @@ def document_parts(
     snapshot = fleet.fleet_snapshot(positions, static)
     latest = fleet.latest_static(static)
     return {
-        "tanker_summary": report.tanker_summary(tankers.tanker_ids(static), positions, flow, storage),
+        "tanker_summary": report.tanker_summary(tankers.tanker_ids(static), flow, storage),
         "recent_flow": report.recent_flow(flow),
         "top_floating_storage": report.top_floating_storage(storage),
         "vessel_categories": fleet.count_by(latest, "category", 12),
@@ -78,7 +78,7 @@ def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = materialize(fleet.fleet_snapshot(positions, static), f"{work}/fleet_snapshot")
     latest = materialize(fleet.latest_static(static), f"{work}/latest_static")
     parts = {
-        "tanker_summary": report.tanker_summary(tankers.tanker_ids(static), positions, flow, storage),
+        "tanker_summary": report.tanker_summary(tankers.tanker_ids(static), flow, storage),
         "recent_flow": report.recent_flow(flow),
         "top_floating_storage": report.top_floating_storage(storage),
         "vessel_categories": fleet.count_by(latest, "category", 12),

@@ -127,12 +127,14 @@ def operational_brief(spark: SparkSession, data_dir: str) -> DataFrame:
 def vessel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per tracked vessel."""
     f = folder(spark, data_dir)
+    # One per-vessel track summary feeds both the track extent and floating storage.
+    summary = materialize(tankers.track_summary(f.vessel_positions), f"{fresh_folder(spark, 'profile')}/tracks")
     return report.vessel_profile(
         _snapshot(f),
-        f.vessel_positions,
+        summary,
         gold_dark_events(f),
         tankers.tanker_ids(f.ship_static),
-        tankers.floating_storage(f.vessel_positions, f.ship_static),
+        tankers.storage_from_summary(summary, f.ship_static),
     )
 
 

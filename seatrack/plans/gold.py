@@ -111,7 +111,7 @@ def tanker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     f = folder(spark, data_dir)
     flow = tankers.hourly_flow(f.vessel_positions, f.ship_static)
     storage = tankers.floating_storage(f.vessel_positions, f.ship_static)
-    return report.tanker_summary(tankers.tanker_ids(f.ship_static), f.vessel_positions, flow, storage)
+    return report.tanker_summary(tankers.tanker_ids(f.ship_static), flow, storage)
 
 
 def recent_flow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def test_empty_tables_give_zero_counts_and_null_means(spark):
     assert fresh.latest_event_time is None and fresh.latest_gold_computed is not None
     flow = tankers.hourly_flow(pos, st)
     storage = tankers.floating_storage(pos, st)
-    ts = report.tanker_summary(tankers.tanker_ids(st), pos, flow, storage).first()
+    ts = report.tanker_summary(tankers.tanker_ids(st), flow, storage).first()
     assert (ts.tankers_known, ts.flow_hours, ts.mean_tanker_share) == (0, 0, None)
     triage = {r.signal: r["count"] for r in report.anomaly_triage(dark, storage, fleet.overspeed_vessels(
         fleet.fleet_snapshot(pos, st)), q).collect()}
