@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatrack.operators import audits, tankers, tracks
+from seatrack.operators import audits, report, tankers, tracks
 from seatrack.operators.report import metrics_document as build_document
 from seatrack.plans.common import folder
 from seatrack.plans.export import document_parts
@@ -83,9 +83,10 @@ def run_refresh(
     registry: DataFrame,
     aliases: DataFrame,
     params: RefreshParams = RefreshParams(),
-) -> list[tuple[str, str, int, float]]:
-    """Run every stage in order; returns ``(stage, detail, value, seconds)`` rows."""
-    out: list[tuple[str, str, int, float]] = []
+) -> list[tuple[str, str, float, float]]:
+    """Run every stage in order; returns ``(stage, detail, value, seconds)`` rows:
+    row counts, duplicate audits, the quarantine rate and late rows per stage."""
+    out: list[tuple[str, str, float, float]] = []
 
     t = time.time()
     drain([land_bronze_stream(log_stream, lake.bronze, lake.bronze_checkpoint)])
@@ -101,8 +102,11 @@ def run_refresh(
     positions = read_table(spark, lake.silver.positions)
     quarantine = read_table(spark, lake.silver.quarantine)
     static = read_table(spark, lake.silver.static)
-    out.append(("silver", "positions", positions.count(), elapsed))
-    out.append(("silver", "quarantine", quarantine.count(), 0.0))
+    n_positions, n_quarantine = positions.count(), quarantine.count()
+    out.append(("silver", "positions", n_positions, elapsed))
+    out.append(("silver", "quarantine", n_quarantine, 0.0))
+    rate = report.quarantine_rate(positions, quarantine).first()["quarantine_rate"]
+    out.append(("silver", "quarantine_rate", rate, 0.0))
     out.append(("silver", "ship_static", static.count(), 0.0))
     out.append(("silver", "late_rows_dropped", late_row_count(queries["positions"]), 0.0))
     out.append(("silver", "duplicate_key_groups", audits.duplicate_groups(positions, ["mmsi", "event_time"]).count(), 0.0))
@@ -145,4 +149,5 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(fresh_folder(spark, "refresh"))
     log = read_frames(spark, "files", path=f.folder, file_glob="ais_log.parquet")
     rows = run_refresh(spark, log, lake, f.flag_registry, f.port_aliases)
-    return spark.createDataFrame(rows, "stage string, detail string, value bigint, seconds double")
+    rows = [(stage, detail, float(value), seconds) for stage, detail, value, seconds in rows]
+    return spark.createDataFrame(rows, "stage string, detail string, value double, seconds double")
