@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seatrack.functions.clock import time_label
+from seatrack.functions.clock import time_label, utc_date
 from seatrack.functions.geo import DEFAULT_REGIONS, map_xy, region_of, short_region_name
 from seatrack.functions.numbers import congestion_label, mean_half_up, ratio_half_up, speed_reading
 from seatrack.functions.vessels import TANKER_CATEGORY
@@ -80,6 +80,22 @@ def dark_events_by_region(events: DataFrame, regions=DEFAULT_REGIONS) -> DataFra
     )
 
 
+def dark_events_daily(events: DataFrame, regions=DEFAULT_REGIONS) -> DataFrame:
+    """Dark periods and distinct vessels per UTC day of the silence's start and per
+    region of the last known position -- how reporting gaps develop over time."""
+    placed = events.select(
+        utc_date("dark_start").alias("day"),
+        region_of("last_latitude", "last_longitude", regions).alias("region"),
+        "mmsi",
+        "gap_minutes",
+    )
+    return placed.groupBy("day", "region").agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.count_distinct("mmsi").cast("long").alias("vessels"),
+        F.max("gap_minutes").alias("longest_gap_minutes"),
+    )
+
+
 def flag_dark_rates(positions: DataFrame, events: DataFrame) -> DataFrame:
     """Per flag: tracked vessels, vessels that went dark, dark periods, dark share."""
     tracked = positions.groupBy("flag_country").agg(F.count_distinct("mmsi").cast("long").alias("vessels"))

@@ -49,6 +49,11 @@ def dark_events_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.dark_events_by_region(gold_dark_events(folder(spark, data_dir)))
 
 
+def dark_event_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dark periods and vessels per UTC day and watched region of the last position."""
+    return report.dark_events_daily(gold_dark_events(folder(spark, data_dir)))
+
+
 def flag_dark_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flag, vessels tracked, vessels gone dark and dark periods."""
     f = folder(spark, data_dir)
@@ -224,6 +229,14 @@ SELECT {_REGION_CASE.format(lat="last_latitude", lon="last_longitude")} AS regio
 FROM de GROUP BY 1
 """
 
+DARK_EVENT_DAILY_TREND_SQL = f"""
+WITH de AS ({DARK_EVENTS_SQL})
+SELECT CAST(dark_start AT TIME ZONE 'UTC' AS DATE) AS day,
+       {_REGION_CASE.format(lat="last_latitude", lon="last_longitude")} AS region,
+       count(*) AS events, count(DISTINCT mmsi) AS vessels, max(gap_minutes) AS longest_gap_minutes
+FROM de GROUP BY 1, 2
+"""
+
 FLAG_DARK_RATES_SQL = f"""
 WITH de AS ({DARK_EVENTS_SQL}),
 t AS (SELECT flag_country, count(DISTINCT mmsi) AS vessels FROM vessel_positions GROUP BY 1),

@@ -21,6 +21,7 @@ CASES = [
     ("top_dark_events", gold.top_dark_events, gold.TOP_DARK_EVENTS_SQL, ()),
     ("dark_events_by_region", gold.dark_events_by_region, gold.DARK_EVENTS_BY_REGION_SQL, ()),
     ("flag_dark_rates", gold.flag_dark_rates, gold.FLAG_DARK_RATES_SQL, ()),
+    ("dark_event_daily_trend", gold.dark_event_daily_trend, gold.DARK_EVENT_DAILY_TREND_SQL, ()),
     ("tanker_set", gold.tanker_set, gold.TANKER_SET_SQL, ()),
     ("tanker_positions", gold.tanker_positions, gold.TANKER_POSITIONS_SQL, ()),
     ("tanker_flow", gold.tanker_flow, gold.TANKER_FLOW_SQL, ()),
