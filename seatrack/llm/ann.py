@@ -117,7 +117,8 @@ def nearest(vectors: DataFrame, every: int, k: int = 5, id_col: str = "vec_id",
     index = pin(firsts.groupBy("vec").agg(F.sort_array(F.collect_list("id")).alias("ids")).withColumn("node", F.xxhash64("vec")))
 
     n = index.count()
-    fitted = np.array([r.vec for r in index.orderBy("node").limit(sample).select("vec").collect()] or [[1.0]], np.float64)
+    some = index.where(F.col("node") <= min((1 << 63) - 1, int(-(1 << 63) + (1 << 64) * sample / max(n, 1))))  # node is a hash
+    fitted = np.array([r.vec for r in some.select("vec").limit(sample).collect()] or [[1.0]], np.float64)
     fitted /= np.maximum(np.linalg.norm(fitted, axis=1, keepdims=True), 1e-300)
     lists = 1 if n < 1000 else min(int(n**0.5), sample // 10)
     graph = CentroidGraph(balanced_centroids(fitted, lists), width)

@@ -9,7 +9,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seatrack.llm.common import documents, fold_of, pin
@@ -42,6 +42,23 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[Row]:
+    """The most frequent words, ``most`` at the utmost, by falling count.
+
+    A histogram of the counts, in steps of about one percent, gives the count from which
+    words are taken. So no task or Spark's driver sorts more than it returns.
+    """
+    step = F.floor(F.log2("n") * 64)
+    taken, least = 0, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["step"]
+    chosen = counts.where(step >= F.lit(least)).collect() if least is not None else []
+    return sorted(chosen, key=lambda r: (-r.n, bytes(r.word)))
+
+
 class Units(dict):
     """Numbers of the frequent words; any other word gets the number of its ending.
 
@@ -143,7 +160,7 @@ def fit_brown(texts: DataFrame, classes: int = 32, clustered: int = 800, endings
     """
     counts = pin(word_counts(texts))
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.octet_length("word") > 0).orderBy(F.desc("n"), "word").limit(frequent).collect()
+    top = frequent_words(counts.where(F.octet_length("word") > 0), frequent)
     end = counts.where(F.octet_length("word") == 0).collect()
     named = Units([END, *(bytes(r.word) for r in top[:clustered])], endings)
     size = named.words + endings
