@@ -10,7 +10,7 @@ from seatrack.sources.tables import read_table, table_path
 
 #: A word is a run of characters other than space, tab, line feed, vertical tab,
 #: form feed and carriage return. ``bytes.split()`` splits at exactly these.
-WORD_GAPS = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +30,7 @@ def pin(df: DataFrame) -> DataFrame:
 
 def n_words(text: Column) -> Column:
     """Number of words in a text, as a long; 0 for NULL."""
-    inner = F.regexp_replace(F.coalesce(text, F.lit("")), rf"\A{WORD_GAPS}|{WORD_GAPS}\z", "")
-    return F.when(inner == "", F.lit(0)).otherwise(F.size(F.split(inner, WORD_GAPS, -1))).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def fold_of(key: Column, folds: int) -> Column:

@@ -54,7 +54,7 @@ def packed(docs: DataFrame, buckets: int = 12, token_budget: int = 65_536, id_co
     bounds = best_bounds(np.array([n for n, _ in rows]), np.array([c for _, c in rows]), buckets) or [0]
 
     upper = F.array(*[F.lit(b) for b in bounds])
-    bucket = F.size(F.filter(upper, lambda b: b < F.col("n_tokens")))
+    bucket = sum(((F.col("n_tokens") > b).cast("int") for b in bounds[:-1]), F.lit(0))
     dealt = numbered(sized.withColumn("bucket", bucket), "bucket", [id_col, text_col], "_slot")
     dealt = dealt.withColumn("padded", F.element_at(upper, F.col("bucket") + 1))
     held = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest("padded", F.lit(1))))
