@@ -16,9 +16,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Parsing with no fields but a corrupt-record column only tokenizes the text: the
-# column is set exactly when the text is not well-formed JSON.
-_SYNTAX_ONLY = "struct<_syntax_error:string>"
+# The text is checked as the only item of a list inside an object. So nothing can follow
+# it unnoticed, and reading a field it does not have only tokenizes it.
+_SYNTAX_ONLY = "struct<text:array<struct<`_no field`:int>>,end:int,_syntax_error:string>"
 _SYNTAX_OPTS = {"columnNameOfCorruptRecord": "_syntax_error"}
 
 
@@ -30,8 +30,10 @@ def is_json_object(raw: Column | str) -> Column:
     depends on the columns a query reads. Testing well-formedness first makes
     every field of a broken frame NULL, whatever the query.
     """
-    check = F.from_json(_col(raw), _SYNTAX_ONLY, _SYNTAX_OPTS)
-    return F.coalesce(check.isNotNull() & check["_syntax_error"].isNull(), F.lit(False))
+    wrapped = F.concat(F.lit('{"text":['), _col(raw), F.lit('],"end":1}'))
+    check = F.from_json(wrapped, _SYNTAX_ONLY, _SYNTAX_OPTS)
+    alone = (F.size(check["text"]) == 1) & check["text"][0].isNotNull() & (check["end"] == 1)
+    return F.coalesce(alone & check["_syntax_error"].isNull(), F.lit(False))
 
 
 def parse_frame(raw: Column | str, schema: str) -> Column:
@@ -54,7 +56,10 @@ def frame_key(raw: Column | str) -> Column:
     accepts the ``NaN`` literal some receivers write for missing speeds, so such
     frames still yield their key.
     """
-    return parse_frame(raw, FRAME_KEY_SCHEMA)["MetaData"]["MMSI"]
+    key = parse_frame(raw, FRAME_KEY_SCHEMA)["MetaData"]["MMSI"]
+    decimal = key.rlike(r"^\d+\.\d+(E\d+)?$")  # as the parser writes a number with a fraction
+    whole = key.try_cast("double").try_cast("decimal(38,0)").cast("string")
+    return F.when(decimal, whole).otherwise(key)
 
 
 def header_value(headers: Column | str, key: str) -> Column:

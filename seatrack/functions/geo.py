@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -22,15 +21,10 @@ class Box:
     max_lon: float
 
     def __post_init__(self) -> None:
-        values = (self.min_lat, self.min_lon, self.max_lat, self.max_lon)
-        if not all(isinstance(v, (int, float)) and math.isfinite(v) for v in values):
-            raise ValueError(f"box values must be finite numbers: {values}")
-        if not (-90 <= self.min_lat <= 90 and -90 <= self.max_lat <= 90):
-            raise ValueError(f"box latitudes must lie within -90..90: {values}")
-        if not (-180 <= self.min_lon <= 180 and -180 <= self.max_lon <= 180):
-            raise ValueError(f"box longitudes must lie within -180..180: {values}")
-        if not (self.min_lat < self.max_lat and self.min_lon < self.max_lon):
-            raise ValueError(f"box minimums must lie strictly below maximums: {values}")
+        sides = {"latitudes": (self.min_lat, self.max_lat, 90), "longitudes": (self.min_lon, self.max_lon, 180)}
+        for name, (low, high, limit) in sides.items():
+            if not -limit <= low < high <= limit:  # NaN fails too
+                raise ValueError(f"{name} of a box must rise within {limit} degrees, not {low} to {high}")
 
     def contains(self, lat: Column, lon: Column) -> Column:
         """Inclusive edges; NULL coordinates do not match."""
@@ -64,22 +58,10 @@ def parse_boxes(text: str) -> tuple[Box, ...]:
     Raises ValueError unless every box has four numbers in range with each minimum
     strictly below its maximum, so a bad list fails before any data is read.
     """
-    boxes = []
-    for part in (text or "").split(";"):
-        part = part.strip()
-        if not part:
-            continue
-        fields = [f.strip() for f in part.split(",")]
-        if len(fields) != 4:
-            raise ValueError(f"a box needs four numbers, got {part!r}")
-        try:
-            min_lat, min_lon, max_lat, max_lon = (float(f) for f in fields)
-        except ValueError as exc:
-            raise ValueError(f"a box needs four numbers, got {part!r}") from exc
-        boxes.append(Box(min_lat, min_lon, max_lat, max_lon))
-    if not boxes:
-        raise ValueError("the box list is empty")
-    return tuple(boxes)
+    rows = [row.split(",") for row in text.split(";") if row.strip()]
+    if not rows or any(len(row) != 4 for row in rows):
+        raise ValueError(f"boxes are four numbers each, not {text!r}")
+    return tuple(Box(*map(float, row)) for row in rows)
 
 
 def in_any_box(lat: Column, lon: Column, boxes) -> Column:
@@ -91,22 +73,14 @@ def in_any_box(lat: Column, lon: Column, boxes) -> Column:
 
 def region_of(lat: Column | str, lon: Column | str, regions=DEFAULT_REGIONS) -> Column:
     """Name of the first region holding the point, else 'Open water / transit'."""
-    la = F.col(lat) if isinstance(lat, str) else lat
-    lo = F.col(lon) if isinstance(lon, str) else lon
-    expr = None
-    for region in regions:
-        cond = region.box.contains(la, lo)
-        expr = F.when(cond, F.lit(region.name)) if expr is None else expr.when(cond, F.lit(region.name))
-    return expr.otherwise(F.lit(OPEN_WATER)) if expr is not None else F.lit(OPEN_WATER)
+    at = [F.col(c) if isinstance(c, str) else c for c in (lat, lon)]
+    return F.coalesce(*[F.when(r.box.contains(*at), r.name) for r in regions], F.lit(OPEN_WATER))
 
 
 def region_order(region: Column | str, regions=DEFAULT_REGIONS) -> Column:
     """1-based position of a region in the declared list; NULL for open water."""
-    c = F.col(region) if isinstance(region, str) else region
-    expr = None
-    for i, r in enumerate(regions, start=1):
-        expr = F.when(c == r.name, F.lit(i)) if expr is None else expr.when(c == r.name, F.lit(i))
-    return expr
+    names = F.array(*[F.lit(r.name) for r in regions])
+    return F.nullif(F.array_position(names, F.col(region) if isinstance(region, str) else region).cast("int"), F.lit(0))
 
 
 def short_region_name(region: Column | str) -> Column:

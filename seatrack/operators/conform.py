@@ -38,7 +38,7 @@ def parse_frames(bronze: DataFrame, payload_col: str = "raw_payload") -> DataFra
     wrong JSON type (a quoted MMSI) nulls only itself. Log coordinates and landing
     time ride along.
     """
-    carried = ["kafka_partition", "kafka_offset", "bronze_ingest_ts"]
+    carried = [c for c in ("kafka_partition", "kafka_offset", "kafka_timestamp", "bronze_ingest_ts") if c in bronze.columns]
     raw = F.col(payload_col)
     # Parse once per row. Filters on parsed fields (message type, quality gate)
     # would otherwise be pushed down and inlined with a fresh parse per field;
@@ -64,9 +64,7 @@ def position_reports(parsed: DataFrame) -> DataFrame:
         body["TrueHeading"].alias("true_heading"),
         body["NavigationalStatus"].alias("nav_status"),
         mmsi_mid(meta["MMSI"]).alias("mid"),
-        "kafka_partition",
-        "kafka_offset",
-        "bronze_ingest_ts",
+        *[c for c in parsed.columns if c != "f"],
     )
 
 
@@ -100,11 +98,13 @@ def split_quarantine(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def with_lateness(stream: DataFrame, delay: str = "2 hours", time_col: str = "event_time") -> DataFrame:
-    """Event-time watermark: rows more than ``delay`` behind the newest event time
-    seen may be dropped by stateful operators downstream. Apply it after the
-    quality gate, so rejected rows (a far-future time, say) cannot advance it."""
-    return stream.withWatermark(time_col, delay)
+def with_lateness(stream: DataFrame, delay: str = "2 hours", time_col: str = "event_time", log_col: str = "kafka_timestamp") -> DataFrame:
+    """Watermark on ``seen_time``: the event time, or the log's append time if that is
+    earlier. Rows more than ``delay`` behind the newest may be dropped by stateful
+    operators downstream. A report dated years ahead thus counts as sent when it was
+    logged, and cannot make the stream drop what follows."""
+    seen = F.least(time_col, log_col) if log_col in stream.columns else F.col(time_col)
+    return stream.withColumn("seen_time", seen).withWatermark("seen_time", delay)
 
 
 def dedup_positions(
@@ -123,7 +123,7 @@ def dedup_positions(
     """
     keys = list(keys)
     if valid.isStreaming:
-        return with_lateness(valid, watermark, keys[-1]).dropDuplicatesWithinWatermark(keys)
+        return with_lateness(valid, watermark, keys[-1]).dropDuplicatesWithinWatermark(keys).drop("seen_time")
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return valid.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

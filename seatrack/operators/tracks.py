@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from seatrack.functions.clock import seconds_between, time_bucket
 from seatrack.functions.numbers import confidence_score, ratio_half_up
 from seatrack.schemas import DARK_EVENT_COLUMNS
-from seatrack.sources.sinks import materialize
 
 DEFAULT_THRESHOLD_S = 1800
 DEFAULT_MULTIPLIER = 4.0
@@ -118,19 +117,6 @@ def report_steps(
     return steps.withColumn("gap_seconds", seconds_between(F.col("prev_time"), F.col(time)))
 
 
-def _tie_rows(steps: DataFrame, key: str, time: str) -> DataFrame:
-    """For a second with n reports, the n - 1 zero gaps between its tied reports."""
-    ties = steps.where(F.col("n") > 1).select(key, time, (F.col("n") - 1).alias("_ties"))
-    chunks = ties.select(
-        key,
-        time,
-        "_ties",
-        F.explode(F.sequence(F.lit(0), F.floor((F.col("_ties") - 1) / _TIE_CHUNK).cast("long"))).alias("_chunk"),
-    )
-    size = F.least(F.lit(_TIE_CHUNK).cast("long"), F.col("_ties") - F.col("_chunk") * _TIE_CHUNK)
-    return chunks.select(key, time, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_i")).drop("_i")
-
-
 def report_gaps(
     positions: DataFrame,
     key: str = "mmsi",
@@ -143,26 +129,29 @@ def report_gaps(
     Input order does not matter; a vessel's gaps sum to its last minus first time.
     """
     steps = report_steps(positions, key, time, (), bucket_seconds)
-    transitions = steps.where(F.col("prev_time").isNotNull()).select(
-        key, "prev_time", time, F.col("gap_seconds").cast("long")
-    )
-    ties = _tie_rows(steps, key, time).select(
-        key, F.col(time).alias("prev_time"), time, F.lit(0).cast("long").alias("gap_seconds")
-    )
-    return transitions.unionByName(ties)
+    # One item for the step from the second before, then one for each chunk of ties.
+    chunks = F.sequence(F.lit(-1), F.floor((F.col("n") - 2) / _TIE_CHUNK).cast("int"))
+    parts = steps.select("*", F.explode(F.when(F.col("n") > 1, chunks).otherwise(F.array(F.lit(-1)))).alias("_chunk"))
+    size = F.least(F.lit(_TIE_CHUNK), F.col("n") - 1 - F.col("_chunk") * _TIE_CHUNK).cast("int")
+    step = F.col("_chunk") < 0
+    rows = parts.select("*", F.explode(F.sequence(F.lit(1), F.when(step, 1).otherwise(size))).alias("_i"))
+    previous = F.when(step, F.col("prev_time")).otherwise(F.col(time))
+    gap = F.when(step, F.col("gap_seconds")).otherwise(0).cast("long")
+    return rows.select(key, previous.alias("prev_time"), time, gap.alias("gap_seconds")).where("prev_time is not null")
 
 
 def gap_histogram(steps: DataFrame, key: str = "mmsi", threshold_s: int = DEFAULT_THRESHOLD_S) -> DataFrame:
     """``(key, gap_seconds, gaps)``: how many of a vessel's gaps took each value,
     counting only gaps at or below the threshold (same-second ties count as 0)."""
-    moves = steps.where(F.col("gap_seconds").isNotNull() & (F.col("gap_seconds") <= threshold_s)).select(
-        key, F.col("gap_seconds").cast("long").alias("gap_seconds"), F.lit(1).cast("long").alias("w")
-    )
-    ties = steps.where(F.col("n") > 1).select(
-        key, F.lit(0).cast("long").alias("gap_seconds"), (F.col("n") - 1).cast("long").alias("w")
-    )
-    both = moves.unionByName(ties) if threshold_s >= 0 else moves
-    return both.groupBy(key, "gap_seconds").agg(F.sum("w").alias("gaps"))
+    return weighted_gaps(steps, [key]).where(F.col("gap_seconds") <= threshold_s).groupBy(key, "gap_seconds").agg(F.sum("w").alias("gaps"))
+
+
+def weighted_gaps(steps: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` with each step's gap once and, for n tied reports, a gap of 0 that counts n - 1 times."""
+    step = F.struct(F.col("gap_seconds").cast("long").alias("gap_seconds"), F.lit(1).cast("long").alias("w"))
+    ties = F.struct(F.lit(0).cast("long").alias("gap_seconds"), (F.col("n") - 1).alias("w"))
+    gaps = steps.select(*columns, F.inline(F.array(step, ties)))
+    return gaps.where(F.col("gap_seconds").isNotNull() & (F.col("w") > 0))
 
 
 def normal_cadence(
@@ -221,42 +210,52 @@ def dark_events(
     exact: bool = True,
     computed_at=None,
     bucket_seconds: int = DEFAULT_BUCKET_S,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """Dark periods: gaps strictly above ``threshold_s``, scored against the
     vessel's normal cadence.
 
-    The per-second steps feed both the cadence and the gaps. Given ``work_dir``
-    (a fresh folder in the shared checkpoint folder), they are written there once
-    and both read the written table; otherwise each recomputes them.
-
     One row per gap with the last known position and speed before the silence,
     minutes (1 place), the cadence used (the threshold when the vessel has none, or
     it is 0) and a 0..1 confidence. A silence still open gives no row: the vessel
     must reappear.
+
+    The steps of each track shrink at once to the long gaps and a count of each short
+    one, at most ``threshold_s + 1`` counts a vessel. The median is taken over those,
+    beside the long gaps, so the positions are not read again for it.
     """
-    carry = ("latitude", "longitude", "sog", "flag_country")
-    steps = report_steps(positions, "mmsi", "event_time", carry, bucket_seconds)
-    if work_dir:
-        steps = materialize(steps, f"{work_dir.rstrip('/')}/steps")
-    cadence = normal_cadence(steps, "mmsi", threshold_s, exact)
-    gaps = steps.where(F.col("gap_seconds") > threshold_s)
-    normal = F.col("normal_gap_seconds")
+    carry = ["latitude", "longitude", "sog"]
+    steps = report_steps(positions, "mmsi", "event_time", (*carry, "flag_country"), bucket_seconds)
+    short = F.col("gap_seconds") <= threshold_s
+    kept = ["flag_country", "prev_time", "event_time", *[f"prev_{c}" for c in carry]]
+    gaps = weighted_gaps(steps, ["mmsi", *kept])
+    event = F.when(~short, F.struct(*kept, "gap_seconds"))
+    counted = gaps.select("mmsi", F.when(short, F.col("gap_seconds")).alias("short"), event.alias("event"), "w")
+    counted = counted.groupBy("mmsi", "short", "event").agg(F.sum("w").alias("w"))
+
+    whole, n = Window.partitionBy("mmsi"), F.when(F.col("short").isNotNull(), F.col("w"))
+    upto = whole.orderBy(F.asc_nulls_last("short")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumns({"n": F.sum(n).over(whole), "through": F.sum(n).over(upto)})
+    at = lambda rank: F.min(F.when(F.col("through") >= rank, F.col("short"))).over(whole)
+    low, high = at(F.floor((F.col("n") + 1) / 2)), at(F.floor(F.col("n") / 2) + 1)
+    median = (low + high) / 2.0 if exact else low.cast("double")
+    normal = F.coalesce(F.nullif("normal", F.lit(0.0)), F.lit(float(threshold_s)))
     stamp = F.current_timestamp() if computed_at is None else F.lit(computed_at).cast("timestamp")
     return (
-        with_cadence(gaps, cadence, threshold_s)
+        ranked.withColumn("normal", median)
+        .where(F.col("event").isNotNull())
+        .select("mmsi", "event.*", normal.alias("normal_gap_seconds"))
         .select(
             "mmsi",
             "flag_country",
             F.col("prev_time").alias("dark_start"),
             F.col("event_time").alias("dark_end"),
-            F.col("gap_seconds").cast("long").alias("gap_seconds"),
+            "gap_seconds",
             ratio_half_up(F.col("gap_seconds"), F.lit(60), 1).alias("gap_minutes"),
             F.col("prev_latitude").alias("last_latitude"),
             F.col("prev_longitude").alias("last_longitude"),
             F.col("prev_sog").alias("last_sog"),
-            normal.alias("normal_gap_seconds"),
-            confidence_score(F.col("gap_seconds"), normal, multiplier).alias("confidence"),
+            "normal_gap_seconds",
+            confidence_score(F.col("gap_seconds"), F.col("normal_gap_seconds"), multiplier).alias("confidence"),
             stamp.alias("gold_computed_ts"),
         )
         .select(*DARK_EVENT_COLUMNS)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatrack.operators import audits, report, tankers, tracks
+from seatrack.operators import audits, conform, report, tankers, tracks
 from seatrack.operators.report import metrics_document as build_document
 from seatrack.plans.common import folder
 from seatrack.plans.export import document_parts
@@ -23,9 +23,9 @@ from seatrack.schemas import BRONZE_COLUMNS
 from seatrack.session import fresh_folder
 from seatrack.sources.log import read_frames
 from seatrack.sources.sinks import drain, overwrite_table, write_metrics
-from seatrack.sources.tables import read_table
+from seatrack.sources.tables import read_table, table_path
 from seatrack.streaming.bronze import land_bronze_stream
-from seatrack.streaming.silver import SilverPaths, late_row_count, start_silver
+from seatrack.streaming.silver import BRONZE_SCHEMA, LateRows, SilverPaths, start_silver
 
 
 @dataclass(frozen=True)
@@ -90,32 +90,38 @@ def run_refresh(
 
     t = time.time()
     drain([land_bronze_stream(log_stream, lake.bronze, lake.bronze_checkpoint)])
-    bronze = read_table(spark, lake.bronze).select(*BRONZE_COLUMNS)
+    bronze = read_table(spark, lake.bronze, schema=BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
     out.append(("bronze", "rows", bronze.count(), time.time() - t))
     dupes = audits.duplicate_groups(bronze, ["topic", "kafka_partition", "kafka_offset"]).count()
     out.append(("bronze", "duplicate_offset_groups", dupes, 0.0))
 
     t = time.time()
-    queries = start_silver(spark, lake.bronze, lake.silver, registry, aliases, watermark=params.watermark)
-    drain(list(queries.values()))
+    late = LateRows()
+    spark.streams.addListener(late)
+    try:
+        queries = start_silver(spark, lake.bronze, lake.silver, registry, aliases, watermark=params.watermark)
+        drain(list(queries.values()))
+        late_rows = late.count(queries["positions"])
+    finally:
+        spark.streams.removeListener(late)
     elapsed = time.time() - t
-    positions = read_table(spark, lake.silver.positions)
-    quarantine = read_table(spark, lake.silver.quarantine)
-    static = read_table(spark, lake.silver.static)
+    # A log without such frames leaves a table without files, so the columns are given.
+    empty = spark.createDataFrame([], BRONZE_SCHEMA)
+    kept, rejected = conform.conform_positions(empty, registry)
+    positions = read_table(spark, lake.silver.positions, schema=kept.schema)
+    quarantine = read_table(spark, lake.silver.quarantine, schema=rejected.schema)
+    static = read_table(spark, lake.silver.static, schema=conform.conform_static(empty, registry, aliases).schema)
     n_positions, n_quarantine = positions.count(), quarantine.count()
     out.append(("silver", "positions", n_positions, elapsed))
     out.append(("silver", "quarantine", n_quarantine, 0.0))
     rate = report.quarantine_rate(positions, quarantine).first()["quarantine_rate"]
     out.append(("silver", "quarantine_rate", rate, 0.0))
     out.append(("silver", "ship_static", static.count(), 0.0))
-    out.append(("silver", "late_rows_dropped", late_row_count(queries["positions"]), 0.0))
+    out.append(("silver", "late_rows_dropped", late_rows, 0.0))
     out.append(("silver", "duplicate_key_groups", audits.duplicate_groups(positions, ["mmsi", "event_time"]).count(), 0.0))
 
     t = time.time()
-    dark = tracks.dark_events(
-        positions, params.dark_threshold_s, params.dark_multiplier, work_dir=f"{lake.root}/_work/{time.time_ns()}"
-    )
-    overwrite_table(dark, lake.dark_events)
+    overwrite_table(tracks.dark_events(positions, params.dark_threshold_s, params.dark_multiplier), lake.dark_events)
     overwrite_table(tankers.hourly_flow(positions, static), lake.tanker_flow)
     storage = tankers.floating_storage(
         positions,
@@ -142,12 +148,13 @@ def run_refresh(
     return out
 
 
-def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a fresh lake below the shared checkpoint folder from the folder's
-    frame log and lookups; returns one row per reported figure of each stage."""
+def refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Refresh a lake from the folder's frame log and lookups; returns one row per
+    reported figure of each stage. An existing lake at ``lake_root`` takes in only log
+    records it has not seen; by default a new one is made below the checkpoint folder."""
     f = folder(spark, data_dir)
-    lake = Lake(fresh_folder(spark, "refresh"))
-    log = read_frames(spark, "files", path=f.folder, file_glob="ais_log.parquet")
+    lake = Lake(lake_root or fresh_folder(spark, "refresh"))
+    log = read_frames(spark, "files", path=table_path(f.folder, "ais_log"))
     rows = run_refresh(spark, log, lake, f.flag_registry, f.port_aliases)
     rows = [(stage, detail, float(value), seconds) for stage, detail, value, seconds in rows]
     return spark.createDataFrame(rows, "stage string, detail string, value double, seconds double")

@@ -4,15 +4,21 @@ records from the frame log, and checks of the conformed tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seatrack.operators import audits, bronze, conform, report
+from seatrack.operators import audits, bronze, conform, report, tracks
 from seatrack.plans.common import (
     folder,
-    gold_dark_events,
     positions_from_log,
     quarantine_from_log,
     static_from_log,
 )
+from seatrack.schemas import LOG_SCHEMA, POSITION_SCHEMA
+from seatrack.session import fresh_folder
+from seatrack.sources.log import read_frames
+from seatrack.sources.sinks import drain
+from seatrack.sources.tables import read_table, table_path
+from seatrack.streaming.silver import LateRows, run_positions_stream
 
 
 def silver_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +63,12 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in bronze, the three silver tables (counted in one pass over the log)
-    and gold dark events."""
+    and gold dark events. A missing table counts 0."""
     f = folder(spark, data_dir)
-    outcomes = conform.frame_outcomes(bronze.to_bronze(f.ais_log))
-    return report.layer_counts_from_outcomes(f.ais_log, outcomes, gold_dark_events(f))
+    log = read_table(spark, table_path(f.folder, "ais_log"), schema=LOG_SCHEMA, optional=True)
+    positions = read_table(spark, table_path(f.folder, "vessel_positions"), schema=POSITION_SCHEMA, optional=True)
+    outcomes = conform.frame_outcomes(bronze.to_bronze(log))
+    return report.layer_counts_from_outcomes(log, outcomes, tracks.dark_events(positions))
 
 
 def dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +91,33 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.freshness(folder(spark, data_dir).vessel_positions)
 
 
+def _positions_stream(spark: SparkSession, data_dir: str) -> tuple[str, int, int]:
+    """Run the positions stream over the folder's log: table, late rows, micro-batches."""
+    f = folder(spark, data_dir)
+    out, late = fresh_folder(spark, "positions-stream"), LateRows()
+    log = read_frames(spark, "files", path=table_path(f.folder, "ais_log"))
+    spark.streams.addListener(late)
+    try:
+        query = run_positions_stream(log, f.flag_registry, f"{out}/positions", f"{out}/_checkpoint")
+        last = drain([query])[0]
+        return f"{out}/positions", late.count(query), last["batchId"] + 1 if last else 0
+    finally:
+        spark.streams.removeListener(late)
+
+
+def silver_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions conformed by the stream: 2-hour watermark, cross-batch deduplication."""
+    return spark.read.parquet(_positions_stream(spark, data_dir)[0])
+
+
+def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many position rows the stream dropped behind its watermark, with the rows it
+    kept and the micro-batches it ran."""
+    path, late, batches = _positions_stream(spark, data_dir)
+    counted = spark.read.parquet(path).agg(F.count("*").alias("positions"))
+    return counted.select(F.lit(late).cast("long").alias("late_rows"), "positions", F.lit(batches).cast("long").alias("batches"))
+
+
 # ---- DuckDB SQL over the same tables, used by the tests ------------------
 # Frames are parsed with DuckDB's JSON functions; a value of the wrong JSON type is
 # NULL, as in the frame schema.

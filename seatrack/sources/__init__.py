@@ -2,7 +2,6 @@
 
 from seatrack.sources.dimensions import alias_dimension, broadcast_if_small, flag_dimension
 from seatrack.sources.log import read_frames, stream_table
-from seatrack.sources.lookups import default_flag_registry, default_port_aliases
 from seatrack.sources.sinks import append_table, drain, overwrite_table, write_metrics
 from seatrack.sources.tables import DataFolder, read_table, table_path
 
@@ -11,8 +10,6 @@ __all__ = [
     "alias_dimension",
     "append_table",
     "broadcast_if_small",
-    "default_flag_registry",
-    "default_port_aliases",
     "drain",
     "flag_dimension",
     "overwrite_table",

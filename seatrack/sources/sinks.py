@@ -58,18 +58,21 @@ def write_metrics(document: DataFrame, path: str) -> None:
 def drain(queries: list[StreamingQuery], timeout_s: float | None = None) -> list[dict]:
     """Wait for each query (started with an ``availableNow`` trigger) to finish.
 
-    Returns the last progress report of each query; raises the first failure.
+    Returns the last progress report of each query. If one fails, or is not done after
+    ``timeout_s`` seconds, the queries still running are stopped and an error is raised;
+    a rerun resumes from their checkpoints.
     """
-    reports = []
-    for q in queries:
-        if timeout_s is None:
-            q.awaitTermination()
-        else:
-            q.awaitTermination(timeout_s)
-        if q.exception() is not None:
-            raise RuntimeError(f"stream {q.name or q.id} failed: {q.exception()}")
-        reports.append(q.lastProgress or {})
-    return reports
+    try:
+        for q in queries:
+            if timeout_s is None:
+                q.awaitTermination()
+            elif not q.awaitTermination(timeout_s):
+                raise TimeoutError(f"stream {q.name or q.id} did not finish within {timeout_s} seconds")
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    return [q.lastProgress or {} for q in queries]
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -9,10 +9,12 @@ checkpoint, so each recovers on its own.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from seatrack.functions.clock import utc_date
 from seatrack.operators.bronze import to_bronze
@@ -90,14 +92,32 @@ def start_silver(
     }
 
 
-def late_row_count(query: StreamingQuery) -> int:
-    """Rows a query dropped for arriving behind its watermark, over the progress
-    reports it still holds (``spark.sql.streaming.numRecentProgressUpdates``)."""
-    dropped = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) or []:
-            dropped += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return dropped
+class LateRows(StreamingQueryListener):
+    """Counts the rows that queries drop for arriving behind their watermark.
+
+    Register it with ``spark.streams.addListener`` before the queries start. It hears of
+    every batch, while a query itself keeps only its latest progress reports.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self.ended: defaultdict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self.dropped[str(progress.runId)] += sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def count(self, query: StreamingQuery, patience_s: float = 60) -> int:
+        """Late rows of a finished query, over all batches of its run."""
+        if not self.ended[str(query.runId)].wait(patience_s):
+            raise TimeoutError("the query has not ended, or the listener was registered after its start")
+        return self.dropped[str(query.runId)]
 
 
 def run_positions_stream(

@@ -25,7 +25,7 @@ from seatrack.functions import (
 )
 from seatrack.operators.conform import with_destination, with_flag
 
-# A made-up flag registry and alias table, small versions of the lookups.
+# Flags and ports as the lookup tables hold them.
 REGISTRY = [("563", "Singapore"), ("533", "Malaysia"), ("412", "China"), ("636", "Liberia")]
 ALIASES = [
     ("DUBAI", "DUBAI"), ("AE DXB", "DUBAI"), ("AEDXB", "DUBAI"), ("DMC DUBAI", "DUBAI"), ("JEBEL ALI", "DUBAI"),
@@ -40,9 +40,9 @@ def one_col(spark, values, dtype):
 @pytest.mark.parametrize(
     "value,mid",
     [
-        ("563012345", "563"), ("533123456", "533"), ("412345678", "412"), ("636123456", "636"), ("700123456", "700"),
-        (None, None), ("", None), ("12345", None), ("1234567890", None), ("abc123456", None),
-        ("003660000", None), ("111234567", None), ("993123456", None), (" 563012345 ", "563"),
+        ("200000000", "200"), ("799999999", "799"), ("257404040", "257"), ("2574O4040", None), ("  257404040", "257"),
+        (None, None), (" ", None), ("25740404", None), ("2574040400", None), ("25740404x", None), ("-57404040", None),
+        ("199999999", None), ("800000000", None), ("2574 04040", None),
     ],
 )
 def test_mmsi_mid_text(spark, value, mid):
@@ -188,25 +188,30 @@ def test_region_edges_are_inclusive(spark):
                    "Rotterdam & North Sea"]
 
 
-@pytest.mark.parametrize("text", ["1.05,103.5,1.45,104.1", "1.0,103.0,2.0,104.0; 51.0,3.0,52.0,4.5"])
+@pytest.mark.parametrize("text", ["-90,-180,90,180", " 0 , 0 , 1 , 1 ;-1,-1,0,0;"])
 def test_boxes_accepted(text):
     assert parse_boxes(text)
 
 
-@pytest.mark.parametrize("text", ["1,2,3", "1,2,3,4,5", "a,2,3,4", "95,2,96,4", "1,200,2,201", "5,2,1,4", "1,10,2,5"])
+@pytest.mark.parametrize("text", ["", ";", "0,0,1", "0,0,1,1,", "0,zero,1,1", "0,0,nan,1", "-90.5,0,0,1", "0,0,1,180.5", "3,0,3,1", "0,7,1,-7", "0,0,1,1;2"])
 def test_boxes_rejected(text):
     with pytest.raises(ValueError):
         parse_boxes(text)
 
 
-def test_built_in_lookups(spark):
-    from seatrack.sources import default_flag_registry, default_port_aliases
 
-    reg = default_flag_registry(spark)
-    aliases = default_port_aliases(spark)
-    assert reg.count() == reg.select("mid").distinct().count() == 94
-    assert reg.select("flag_country").distinct().count() == 48
-    assert aliases.count() == aliases.select("alias").distinct().count() == 56
-    assert aliases.select("port").distinct().count() == 14
-    df = spark.createDataFrame([(" 563012345",)], "mmsi string").withColumn("mid", mmsi_mid("mmsi"))
-    assert with_flag(df, reg).first().flag_country == "Singapore"
+
+# Deliberately broken frames: only text that is one JSON object counts.
+@pytest.mark.parametrize(
+    "text, key",
+    [
+        ('{"MetaData":{"MMSI":257404040.0}}', "257404040"), ('{"MetaData":{"MMSI":"257404040"},"Sog":NaN}', "257404040"),
+        ('{"MetaData":{"MMSI":257404040}} trailing', None), ('{"MetaData":{"MMSI":257404040}}{"a":1}', None),
+        ('{"MetaData":{"MMSI":257404040}},"y":{"a":1}', None), ('[{"MetaData":{"MMSI":257404040}}]', None),
+        ('{"MetaData":{"MMSI":257404040}', None), ("", None), (None, None), ("7", None),
+    ],
+)
+def test_only_one_object_is_a_frame(spark, text, key):
+    from seatrack.functions.frames import frame_key
+
+    assert one_col(spark, [text], "string").select(frame_key("x")).first()[0] == key

@@ -7,10 +7,12 @@ import datetime as dt
 import json
 import tempfile
 
+from seatrack.plans.refresh import refresh
+from seatrack.plans.silver import layer_counts
 from seatrack.sources.log import read_frames
 from seatrack.sources.sinks import drain
 from seatrack.streaming.bronze import land_bronze_stream
-from seatrack.streaming.silver import late_row_count, run_positions_stream
+from seatrack.streaming.silver import LateRows, run_positions_stream
 
 LOG = (
     "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
@@ -19,11 +21,11 @@ LOG = (
 REGISTRY = [("563", "Singapore")]  # made up for the test
 
 
-def frame(hhmmss: str) -> bytes:
-    # A made-up position frame for one vessel at 2026-06-03 <hhmmss>.
+def frame(hhmmss: str, day: str = "2026-06-03") -> bytes:
+    # A made-up position frame for one vessel.
     body = {
         "MessageType": "PositionReport",
-        "MetaData": {"MMSI": 563012345, "ShipName": "TEST", "time_utc": f"2026-06-03 {hhmmss}.5 +0000 UTC"},
+        "MetaData": {"MMSI": 563012345, "ShipName": "TEST", "time_utc": f"{day} {hhmmss}.5 +0000 UTC"},
         "Message": {"PositionReport": {"Latitude": 1.2, "Longitude": 103.8, "Sog": 5.0}},
     }
     return json.dumps(body).encode()
@@ -31,7 +33,7 @@ def frame(hhmmss: str) -> bytes:
 
 def drop(spark, folder, times, first_offset):
     rows = [
-        (b"563012345", frame(t), "ais-frames", 0, first_offset + i, dt.datetime(2026, 6, 3, 12), [("ingest_ts", b"x")])
+        (b"563012345", frame(*t.split("@")), "ais-frames", 0, first_offset + i, dt.datetime(2026, 6, 3, 12), [("ingest_ts", b"x")])
         for i, t in enumerate(times)
     ]
     spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(folder)
@@ -51,10 +53,13 @@ def test_dedup_and_late_rows_across_runs(spark):
     drop(spark, folder, ["10:00:00", "10:00:00", "01:00:00"], 0)
     run(spark, folder, out)
     drop(spark, folder, ["10:00:00", "07:00:00", "08:00:00", "08:00:01"], 10)
+    late = LateRows()
+    spark.streams.addListener(late)
     q2 = run(spark, folder, out)
     kept = sorted(r.event_time.strftime("%H:%M:%S") for r in spark.read.parquet(f"{out}/positions").collect())
     assert kept == ["01:00:00", "08:00:01", "10:00:00"]
-    assert late_row_count(q2) == 2
+    assert late.count(q2) == 2
+    spark.streams.removeListener(late)
     run(spark, folder, out)
     assert spark.read.parquet(f"{out}/positions").count() == 3
 
@@ -71,3 +76,42 @@ def test_bronze_lands_each_offset_once_across_restarts(spark):
     assert bronze.count() == 3
     assert bronze.select("topic", "kafka_partition", "kafka_offset").distinct().count() == 3
     assert {r.edge_ingest_ts for r in bronze.collect()} == {"x"}
+
+
+def test_far_future_report_costs_nothing(spark):
+    folder, out = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="silver-")
+    drop(spark, folder, ["11:00:00@2031-01-01", "11:30:00"], 0)
+    run(spark, folder, out)
+    drop(spark, folder, ["11:00:00@2031-01-01", "11:40:00", "11:50:00"], 10)
+    run(spark, folder, out)
+    kept = [str(r.event_time)[:16] for r in spark.read.parquet(f"{out}/positions").orderBy("event_time").collect()]
+    assert kept == ["2026-06-03 11:30", "2026-06-03 11:40", "2026-06-03 11:50", "2031-01-01 11:00"]
+
+
+def test_late_rows_of_every_batch_count(spark):
+    folder, out = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="silver-")
+    for i in range(6):
+        drop(spark, folder, [f"11:00:0{i}", f"0{i}:00:00"], 10 * i)
+    late = LateRows()
+    spark.streams.addListener(late)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    query = run(spark, folder, out)
+    spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert late.count(query) == 12 - spark.read.parquet(f"{out}/positions").count() >= 4
+    spark.streams.removeListener(late)
+
+
+def test_refresh_of_folder_log_without_rejects(spark, tmp_path):
+    drop(spark, f"{tmp_path}/ais_log.parquet", ["10:00:00"], 0)
+    spark.createDataFrame(REGISTRY, "mid string, flag_country string").write.parquet(f"{tmp_path}/flag_registry.parquet")
+    spark.createDataFrame([("SGSIN", "SINGAPORE")], "alias string, port string").write.parquet(f"{tmp_path}/port_aliases.parquet")
+    figures = lambda: {r.detail: r.value for r in refresh(spark, str(tmp_path), f"{tmp_path}/lake").collect()}
+    first = figures()
+    assert (first["rows"], first["positions"], first["quarantine"], first["ship_static"]) == (1, 1, 0, 0)
+    drop(spark, f"{tmp_path}/ais_log.parquet", ["10:00:00", "10:10:00"], 5)
+    second = figures()
+    assert (second["rows"], second["positions"]) == (3, 2)
+
+
+def test_missing_layers_count_nothing(spark, tmp_path):
+    assert [r[1] for r in layer_counts(spark, str(tmp_path)).collect()] == [0] * 5
