@@ -55,7 +55,8 @@ def packed(docs: DataFrame, buckets: int = 12, token_budget: int = 65_536, id_co
 
     upper = F.array(*[F.lit(b) for b in bounds])
     bucket = sum(((F.col("n_tokens") > b).cast("int") for b in bounds[:-1]), F.lit(0))
-    dealt = numbered(sized.withColumn("bucket", bucket), "bucket", [id_col, text_col], "_slot")
+    hashed = sized.withColumns({"bucket": bucket, "_text": F.xxhash64(text_col)})  # so that texts nobody asks for stay put
+    dealt = numbered(hashed, "bucket", [id_col, "_text"], "_slot").drop("_text")
     dealt = dealt.withColumn("padded", F.element_at(upper, F.col("bucket") + 1))
     held = F.greatest(F.lit(1), F.floor(F.lit(token_budget) / F.greatest("padded", F.lit(1))))
     return dealt.withColumns({"batch": F.floor(F.col("_slot") / held), "place": (F.col("_slot") % held).cast("int")}).drop("_slot")
