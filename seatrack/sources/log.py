@@ -25,7 +25,7 @@ def read_frames(
     ``{"kafka.bootstrap.servers": ..., "subscribe": "ais-frames"}``.
 
     ``source="files"`` reads records already written in the log schema from the
-    folder ``path`` (optionally only files matching ``file_glob``), which is how a
+    file or folder ``path`` (optionally only files matching ``file_glob``), which is how a
     log exported to storage, or a test, replays frames.
     """
     options = dict(options or {})
@@ -47,7 +47,8 @@ def read_frames(
             reader = reader.option("pathGlobFilter", file_glob)
         for k, v in options.items():
             reader = reader.option(k, v)
-        return reader.load(path)
+        path = path.rstrip("/")
+        return reader.load(f"{path[:-1]}[{path[-1]}]")  # Spark streams a single file only from a pattern
     raise ValueError(f"unknown log source {source!r}")
 
 
