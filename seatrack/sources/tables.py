@@ -44,7 +44,7 @@ class DataFolder:
     """The named tables of one folder, read lazily and at most once per instance.
 
     Names: ``ais_log`` (the frame log), ``feed_capture`` (frames as received),
-    ``vessel_positions`` and ``ship_static`` (conformed silver tables),
+    ``vessel_positions``, ``position_history`` and ``ship_static`` (conformed silver tables),
     ``flag_registry`` and ``port_aliases`` (lookup dimensions).
     """
 
@@ -68,6 +68,10 @@ class DataFolder:
     def vessel_positions(self) -> DataFrame:
         return self.table("vessel_positions")
 
+    @cached_property
+    def position_history(self) -> DataFrame:
+        return self.table("position_history")
+
     @cached_property
     def ship_static(self) -> DataFrame:
         return self.table("ship_static")

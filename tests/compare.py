@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ais_log", "feed_capture", "vessel_positions", "ship_static", "flag_registry", "port_aliases")
+TABLES = ("ais_log", "feed_capture", "vessel_positions", "position_history", "ship_static", "flag_registry", "port_aliases")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
