@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatrack.functions.clock import hour_bucket, seconds_between
 from seatrack.functions.frames import frame_key
 from seatrack.functions.ids import mmsi_mid
-from seatrack.operators.conform import UNKNOWN_FLAG, with_flag
+from seatrack.operators.conform import UNKNOWN_FLAG, parse_frames, position_reports, with_flag
+
+#: Delay from which the positions stream, with its usual watermark, may drop a report.
+LATE_S = 7200
 
 
 def duplicate_groups(df: DataFrame, keys: list[str], count_name: str = "copies") -> DataFrame:
@@ -69,3 +73,23 @@ def vessel_flags(log: DataFrame, registry: DataFrame) -> DataFrame:
         "mmsi_text", "mid", F.coalesce(F.col("flag_country"), F.lit(UNKNOWN_FLAG)).alias("flag_country")
     )
 
+
+
+def feed_delays(bronze: DataFrame, late_s: int = LATE_S) -> DataFrame:
+    """How many seconds position reports took to reach the log, per UTC hour of arrival.
+
+    The median is exact. ``late_frames`` counts delays of ``late_s`` or more, and
+    ``future_frames`` reports dated after their arrival, a sign of a wrong clock. Reports
+    without a readable time are left out; the quality gate plays no part.
+    """
+    reports = position_reports(parse_frames(bronze)).where(F.col("event_time").isNotNull())
+    delays = reports.select(
+        hour_bucket("kafka_timestamp").alias("hour"), seconds_between("event_time", "kafka_timestamp").alias("delay")
+    )
+    return delays.groupBy("hour").agg(
+        F.count("*").alias("frames"),
+        F.median("delay").alias("median_delay"),
+        F.max("delay").alias("max_delay"),
+        F.count_if(F.col("delay") >= late_s).alias("late_frames"),
+        F.count_if(F.col("delay") < 0).alias("future_frames"),
+    )

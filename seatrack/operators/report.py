@@ -13,6 +13,7 @@ from seatrack.functions.geo import DEFAULT_REGIONS, map_xy, region_of, short_reg
 from seatrack.functions.numbers import congestion_label, mean_half_up, ratio_half_up, speed_reading
 from seatrack.functions.vessels import TANKER_CATEGORY
 from seatrack.operators.fleet import top_k
+from seatrack.schemas import BRONZE_COLUMNS
 
 
 def side_by_side(*one_row: DataFrame) -> DataFrame:
@@ -276,6 +277,12 @@ def newest_positions(positions: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def newest_bronze(bronze: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` records that reached the log last; ties in order of log position."""
+    order = [F.col("kafka_timestamp").desc(), "topic", "kafka_partition", "kafka_offset"]
+    return top_k(bronze, order, k).select("rank", *BRONZE_COLUMNS)
+
+
 def freshness(positions: DataFrame, gold_computed_at=None, gold: DataFrame | None = None) -> DataFrame:
     """Newest event, landing and processing times of positions (NULL when empty),
     and when gold was computed: the newest ``gold_computed_ts`` of a written gold
@@ -526,7 +533,7 @@ def metrics_document(parts: dict[str, DataFrame], regions=DEFAULT_REGIONS, gener
     ``parts`` holds the already-built, bounded pieces: ``tanker_summary``,
     ``recent_flow``, ``top_floating_storage``, ``vessel_categories``,
     ``cargo_products``, ``product_locations``, ``live_positions``,
-    ``region_activity``, ``anomaly_triage``, ``layer_counts``, ``quarantine_rate``,
+    ``region_activity``, ``anomaly_triage``, ``top_overspeed``, ``layer_counts``, ``quarantine_rate``,
     ``quarantine_reasons``, ``dark_summary``, ``top_dark_events``, ``top_flags``,
     ``top_destinations`` and ``freshness``. Each is one row or a top-k list, so the
     document never gathers more than a few hundred rows.
@@ -548,6 +555,10 @@ def metrics_document(parts: dict[str, DataFrame], regions=DEFAULT_REGIONS, gener
     layers = parts["layer_counts"].agg(
         F.map_from_entries(F.collect_list(F.struct("layer", "rows"))).alias("layers")
     )
+    anomalies = side_by_side(
+        as_list(_in_card_order(parts["anomaly_triage"]), "triage"),
+        as_list(parts["top_overspeed"], "overspeed"),
+    ).select(F.struct("*").alias("anomalies"))
     doc = side_by_side(
         commodity,
         as_list(parts["vessel_categories"], "vessel_categories"),
@@ -555,7 +566,7 @@ def metrics_document(parts: dict[str, DataFrame], regions=DEFAULT_REGIONS, gener
         as_list(parts["product_locations"], "product_locations"),
         as_list(parts["live_positions"], "vessel_positions"),
         as_list(regions_activity, "regions"),
-        as_list(_in_card_order(parts["anomaly_triage"]), "anomalies"),
+        anomalies,
         layers,
         parts["quarantine_rate"].select("quarantine_rate"),
         as_list(parts["quarantine_reasons"], "quarantine_reasons"),

@@ -7,34 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from seatrack.operators import bronze, conform, fleet, report, tankers, tracks
 from seatrack.plans.common import folder, quarantine_from_log
 from seatrack.session import fresh_folder
-from seatrack.sources.sinks import materialize
+from seatrack.sources.sinks import materialize, write_metrics
 
 
-def document_parts(
-    log: DataFrame,
-    positions_log: DataFrame,
-    quarantine: DataFrame,
-    static_log: DataFrame,
+def export_document(
+    work: str,
     positions: DataFrame,
     static: DataFrame,
-    *,
-    dark: DataFrame | None = None,
-    flow: DataFrame | None = None,
-    storage: DataFrame | None = None,
-) -> dict[str, DataFrame]:
-    """Build the bounded pieces of the document.
+    quarantine: DataFrame,
+    layer_counts: DataFrame,
+    quarantine_rate: DataFrame,
+    dark: DataFrame,
+    flow: DataFrame,
+    storage: DataFrame,
+    json_path: str,
+) -> DataFrame:
+    """Build the document, write it as JSON to ``json_path`` and return it.
 
-    ``log`` is bronze (or the frame log); ``positions_log``, ``quarantine`` and
-    ``static_log`` are the silver tables for the layer counts; ``positions`` and
-    ``static`` feed the fleet and gold sections. Gold tables already written can
-    be passed in instead of being recomputed.
+    ``positions`` and ``static`` feed the fleet sections; ``dark``, ``flow`` and
+    ``storage`` are stored gold tables. The fleet snapshot, the latest static records and
+    the document itself are written once below ``work``, as several parts read them.
     """
-    dark = dark if dark is not None else tracks.dark_events(positions)
-    flow = flow if flow is not None else tankers.hourly_flow(positions, static)
-    storage = storage if storage is not None else tankers.floating_storage(positions, static)
-    snapshot = fleet.fleet_snapshot(positions, static)
-    latest = fleet.latest_static(static)
-    return {
+    snapshot = materialize(fleet.fleet_snapshot(positions, static), f"{work}/fleet_snapshot")
+    latest = materialize(fleet.latest_static(static), f"{work}/latest_static")
+    overspeed = fleet.overspeed_vessels(snapshot)
+    parts = {
         "tanker_summary": report.tanker_summary(tankers.tanker_ids(static), flow, storage),
         "recent_flow": report.recent_flow(flow),
         "top_floating_storage": report.top_floating_storage(storage),
@@ -43,9 +40,10 @@ def document_parts(
         "product_locations": fleet.product_locations(snapshot),
         "live_positions": report.live_positions(snapshot),
         "region_activity": fleet.region_activity(snapshot),
-        "anomaly_triage": report.anomaly_triage(dark, storage, fleet.overspeed_vessels(snapshot), quarantine),
-        "layer_counts": report.layer_counts(log, positions_log, quarantine, static_log, dark),
-        "quarantine_rate": report.quarantine_rate(positions_log, quarantine),
+        "anomaly_triage": report.anomaly_triage(dark, storage, overspeed, quarantine),
+        "top_overspeed": report.top_overspeed(overspeed),
+        "layer_counts": layer_counts,
+        "quarantine_rate": quarantine_rate,
         "quarantine_reasons": report.quarantine_reasons(quarantine),
         "dark_summary": report.dark_summary(dark),
         "top_dark_events": report.top_dark_events(dark),
@@ -53,47 +51,34 @@ def document_parts(
         "top_destinations": report.top_destinations(static),
         "freshness": report.freshness(positions, gold=dark),
     }
+    document = materialize(report.metrics_document(parts), f"{work}/document")
+    write_metrics(document, json_path)
+    return document
 
 
-def metrics_document(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_document(spark: SparkSession, data_dir: str, json_path: str | None = None) -> DataFrame:
     """The nested metrics document (17 keys) over a data folder: layer counts and
-    quarantine from the frame log, fleet and gold sections from the conformed
-    tables. :func:`seatrack.sources.sinks.write_metrics` writes it as JSON.
+    quarantine from the frame log, fleet and gold sections from the conformed tables.
+    It is also written as JSON to ``json_path``, by default below the checkpoint folder.
 
     The log is parsed twice: once for the one-pass outcome counts, once for the
-    quarantined rows. Pieces used by several sections (dark periods, flow,
-    storage, snapshot, quarantine) are written once to a fresh folder below the
-    shared checkpoint folder and read back, which computes each once and cuts
-    their lineage.
+    quarantined rows. Pieces used by several sections are written once to a fresh folder
+    below the shared checkpoint folder and read back.
     """
     work = fresh_folder(spark, "metrics")
     f = folder(spark, data_dir)
-    landed = bronze.to_bronze(f.ais_log)
-    outcomes = materialize(conform.frame_outcomes(landed), f"{work}/outcomes")
-    quarantine = materialize(quarantine_from_log(f), f"{work}/quarantine")
     positions, static = f.vessel_positions, f.ship_static
+    outcomes = materialize(conform.frame_outcomes(bronze.to_bronze(f.ais_log)), f"{work}/outcomes")
     dark = materialize(tracks.dark_events(positions), f"{work}/dark_events")
-    flow = materialize(tankers.hourly_flow(positions, static), f"{work}/tanker_flow")
-    storage = materialize(tankers.floating_storage(positions, static), f"{work}/floating_storage")
-    snapshot = materialize(fleet.fleet_snapshot(positions, static), f"{work}/fleet_snapshot")
-    latest = materialize(fleet.latest_static(static), f"{work}/latest_static")
-    parts = {
-        "tanker_summary": report.tanker_summary(tankers.tanker_ids(static), flow, storage),
-        "recent_flow": report.recent_flow(flow),
-        "top_floating_storage": report.top_floating_storage(storage),
-        "vessel_categories": fleet.count_by(latest, "category", 12),
-        "cargo_products": fleet.count_by(latest, "product", 12),
-        "product_locations": fleet.product_locations(snapshot),
-        "live_positions": report.live_positions(snapshot),
-        "region_activity": fleet.region_activity(snapshot),
-        "anomaly_triage": report.anomaly_triage(dark, storage, fleet.overspeed_vessels(snapshot), quarantine),
-        "layer_counts": report.layer_counts_from_outcomes(f.ais_log, outcomes, dark),
-        "quarantine_rate": report.quarantine_rate_from_outcomes(outcomes),
-        "quarantine_reasons": report.quarantine_reasons(quarantine),
-        "dark_summary": report.dark_summary(dark),
-        "top_dark_events": report.top_dark_events(dark),
-        "top_flags": report.top_flags(positions),
-        "top_destinations": report.top_destinations(static),
-        "freshness": report.freshness(positions, gold=dark),
-    }
-    return report.metrics_document(parts)
+    return export_document(
+        work,
+        positions,
+        static,
+        quarantine=materialize(quarantine_from_log(f), f"{work}/quarantine"),
+        layer_counts=report.layer_counts_from_outcomes(f.ais_log, outcomes, dark),
+        quarantine_rate=report.quarantine_rate_from_outcomes(outcomes),
+        dark=dark,
+        flow=materialize(tankers.hourly_flow(positions, static), f"{work}/tanker_flow"),
+        storage=materialize(tankers.floating_storage(positions, static), f"{work}/floating_storage"),
+        json_path=json_path or f"{work}/metrics",
+    )

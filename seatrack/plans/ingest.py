@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.functions.geo import DEFAULT_SUBSCRIPTION, parse_boxes
-from seatrack.operators import audits, bronze
+from seatrack.operators import audits, bronze, report
 from seatrack.plans.common import folder
 
 
@@ -42,6 +42,16 @@ def land_bronze(spark: SparkSession, data_dir: str, landed_at=None) -> DataFrame
     return bronze.to_bronze(folder(spark, data_dir).ais_log, landed_at)
 
 
+def newest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest landed log records, to check a landing at a glance."""
+    return report.newest_bronze(land_bronze(spark, data_dir))
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late position reports reached the log, hour by hour."""
+    return audits.feed_delays(land_bronze(spark, data_dir))
+
+
 def bronze_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records sharing (topic, partition, offset); empty for a valid log."""
     landed = bronze.to_bronze(folder(spark, data_dir).ais_log)
@@ -110,6 +120,26 @@ SELECT decode(value) AS raw_payload, topic, "partition" AS kafka_partition, "off
 FROM ais_log
 """
 
+NEWEST_BRONZE_SQL = f"""
+SELECT row_number() OVER (ORDER BY kafka_timestamp DESC, topic, kafka_partition, kafka_offset)::INTEGER AS rank, *
+FROM ({LAND_BRONZE_SQL}) QUALIFY rank <= 10
+"""
+
+FEED_DELAYS_SQL = """
+WITH raw AS (SELECT "timestamp" AS t, decode(value) AS v FROM ais_log),
+js AS (SELECT t, CASE WHEN json_valid(v) THEN v::JSON END AS j FROM raw),
+d AS (
+    SELECT date_trunc('hour', t) AS hour,
+           (floor(epoch(t)) - epoch(try_strptime(
+               regexp_extract(json_extract_string(j, '$.MetaData.time_utc'), '^([0-9-]{10} [0-9:]{8})', 1),
+               '%Y-%m-%d %H:%M:%S')))::BIGINT AS delay
+    FROM js WHERE json_extract_string(j, '$.MessageType') = 'PositionReport'
+)
+SELECT hour, count(*) AS frames, median(delay) AS median_delay, max(delay) AS max_delay,
+       count(*) FILTER (delay >= 7200) AS late_frames, count(*) FILTER (delay < 0) AS future_frames
+FROM d WHERE delay IS NOT NULL GROUP BY hour
+"""
+
 BRONZE_OFFSET_AUDIT_SQL = """
 SELECT topic, "partition" AS kafka_partition, "offset" AS kafka_offset, count(*) AS copies
 FROM ais_log GROUP BY 1, 2, 3 HAVING count(*) > 1

@@ -12,17 +12,18 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seatrack.operators import audits, conform, report, tankers, tracks
-from seatrack.operators.report import metrics_document as build_document
 from seatrack.plans.common import folder
-from seatrack.plans.export import document_parts
+from seatrack.plans.export import export_document
 from seatrack.schemas import BRONZE_COLUMNS
 from seatrack.session import fresh_folder
 from seatrack.sources.log import read_frames
-from seatrack.sources.sinks import drain, overwrite_table, write_metrics
+from seatrack.sources.sinks import drain, overwrite_table
 from seatrack.sources.tables import read_table, table_path
 from seatrack.streaming.bronze import land_bronze_stream
 from seatrack.streaming.silver import BRONZE_SCHEMA, LateRows, SilverPaths, start_silver
@@ -76,6 +77,41 @@ class RefreshParams:
     storage_min_points: int = 5
 
 
+def silver_tables(
+    spark: SparkSession, lake: Lake, registry: DataFrame, aliases: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Positions, quarantine and static records of a lake. A log without such frames
+    leaves a table without files, so the columns are given."""
+    empty = spark.createDataFrame([], BRONZE_SCHEMA)
+    kept, rejected = conform.conform_positions(empty, registry)
+    static = conform.conform_static(empty, registry, aliases)
+    tables = [(lake.silver.positions, kept), (lake.silver.quarantine, rejected), (lake.silver.static, static)]
+    return tuple(read_table(spark, path, schema=like.schema) for path, like in tables)
+
+
+def lake_rows(spark: SparkSession, lake: Lake, registry: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Rows in bronze and each silver table, and how many of them repeat another row's log
+    record (positions: its vessel and second), which a refresh must never add."""
+    positions, quarantine, static = silver_tables(spark, lake, registry, aliases)
+    bronze = read_table(spark, lake.bronze, schema=BRONZE_SCHEMA)
+    record = ["kafka_partition", "kafka_offset"]
+    counts = [
+        ("bronze", bronze, ["topic", *record]),
+        ("silver_positions", positions, ["mmsi", "event_time"]),
+        ("silver_quarantine", quarantine, record),
+        ("silver_ship_static", static, record),
+    ]
+    rows = [
+        table.groupBy(*key).agg(F.count("*").alias("n")).agg(
+            F.lit(layer).alias("layer"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("repeated_rows"),
+        )
+        for layer, table, key in counts
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def run_refresh(
     spark: SparkSession,
     log_stream: DataFrame,
@@ -105,12 +141,7 @@ def run_refresh(
     finally:
         spark.streams.removeListener(late)
     elapsed = time.time() - t
-    # A log without such frames leaves a table without files, so the columns are given.
-    empty = spark.createDataFrame([], BRONZE_SCHEMA)
-    kept, rejected = conform.conform_positions(empty, registry)
-    positions = read_table(spark, lake.silver.positions, schema=kept.schema)
-    quarantine = read_table(spark, lake.silver.quarantine, schema=rejected.schema)
-    static = read_table(spark, lake.silver.static, schema=conform.conform_static(empty, registry, aliases).schema)
+    positions, quarantine, static = silver_tables(spark, lake, registry, aliases)
     n_positions, n_quarantine = positions.count(), quarantine.count()
     out.append(("silver", "positions", n_positions, elapsed))
     out.append(("silver", "quarantine", n_quarantine, 0.0))
@@ -140,10 +171,18 @@ def run_refresh(
     out.append(("gold", "floating_storage", storage_t.count(), 0.0))
 
     t = time.time()
-    parts = document_parts(
-        bronze, positions, quarantine, static, positions, static, dark=dark_t, flow=flow_t, storage=storage_t
+    export_document(
+        fresh_folder(spark, "metrics"),
+        positions,
+        static,
+        quarantine,
+        report.layer_counts(bronze, positions, quarantine, static, dark_t),
+        report.quarantine_rate(positions, quarantine),
+        dark_t,
+        flow_t,
+        storage_t,
+        lake.metrics,
     )
-    write_metrics(build_document(parts), lake.metrics)
     out.append(("report", "metrics_documents", read_table(spark, lake.metrics, fmt="json").count(), time.time() - t))
     return out
 

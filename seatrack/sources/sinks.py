@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from seatrack.session import fresh_folder
+
 
 def append_table(
     stream: DataFrame,
@@ -41,8 +43,13 @@ def append_table(
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a table's data and schema with ``df``; rerunning gives the same table."""
-    (df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path))
+    """Replace a table's data and schema with ``df``; rerunning gives the same table.
+
+    The rows are first written below the checkpoint folder, so the old table stays as it
+    is while they are computed and if that fails.
+    """
+    rows = materialize(df, fresh_folder(df.sparkSession, "table"))
+    rows.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
 
 
 def write_metrics(document: DataFrame, path: str) -> None:

@@ -12,6 +12,8 @@ CASES = [
     ("feed_key_groups", ingest.feed_key_groups, ingest.FEED_KEY_GROUPS_SQL, ()),
     ("subscribe_frames", ingest.subscribe_frames, ingest.SUBSCRIBE_FRAMES_SQL, ()),
     ("land_bronze", ingest.land_bronze, ingest.LAND_BRONZE_SQL, ("bronze_ingest_ts",)),
+    ("newest_bronze", ingest.newest_bronze, ingest.NEWEST_BRONZE_SQL, ("bronze_ingest_ts",)),
+    ("feed_delays", ingest.feed_delays, ingest.FEED_DELAYS_SQL, ()),
     ("bronze_offset_audit", ingest.bronze_offset_audit, ingest.BRONZE_OFFSET_AUDIT_SQL, ()),
     ("log_key_load", ingest.log_key_load, ingest.LOG_KEY_LOAD_SQL, ()),
     ("log_key_mismatches", ingest.log_key_mismatches, ingest.LOG_KEY_MISMATCHES_SQL, ()),
