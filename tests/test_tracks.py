@@ -16,51 +16,33 @@ T0 = dt.datetime(2026, 6, 3)
 SCHEMA = "mmsi bigint, event_time timestamp, latitude double, longitude double, sog double, flag_country string"
 
 
-def track(spark, minutes, mmsi=563012345, points=None):
-    rows = []
-    for i, m in enumerate(minutes):
-        lat, lon, sog = (points or {}).get(i, (1.2, 103.8, 10.0))
-        rows.append((mmsi, T0 + dt.timedelta(minutes=m), lat, lon, sog, "Singapore"))
-    return spark.createDataFrame(rows, SCHEMA)
-
-
-def test_no_events_for_regular_track(spark):
-    assert tracks.dark_events(track(spark, [0, 5, 10, 15, 20])).count() == 0
-
-
-@pytest.mark.parametrize("minutes", [[0, 5, 10, 130, 135], [130, 0, 135, 10, 5]])
-def test_one_event_sorted_or_shuffled(spark, minutes):
-    rows = tracks.dark_events(track(spark, minutes)).collect()
-    assert len(rows) == 1
-    assert rows[0].dark_start == T0 + dt.timedelta(minutes=10)
-    assert rows[0].dark_end == T0 + dt.timedelta(minutes=130)
-    assert rows[0].gap_seconds == 7200
-    assert rows[0].gap_minutes == 120.0
-
-
-def test_two_events(spark):
-    assert tracks.dark_events(track(spark, [0, 5, 70, 75, 200])).count() == 2
-
-
-def test_last_known_values_are_before_the_gap(spark):
-    points = {0: (1.10, 103.50, 12.0), 1: (1.11, 103.51, 11.0), 2: (1.50, 104.00, 9.0)}
-    row = tracks.dark_events(track(spark, [0, 5, 90], points=points)).first()
-    assert (row.last_latitude, row.last_longitude, row.last_sog) == (1.11, 103.51, 11.0)
-
-
-@pytest.mark.parametrize("minutes", [[0], []])
-def test_one_report_or_none_gives_no_event(spark, minutes):
-    assert tracks.dark_events(track(spark, minutes)).count() == 0
-
-
-def test_gap_at_threshold_is_not_dark(spark):
-    assert tracks.dark_events(track(spark, [0, 30])).count() == 0
-
-
-def test_single_long_gap_uses_threshold_as_cadence(spark):
-    row = tracks.dark_events(track(spark, [0, 60])).first()
-    assert row.normal_gap_seconds == 1800.0
-    assert row.confidence == 0.5
+def test_silence_is_dark_only_beyond_the_threshold(spark):
+    # Seconds between the reports of each vessel, and the dark periods expected of it:
+    # (reports before the silence, its seconds, the vessel's cadence, confidence).
+    vessels = {
+        1: ([1800], []),
+        2: ([1801], [(1, 1801, 1800.0, 0.25)]),
+        3: ([600, 600, 1801, 900, 4800], [(3, 1801, 600.0, 0.75), (5, 4800, 600.0, 1.0)]),
+        4: ([1800, 3600], [(2, 3600, 1800.0, 0.5)]),
+        5: ([], []),
+    }
+    rows, expected = [], []
+    for vessel, (gaps, silences) in vessels.items():
+        times = [T0 + dt.timedelta(seconds=sum(gaps[:i])) for i in range(len(gaps) + 1)]
+        # Latitude, longitude and speed tell which report of the vessel a value comes from.
+        rows += [(vessel, t, -30.0 - i, 15.0 + i, i / 2, "Namibia") for i, t in enumerate(times)]
+        for n, seconds, cadence, confidence in silences:
+            last = n - 1
+            expected.append((vessel, times[last], times[n], seconds, -30.0 - last, 15.0 + last, last / 2, cadence, confidence))
+    columns = ["mmsi", "dark_start", "dark_end", "gap_seconds", "last_latitude", "last_longitude", "last_sog"]
+    columns += ["normal_gap_seconds", "confidence"]
+    for order in (rows, rows[::-1]):
+        found = tracks.dark_events(spark.createDataFrame(order, SCHEMA)).select(*columns).collect()
+        assert [(*r[:-1], round(r[-1], 2)) for r in sorted(found)] == expected
+
+
+def test_no_reports_give_no_event(spark):
+    assert tracks.dark_events(spark.createDataFrame([], SCHEMA)).isEmpty()
 
 
 def test_median_exact_and_lower(spark):
