@@ -20,11 +20,13 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_history_matches_duckdb_sql(spark, sf001, name, job, sql):
-    found = job(spark, sf001)
-    assert not found.isEmpty()
-    assert_same_rows(found, duck(sf001), sql)
+def test_history_matches_duckdb_sql(spark, request, tables, name, job, sql):
+    data_dir = request.getfixturevalue(tables)
+    found = job(spark, data_dir)
+    assert tables == "odd_dir" or not found.isEmpty()
+    assert_same_rows(found, duck(data_dir), sql)
 
 
 @pytest.mark.parametrize("bucket_seconds", [900, 7200])
