@@ -18,6 +18,8 @@ from seatrack.llm.common import documents, fold_of, pin
 END = b""
 #: Different words a task counts before it hands them on.
 COUNTED = 300_000
+#: Tokens that a task looks at together, so that one long text does not fill it.
+PIECE = 50_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -60,10 +62,10 @@ def frequent_words(counts: DataFrame, most: int) -> list[Row]:
 
 
 class Units(dict):
-    """Numbers of the frequent words; any other word gets the number of its ending.
+    """Numbers of the given words; any other word gets the number of its ending.
 
-    ``endings`` numbers follow those of the words, so that rare and unseen words still
-    belong to a unit that can be clustered.
+    ``endings`` numbers follow those of the words, so that unseen words still belong to a
+    unit that can be clustered.
     """
 
     def __init__(self, words: list[bytes], endings: int):
@@ -134,11 +136,77 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
     return of
 
 
+def contexts(texts: DataFrame, seed: Units, of: np.ndarray, classes: int) -> DataFrame:
+    """How often each word that ``seed`` lacks stands after and before each class, as (word, code, n).
+
+    Codes below ``classes`` are classes before the word, the others classes after it. The rows
+    of one word are in one partition.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: dict[bytes, int] = {}
+        seen = np.zeros((COUNTED, 2 * classes), np.int32)
+
+        def flush() -> pd.DataFrame:
+            part = seen[: len(rows)]
+            at, code = part.nonzero()
+            packed = np.split(part[at, code].astype(np.int64) * 2 * classes + code, np.searchsorted(at, np.arange(1, len(rows))))
+            out = pd.DataFrame({"word": list(rows), "packed": packed})
+            part[:] = 0
+            rows.clear()
+            return out
+
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                words = tokens(text)
+                ids = seed.of(words)
+                near = np.concatenate([[0], of[ids]])
+                others = np.flatnonzero(ids >= seed.words)
+                for start in range(0, len(others), PIECE):
+                    if len(rows) + PIECE > COUNTED:
+                        yield flush()
+                    piece = others[start : start + PIECE]
+                    at = np.fromiter((rows.setdefault(words[i], len(rows)) for i in piece), np.int64, len(piece))
+                    np.add.at(seen, (at, near[piece]), 1)
+                    np.add.at(seen, (at, near[piece + 2] + classes), 1)
+        if rows:
+            yield flush()
+
+    counted = texts.mapInPandas(count, "word binary, packed array<long>").repartition("word")
+    each = counted.select("word", F.explode("packed").alias("p"))
+    code = F.pmod("p", F.lit(2 * classes)).cast("int")
+    return each.groupBy("word", code.alias("code")).agg(F.sum(F.expr(f"p div {2 * classes}")).alias("n"))
+
+
+def best_classes(near: DataFrame, between: np.ndarray) -> DataFrame:
+    """The likeliest class of each word, from its ``contexts`` and the class bigrams ``between``; as (word, n, class)."""
+    classes = len(between)
+    moves, emitted = _logs(between, np.zeros(classes))
+    gains = np.concatenate([moves - emitted, moves.T])  # the first half has each occurrence once
+    gains[:, 0] = -np.inf
+
+    @F.pandas_udf("int")
+    def best(codes: pd.Series, counts: pd.Series) -> pd.Series:
+        sizes = codes.map(len).to_numpy()
+        each = gains[np.concatenate(codes.to_list())] * np.concatenate(counts.to_list())[:, None]
+        return pd.Series(np.add.reduceat(each, np.cumsum(sizes) - sizes).argmax(axis=1))
+
+    lists = near.groupBy("word").agg(F.sum(F.when(F.col("code") < classes, F.col("n"))).alias("n"), F.array_sort(F.collect_list(F.struct("code", "n"))).alias("near"))
+    return lists.select("word", "n", best("near.code", "near.n").alias("class"))
+
+
+def _logs(between: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of the chances from class to class, and of the weight of each class of ``held`` words."""
+    moves = np.log10((between + 0.5) / (between.sum(1, keepdims=True) + 0.5 * len(between)))
+    return moves, np.log10(between.sum(0) + 0.5 * (held + 1))
+
+
 @dataclass
 class BrownModel:
-    """Class bigrams, and how often each class and frequent word occurs.
+    """Class bigrams, and the count and class of each word.
 
-    ``counts`` holds every training token and stays a table.
+    ``counts`` holds every training word as (word, n, class) and stays a table; ``units``,
+    ``of`` and ``unit_n`` have the frequent words once more, and the classes of endings.
     """
 
     counts: DataFrame
@@ -151,24 +219,82 @@ class BrownModel:
     types: int
 
 
+#: A word outside the frequent ones: the class of its ending, and the classes beside it, -1 beside another such word.
+RARE = "word binary, own int, before int, after int"
+#: Two such words in a row.
+LINK = "word binary, own int, next binary, next_own int"
+
+
+def split_rare(words: list[bytes], ids: np.ndarray, classes: np.ndarray, frequent: int) -> tuple[np.ndarray, list[tuple], list[tuple]]:
+    """Which tokens are frequent, from the end before the text on; the others as ``RARE``, and their pairs as ``LINK``."""
+    known = np.concatenate([[True], ids < frequent])
+    near = np.where(known, np.concatenate([[0], classes]), -1)
+    at = np.flatnonzero(~known[1:])
+    rare = list(zip([words[i] for i in at], classes[at].tolist(), near[at].tolist(), near[at + 2].tolist()))
+    links = [(words[i], int(classes[i]), words[i + 1], int(classes[i + 1])) for i in at[near[at + 2] < 0]]
+    return known, rare, links
+
+
+def with_class(rare: DataFrame, counts: DataFrame, word: str = "word", own: str = "own", name: str = "class") -> DataFrame:
+    """Add the class of ``word``, that of its ending if it is unseen, and its count as ``n``."""
+    known = counts.select(F.col("word").alias(word), "n", F.col("class").alias("_class"))
+    return rare.join(known, word, "left").withColumn(name, F.coalesce("_class", own)).drop("_class", word, own)
+
+
+def class_bigrams(texts: DataFrame, counts: DataFrame, units: Units, of: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows another in ``texts``."""
+
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(classes * classes, np.int64)
+        rare, links = [], []
+        for batch in batches:
+            for text in batch.iloc[:, 0]:
+                words = tokens(text)
+                ids = units.of(words)
+                known, more_rare, more_links = split_rare(words, ids, of[ids], units.words)
+                near = np.concatenate([[0], of[ids]])
+                both = known[:-1] & known[1:]
+                seen += np.bincount((near[:-1] * classes + near[1:])[both], minlength=classes * classes)
+                rare += more_rare
+                links += more_links
+                if len(rare) >= PIECE:
+                    yield pd.DataFrame({"pairs": [None], "rare": [rare], "links": [links]})
+                    rare, links = [], []
+        yield pd.DataFrame({"pairs": [seen], "rare": [rare], "links": [links]})
+
+    found = pin(texts.mapInPandas(follow, f"pairs array<long>, rare array<struct<{RARE}>>, links array<struct<{LINK}>>"))
+    pair = lambda a, b: F.col(a) * classes + F.col(b)
+    local = found.select(F.posexplode("pairs").alias("pair", "n"))
+    rare = with_class(found.select(F.inline("rare")), counts)
+    beside = F.array(F.when(F.col("before") >= 0, pair("before", "class")), F.when(F.col("after") >= 0, pair("class", "after")))
+    links = with_class(with_class(found.select(F.inline("links")), counts).drop("n"), counts, "next", "next_own", "next_class")
+    every = local.union(rare.select(F.explode(beside).alias("pair"), F.lit(1))).union(links.select(pair("class", "next_class"), F.lit(1)))
+    pairs = np.zeros(classes * classes)
+    for row in every.where("pair is not null").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row.pair] = row.n
+    return pairs.reshape(classes, classes)
+
+
 def fit_brown(texts: DataFrame, classes: int = 32, clustered: int = 800, endings: int = 200, frequent: int = 100_000) -> BrownModel:
     """Count all ``texts`` (one column) and cluster their words.
 
     The ``clustered`` most frequent words and the other words' ``endings`` get classes by
-    exchange. Only counts between these units and the ``frequent`` most frequent words come
-    to Spark's driver, so what it holds is bounded whatever the texts.
+    exchange. Then every other word gets the class that suits the classes beside it best, and
+    endings are left to unseen words. Only counts between the first units and the ``frequent``
+    most frequent words come to Spark's driver, so what it holds is bounded whatever the texts.
     """
-    counts = pin(word_counts(texts))
-    total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = frequent_words(counts.where(F.octet_length("word") > 0), frequent)
-    end = counts.where(F.octet_length("word") == 0).collect()
-    named = Units([END, *(bytes(r.word) for r in top[:clustered])], endings)
-    size = named.words + endings
+    words = pin(word_counts(texts))
+    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    top = frequent_words(words.where(F.octet_length("word") > 0), frequent)
+    end = words.where(F.octet_length("word") == 0).collect()
+    first = [(END, end[0].n if end else 0), *((bytes(r.word), r.n) for r in top[:clustered])]
+    seed = Units([w for w, _ in first], endings)
+    size = seed.words + endings
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(size * size, np.int64)
         for batch in batches:
-            ids = [np.zeros(1, np.int64), *(named.of(tokens(t)) for t in batch.iloc[:, 0])]
+            ids = [np.zeros(1, np.int64), *(seed.of(tokens(t)) for t in batch.iloc[:, 0])]
             ids = np.concatenate(ids)  # each text starts after an end
             np.add.at(seen, *np.unique(ids[:-1] * size + ids[1:], return_counts=True))
         pairs = seen.nonzero()[0]
@@ -181,23 +307,20 @@ def fit_brown(texts: DataFrame, classes: int = 32, clustered: int = 800, endings
     pairs[summed["pair"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
     pairs = pairs.reshape(size, size)
     of = exchange_classes(pairs, classes)
+    member = np.eye(classes)[of]
 
-    def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            seen = np.bincount(of[named.of(list(map(bytes, batch["word"])))], minlength=classes)
-            yield pd.DataFrame({"class": np.arange(classes), "n": seen})
+    others = best_classes(contexts(texts, seed, of, classes), member.T @ pairs @ member)
+    start = texts.sparkSession.createDataFrame([(w, n, int(c)) for (w, n), c in zip(first, of) if n], "word binary, n long, class int")
+    counts = pin(others.union(start))
+    top = frequent_words(counts.where(F.octet_length("word") > 0), frequent)
+    units = Units([END, *(bytes(r.word) for r in top)], endings)
+    every = np.array([0, *(r["class"] for r in top), *of[seed.words :]], np.int64)
+    n = np.array([first[0][1], *(r.n for r in top)], float)
 
     held = np.zeros(classes)
-    for row in counts.select("word").mapInPandas(kinds, "class int, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
+    for row in counts.groupBy("class").agg(F.count("*").alias("n")).collect():
         held[row["class"]] = row.n
-    member = np.eye(classes)[of]
-    between = member.T @ pairs @ member
-    moves = np.log10((between + 0.5) / (between.sum(1, keepdims=True) + 0.5 * classes))
-    emitted = np.log10(between.sum(0) + 0.5 * (held + 1))
-
-    units = Units([END, *(bytes(r.word) for r in top)], endings)
-    every = np.concatenate([of[named.of(list(units))], of[named.words :]])
-    n = np.array([end[0].n if end else 0, *(r.n for r in top)], float)
+    moves, emitted = _logs(class_bigrams(texts, counts, units, every, classes), held)
     return BrownModel(counts, units, every, n, moves, emitted, total, types)
 
 
@@ -213,7 +336,7 @@ def score_texts(docs: DataFrame, model: BrownModel, text_col: str = "text") -> D
     units, of, moves, emitted = model.units, model.of, model.moves, model.emitted
     known, logs = model.unit_n > 0, np.log10(model.unit_n + 0.5)
 
-    @F.pandas_udf("n_tokens long, found long, logs double, rest double, rare array<binary>")
+    @F.pandas_udf(f"n_tokens long, found long, logs double, rest double, rare array<struct<{RARE}>>, links array<struct<{LINK}>>")
     def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = []
@@ -221,17 +344,30 @@ def score_texts(docs: DataFrame, model: BrownModel, text_col: str = "text") -> D
                 words = tokens(text)
                 ids = units.of(words)
                 classes = of[ids]
-                rest = moves[np.concatenate([[0], classes[:-1]]), classes].sum() - emitted[classes].sum()
-                frequent = ids[ids < units.words]
-                rare = [words[i] for i in np.flatnonzero(ids >= units.words)]
-                rows.append((len(words), int(known[frequent].sum()), float(logs[frequent].sum()), float(rest), rare))
-            yield pd.DataFrame(rows, columns=["n_tokens", "found", "logs", "rest", "rare"])
+                near = np.concatenate([[0], classes])
+                at, rare, links = split_rare(words, ids, classes, units.words)
+                both = at[:-1] & at[1:]
+                frequent = ids[at[1:]]
+                rest = moves[near[:-1][both], near[1:][both]].sum() - emitted[of[frequent]].sum()
+                rows.append((len(words), int(known[frequent].sum()), float(logs[frequent].sum()), float(rest), rare, links))
+            yield pd.DataFrame(rows, columns=["n_tokens", "found", "logs", "rest", "rare", "links"])
 
     mine = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
     others = [c for c in docs.columns if c != text_col and c not in mine]
     seen = pin(docs.select(*others, local(F.col(text_col)).alias("_seen"))).withColumn("_row", F.monotonically_increasing_id())
-    rare = seen.select("_row", F.explode("_seen.rare").alias("word")).join(model.counts, "word", "left")
-    more = rare.groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_logs"))
+    weight = F.array(*map(F.lit, emitted.tolist()))
+    chances = F.array(*map(F.lit, moves.ravel().tolist()))
+    move = lambda a, b: F.when((F.col(a) >= 0) & (F.col(b) >= 0), F.get(chances, F.col(a) * len(moves) + F.col(b))).otherwise(0.0)
+    rare = with_class(seen.select("_row", F.inline("_seen.rare")), model.counts)
+    links = with_class(with_class(seen.select("_row", F.inline("_seen.links")), model.counts).drop("n"), model.counts, "next", "next_own", "next_class")
+    rare = rare.select(
+        "_row",
+        F.col("n").isNotNull().cast("int").alias("known"),
+        F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("logs"),
+        (move("before", "class") + move("class", "after") - F.get(weight, F.col("class"))).alias("rest"),
+    )
+    both = rare.union(links.select("_row", F.lit(0), F.lit(0.0), move("class", "next_class")))
+    more = both.groupBy("_row").agg(F.sum("known").alias("_known"), F.sum("logs").alias("_logs"), F.sum("rest").alias("_rest"))
     logs_sum = F.col("_seen.logs") + F.coalesce("_logs", F.lit(0.0))
     unit = float(np.log10(model.total + 0.5 * (model.types + 1)))
     return (
@@ -242,7 +378,7 @@ def score_texts(docs: DataFrame, model: BrownModel, text_col: str = "text") -> D
             (F.col("_seen.found") + F.coalesce("_known", F.lit(0))).alias("n_known"),
             F.lit(model.total).cast("long").alias("train_tokens"),
             (logs_sum - F.col("_seen.n_tokens") * unit).alias("base_score"),
-            (logs_sum + F.col("_seen.rest")).alias("score"),
+            (logs_sum + F.col("_seen.rest") + F.coalesce("_rest", F.lit(0.0))).alias("score"),
         )
         .withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
     )

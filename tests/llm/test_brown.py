@@ -49,6 +49,23 @@ def test_base_score_is_exact(spark, frequent):
     assert score_texts(docs, fit_brown(learned.limit(0))).count() == 6
 
 
+def test_words_beyond_the_first_get_their_class_from_context(spark):
+    rng = np.random.default_rng(5)
+    things, deeds = [f"t{i}xyz" for i in range(40)], [f"d{i}xyz" for i in range(40)]
+    texts = [" ".join(f"the {rng.choice(things)} will {rng.choice(deeds)}" for _ in range(5)) for _ in range(300)]
+    learned = spark.createDataFrame([(t,) for t in texts], "text string")
+    asked = ["the t1xyz will d1xyz", "the d1xyz will t1xyz", "t2xyz d2xyz new unseen t3xyz"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    scores = []
+    for frequent in (3, 1000):
+        model = fit_brown(learned, classes=5, clustered=2, endings=3, frequent=frequent)
+        of = {bytes(r.word).decode(): r["class"] for r in model.counts.collect()}
+        assert len({of[w] for w in things}) == 1 == len({of[w] for w in deeds}) and of["t1xyz"] != of["d1xyz"]
+        scores.append([r.score for r in score_texts(docs, model).orderBy("doc_id").collect()])
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+    assert scores[0][0] > scores[0][1] + 1
+
+
 def test_classes_help_on_held_out_texts(spark, sf001):
     base, score, n = brown_scores(spark, sf001).where("held_out").agg(F.sum("base_score"), F.sum("score"), F.count("*")).first()
     assert n > 100 and score > 0.97 * base
