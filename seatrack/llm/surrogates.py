@@ -16,11 +16,34 @@ EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
 CARD = re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])")
 PHONE = re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{3}\)|\d{3}(?=[.-]))(?:[ .-]?\d{2,4}){2,4}(?!\w)")
-#: Titles before a name, by the gender they give. Other capitalised words are left alone.
+#: National numbers: a trunk zero, or ten digits in the North American plan with or without a 1.
+NATIONAL = re.compile(
+    r"(?<![\w+])(?<!\w[.,/-])(?:\(?0\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|0\d{8,10}|(?:1[ .-]?)?(?:\([2-9]\d\d\)|[2-9]\d\d)[ .-]?[2-9]\d\d[ .-]?\d{4})(?!\w|[.,/-]\d)"
+)
+#: Titles before a name, by the gender they give.
 TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Г-жа Госпожа Κυρία", "male": "Mr Herr Monsieur Señor Sr Г-н Господин Κύριος"}
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 TITLE = re.compile(rf"(?<!\w)({'|'.join(sorted(GENDER, key=len, reverse=True))})\.?(?= )")
-NAME = re.compile(r" ([^\W\d_][\w'’-]*)")
+NAME = re.compile(r" (?:[^\W\d_]\. ?)*([^\W\d_](?:[\w-]|['’](?!s\b))*)")
+#: First names that mark a full name without a title, by gender.
+FIRST_NAMES = {
+    "female": """Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly
+        Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Sharon Cynthia Kathleen Amy Angela Shirley Anna Brenda
+        Pamela Emma Nicole Helen Samantha Katherine Christine Rachel Carolyn Janet Catherine Maria Heather Diane Ruth Julie Olivia Joyce
+        Virginia Victoria Kelly Lauren Christina Joan Evelyn Judith Megan Andrea Cheryl Hannah Jacqueline Martha Gloria Teresa Ann Anne Sara
+        Jane Alice Julia Sophia Sophie Isabella Charlotte Amelia Lucy Claire Marie Isabelle Ingrid Ursula Petra Sabine Monika Claudia Carmen
+        Lucia Elena Ana Fatima Aisha Priya Olga Irina Natalia Svetlana Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина
+        Юлия Μαρία Ελένη Αικατερίνη Βασιλική Σοφία Άννα""",
+    "male": """James Robert John Michael David William Richard Joseph Thomas Christopher Charles Daniel Matthew Anthony Mark Donald Steven
+        Andrew Paul Joshua Kenneth Kevin Brian George Timothy Ronald Jason Edward Jeffrey Ryan Jacob Nicholas Gary Eric Jonathan Stephen
+        Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Frank Raymond Jack Dennis Jerry Tyler Aaron Jose José Adam
+        Nathan Henry Zachary Douglas Peter Kyle Noah Ethan Jeremy Walter Keith Roger Terry Sean Gerald Carl Harold Arthur Lawrence Albert
+        Joe Bob Bill Tom Mike Jim Steve Dave Simon Martin Hans Klaus Jürgen Wolfgang Stefan Pierre Jean Michel Luis Carlos Juan Miguel Pedro
+        Antonio Marco Giovanni Mohammed Muhammad Ahmed Ali Omar Raj Ivan Sergei Dmitri Vladimir Александр Сергей Дмитрий Андрей Алексей
+        Иван Михаил Владимир Николай Павел Γιώργος Γεώργιος Ιωάννης Γιάννης Κωνσταντίνος Δημήτρης Νίκος""",
+}
+FIRST = {name: gender for gender, names in FIRST_NAMES.items() for name in names.split()}
+CAPITALISED = re.compile(r"(?<![\w.@'’-])[A-ZÀ-ÞΆ-ΫЀ-Я][^\W\d_]+(?= [^\W\d_a-z])")
 
 #: Syllables of invented names in each script, and the endings of female and male first names.
 SYLLABLES = {
@@ -35,11 +58,21 @@ def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _names(text: str, at: int, most: int) -> list[re.Match]:
+    """Capitalised words from ``at`` on, past initials."""
+    names = []
+    while len(names) < most and (name := NAME.match(text, at)) and name[1][0].isupper() and name[1] not in GENDER:
+        names.append(name)
+        at = name.end()
+    return names
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """Personal data as (start, end, kind, value), in order and without overlaps.
 
     The value is what all spellings of one entity share: lower-case letters, or the digits
-    alone. A name needs a title before it; its last word is the family name.
+    alone. A name is found by a title or a common first name at its start; its last word is
+    the family name. Each name so found is then found wherever the text has it, capitalised.
     """
     text = text or ""
     found = []
@@ -49,13 +82,23 @@ def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
         found += [(*m.span(), "ip", m[0]) for m in ADDRESS.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
         found += [(*m.span(), "card", d) for m in CARD.finditer(text) if _luhn(d := re.sub(r"\D", "", m[0])) == 0]
         found += [(*m.span(), "phone", d) for m in PHONE.finditer(text) if 9 <= len(d := re.sub(r"\D", "", m[0])) <= 15]
+        found += [(*m.span(), "phone", d) for m in NATIONAL.finditer(text) if 9 <= len(d := re.sub(r"\D", "", m[0])) <= 11]
+    persons = []
     for title in TITLE.finditer(text):
-        names, at = [], title.end()
-        while len(names) < 3 and (name := NAME.match(text, at)) and name[1][0].isupper() and name[1] not in GENDER:
-            names.append(name)
-            at = name.end()
-        found += [(*n.span(1), GENDER[title[1]], n[1].lower()) for n in names[:-1]]
-        found += [(*n.span(1), "family", n[1].lower()) for n in names[-1:]]
+        names = _names(text, title.end(), 3)
+        persons += [(*n.span(1), GENDER[title[1]], n[1].lower()) for n in names[:-1]]
+        persons += [(*n.span(1), "family", n[1].lower()) for n in names[-1:]]
+    for first in CAPITALISED.finditer(text):
+        if first[0] in FIRST and (names := _names(text, first.end(), 2)):
+            persons.append((*first.span(), FIRST[first[0]], first[0].lower()))
+            persons += [(*n.span(1), FIRST[first[0]], n[1].lower()) for n in names[:-1]]
+            persons.append((*names[-1].span(1), "family", names[-1][1].lower()))
+    if persons:
+        kinds = {value: kind for *_, kind, value in reversed(persons) if len(value) > 1}
+        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(kinds, key=len, reverse=True)))})(?!\w)", re.IGNORECASE) if kinds else None
+        mentions = again.finditer(text) if again else ()
+        found += persons
+        found += [(*m.span(), kinds[v], v) for m in mentions if m[0][0].isupper() and (v := m[0].lower()) in kinds]
     kept, end = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= end:

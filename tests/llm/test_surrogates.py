@@ -28,6 +28,18 @@ def test_entities():
     assert values[3:] == [[], [], []]
 
 
+def test_names_without_title():
+    found = lambda text: [(text[a:b], k) for a, b, k, _ in find_entities(text)]
+    assert found("Mr John Smith called. Smith paid, and John's smith left.") == [("John", "male"), ("Smith", "family"), ("Smith", "family"), ("John", "male")]
+    assert found("Then Mary A. Jones met Mr J. Brown; JONES won.") == [("Mary", "female"), ("Jones", "family"), ("Brown", "family"), ("JONES", "family")]
+    assert found("New York and Machine Learning. John went.") == []
+
+
+@pytest.mark.parametrize("number", ["212 555 0199", "020 7946 0018", "0171-234-5678", "2125550199", "(020) 7946 0018", "01 23 45 67 89", "1 212 555 0199"])
+def test_national_numbers(number):
+    assert [(k, v) for _, _, k, v in find_entities(f"Call {number}.")] == [("phone", re.sub(r"\D", "", number))]
+
+
 def test_form_is_kept():
     key = b"k"
     assert _luhn(invent(key, "card", "4111111111111111")) == 0
