@@ -87,6 +87,12 @@ def test_bounds_are_the_best():
         assert volume(best_bounds(lengths, counts, k)) == min(map(volume, options))
 
 
+def test_one_long_text_leaves_the_bounds_of_others(spark):
+    rows = [(i, "w " * (1 if i % 2 else 50)) for i in range(100)] + [(100, "w " * 300_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r.padded == r.n_tokens for r in packed(docs, buckets=3).collect())
+
+
 def test_batches_fit_the_budget(spark):
     rows = [(i, "w " * (i % 40)) for i in range(300)] + [(7, None), (None, ""), (8, "w " * 500), (8, "w " * 500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("batch", F.lit("x"))
