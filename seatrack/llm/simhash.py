@@ -63,12 +63,17 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2, segments: int = 8,
     most ``n * max_bits / segments`` bits together, for every n. While that budget is below
     one, the segments must be equal, so these opening segments are the join key; the longer
     chains are then checked one after the other, the last being the whole ring.
+    ``segments`` is doubled until it exceeds ``max_bits``, so that one segment is equal.
 
     More than ``crowd`` fingerprints with one key are not paired. Two fingerprints at most
     two bits apart always share a neighbour at most one bit from each, so crowded ones are
     linked through such neighbours, 65 for each. For other distances, crowded keys are
     paired like the rest.
     """
+    if max_bits >= BITS:
+        raise ValueError(f"max_bits must be below {BITS}")
+    while segments <= max_bits:
+        segments *= 2
     width = BITS // segments
     opening = max(1, -(-segments // max_bits) - 1) if max_bits else segments
     turns = F.explode(F.array(*[F.struct(F.lit(i).alias("start"), _turned(F.col("print"), i * width).alias("ring")) for i in range(segments)]))

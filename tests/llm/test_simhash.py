@@ -64,6 +64,11 @@ def test_links_connect_like_all_pairs(spark, crowd, bits):
     assert {v: got.get(v, v) for v in values} == want
 
 
+def test_a_bit_in_every_segment(spark):
+    prints = spark.createDataFrame([(0,), (0x0101010101010101,)], "print long")
+    assert linked_fingerprints(prints, max_bits=8).distinct().count() == 1
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (5, 5), (None, 3)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
