@@ -208,11 +208,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-def portions(texts: list[str], limit: int = TOGETHER) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with up to ``limit`` characters each, or of one longer text."""
+def portions(texts: list[str], limit: int = TOGETHER, most: int = 1 << 13) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``most`` texts with up to ``limit`` characters each, or of one longer text."""
     first = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
+        if size and (size + len(text) > limit or i - first == most):
             yield first, i
             first, size = i, 0
         size += len(text) + 1

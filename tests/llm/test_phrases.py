@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
-import pytest
+import pyarrow as pa
 
 from seatrack.llm import phrases
 
@@ -36,18 +36,22 @@ def plain(rows, least, top):
     return sorted(found)
 
 
-@pytest.mark.parametrize("together", [50, 1 << 23])
-def test_odd_texts(spark, monkeypatch, together):
+def test_odd_texts(spark):
     # Made-up texts: phrases across breaks, ties, copies, and no language.
     texts = ["New York City. new york, city\nNEW YORK  city\tÉté", None, "", "...", "a a a a a", "é 漢 字 x\x00y é 漢 字", "New York", "b a;b a"]
     rows = [(lang, text) for lang in ("en", None, "de") for text in texts * 3]
     df = spark.createDataFrame([(*row, 1, 2) for row in rows], "lang string, text string, n int, rank int").repartition(3)
-    monkeypatch.setattr(phrases, "TOGETHER", together)
     for least, top in ((3, 4), (6, 2000)):
         assert sorted(map(tuple, phrases.collocations(df, least=least, top=top).collect())) == plain(rows, least, top)
     assert phrases.collocations(df.limit(0)).isEmpty()
 
 
+def test_texts_are_counted_in_portions_of_one_language(monkeypatch):
+    monkeypatch.setattr(phrases, "TOGETHER", 10)
+    texts = pa.table({"lang": ["en", "de", "en", "de"], "text": ["a b c", "a", "d e f g h", "b"]})
+    assert list(phrases._by_language(iter(texts.to_batches()))) == [("en", ["a b c", "d e f g h"]), ("de", ["a", "b"])]
+
+
 def test_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("lang", "text").collect()]
     assert sorted(map(tuple, phrases.document_collocations(spark, sf001).collect())) == plain(rows, 10, 2000)
