@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from seatrack.llm.common import documents
 
 #: Characters encoded at once, unless one text is longer, and the pieces a worker remembers.
-TOGETHER, REMEMBERED = 1 << 20, 1 << 19
+TOGETHER, REMEMBERED = 1 << 19, 1 << 18
 
 # Classes of characters, then those of symbols, which also know what follows.
 OTHER, LETTER, NUMBER, SPACE, BLANK, END = range(6)
@@ -220,18 +220,24 @@ def portions(texts: list[str], limit: int = TOGETHER, most: int = 1 << 13) -> It
         yield first, len(texts)
 
 
-def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.astype(np.int32)))
+def _lists(values: np.ndarray, upto: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), pa.array(values.astype(np.int32)))
 
 
-def encoded(df: DataFrame, content: bytes, text: str = "text", ids: str = "ids", ends: str = "ends") -> DataFrame:
+def _strings(data: np.ndarray, upto: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(upto) - 1, [None, pa.py_buffer(upto.astype(np.int32)), pa.py_buffer(data)])
+
+
+def encoded(df: DataFrame, content: bytes, text: str = "text", ids: str = "ids", ends: str = "ends", back: str | None = None) -> DataFrame:
     """Add the token ids of each text, and the byte in its UTF-8 form at which each token ends.
 
     ``content`` is that of a tokenizer file (see :func:`vocabulary`). NULL and empty texts
-    have no tokens. Special tokens are not known: their strings are ordinary text. Columns
-    of the same names as the new ones are replaced.
+    have no tokens. Special tokens are not known: their strings are ordinary text. ``back``
+    names a further column for the bytes decoded from the tokens, to check them on the spot.
+    Columns of the same names as the new ones are replaced.
     """
-    kept = df.drop(ids, ends)
+    new = {ids: "array<int>", ends: "array<int>"} | ({back: "binary"} if back else {})
+    kept = df.drop(*new)
     shared = df.sparkSession.sparkContext.broadcast(content)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,11 +248,12 @@ def encoded(df: DataFrame, content: bytes, text: str = "text", ids: str = "ids",
                 tokens, upto = words.encode(texts[a:b])
                 through = np.concatenate([[0], np.cumsum(words.lengths[tokens], dtype=np.int64)])
                 places = through[1:] - np.repeat(through[upto[:-1]], np.diff(upto))
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.slice(a, b - a).columns, _lists(tokens, upto), _lists(places, upto)], [*batch.schema.names, ids, ends]
-                )
+                columns = [*batch.slice(a, b - a).columns, _lists(tokens, upto), _lists(places, upto)]
+                if back:
+                    columns.append(_strings(words.decode(tokens, through[1:]), through[upto]))
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *new])
 
-    return kept.mapInArrow(encode, kept.withColumns({c: F.lit(None).cast("array<int>") for c in (ids, ends)}).schema)
+    return kept.mapInArrow(encode, kept.withColumns({c: F.lit(None).cast(kind) for c, kind in new.items()}).schema)
 
 
 def decoded(df: DataFrame, content: bytes, ids: str = "ids", ends: str = "ends", name: str = "decoded") -> DataFrame:
@@ -269,13 +276,10 @@ def decoded(df: DataFrame, content: bytes, ids: str = "ids", ends: str = "ends",
 def token_round_trips(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests of the ids and of the bytes that came back."""
     content = vocabulary_file("byte_bpe_50k.tiktoken", folder)
-    tokens = encoded(documents(spark, data_dir).select("doc_id", "text"), content)
-    digests = tokens.select(
+    tokens = encoded(documents(spark, data_dir).select("doc_id", "text"), content, back="decoded")
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        "ids",
-        "ends",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    back = decoded(digests, content)
-    return back.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
