@@ -16,10 +16,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# The text is checked as the only item of a list inside an object. So nothing can follow
-# it unnoticed, and reading a field it does not have only tokenizes it.
-_SYNTAX_ONLY = "struct<text:array<struct<`_no field`:int>>,end:int,_syntax_error:string>"
-_SYNTAX_OPTS = {"columnNameOfCorruptRecord": "_syntax_error"}
+# The text is checked as the only item of one list, beside a second list with its own hash.
+# It can't close the lists around it unnoticed, as it would have to hold that hash itself.
+# Reading only the hash leaves the text's own fields unread, so it is just tokenized.
+_SYNTAX_ONLY = "map<string,array<struct<_hash:bigint>>>"
 
 
 def is_json_object(raw: Column | str) -> Column:
@@ -30,10 +30,11 @@ def is_json_object(raw: Column | str) -> Column:
     depends on the columns a query reads. Testing well-formedness first makes
     every field of a broken frame NULL, whatever the query.
     """
-    wrapped = F.concat(F.lit('{"text":['), _col(raw), F.lit('],"end":1}'))
-    check = F.from_json(wrapped, _SYNTAX_ONLY, _SYNTAX_OPTS)
-    alone = (F.size(check["text"]) == 1) & check["text"][0].isNotNull() & (check["end"] == 1)
-    return F.coalesce(alone & check["_syntax_error"].isNull(), F.lit(False))
+    text, mark = _col(raw), F.xxhash64(_col(raw))
+    wrapped = F.concat(F.lit('{"text":['), text, F.lit('],"end":[{"_hash":'), mark.cast("string"), F.lit("}]}"))
+    lists = F.from_json(wrapped, _SYNTAX_ONLY)
+    alone = (F.size(lists) == 2) & (F.size(lists["text"]) == 1) & lists["text"][0].isNotNull()
+    return F.coalesce(alone & (lists["end"][0]["_hash"] == mark), F.lit(False))
 
 
 def parse_frame(raw: Column | str, schema: str) -> Column:
@@ -57,9 +58,9 @@ def frame_key(raw: Column | str) -> Column:
     frames still yield their key.
     """
     key = parse_frame(raw, FRAME_KEY_SCHEMA)["MetaData"]["MMSI"]
-    decimal = key.rlike(r"^\d+\.\d+(E\d+)?$")  # as the parser writes a number with a fraction
-    whole = key.try_cast("double").try_cast("decimal(38,0)").cast("string")
-    return F.when(decimal, whole).otherwise(key)
+    fraction = key.rlike(r"^\d+\.\d+(E\d+)?$")  # a number with a fraction, or such text
+    number = F.from_json(_col(raw), "MetaData struct<MMSI:double>")["MetaData"]["MMSI"]  # NULL for text
+    return F.when(fraction, F.coalesce(number.try_cast("decimal(38,0)").cast("string"), key)).otherwise(key)
 
 
 def header_value(headers: Column | str, key: str) -> Column:

@@ -103,6 +103,22 @@ def bbox_diagonal_nm(min_lat: Column, max_lat: Column, min_lon: Column, max_lon:
     return F.sqrt(dlat * dlat + dlon * dlon)
 
 
+def great_circle_nm(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """Shortest distance over the globe, at 60 nautical miles to a degree of arc."""
+    half = lambda a, b: F.sin(F.radians(b - a) / 2)
+    chord = half(lat_a, lat_b) ** 2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * half(lon_a, lon_b) ** 2
+    return F.degrees(2 * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))) * 60
+
+
+def nearest_in_box(box: Box, lat: Column, lon: Column) -> tuple[Column, Column]:
+    """The latitude and the longitude of a box that are closest to a point's, each by itself;
+    longitude the shorter way round."""
+    turn = lambda edge: F.abs(F.pmod(lon - edge + 180, F.lit(360.0)) - 180)
+    edge = F.when(turn(box.min_lon) <= turn(box.max_lon), box.min_lon).otherwise(box.max_lon)
+    inside = lon.between(box.min_lon, box.max_lon)
+    return F.least(F.greatest(lat, F.lit(box.min_lat)), F.lit(box.max_lat)), F.when(inside, lon).otherwise(edge)
+
+
 def map_xy(lon: Column | str, lat: Column | str, width: float = 1000.0, height: float = 500.0):
     """Equirectangular projection onto a width x height map: (x, y) columns."""
     lo = F.col(lon) if isinstance(lon, str) else lon

@@ -13,23 +13,15 @@ from seatrack.operators.tracks import DEFAULT_THRESHOLD_S, dark_events
 MEETING_NM = 0.5
 
 
-def ship_meetings(
-    positions: DataFrame,
-    static: DataFrame,
-    max_nm: float = MEETING_NM,
-    max_sog: float = DEFAULT_MAX_AVG_SOG,
-    min_hours: int = 2,
-) -> DataFrame:
-    """Pairs of vessels that lay within ``max_nm`` of each other for consecutive hours.
-
-    A vessel's place in an hour is its latest slow report. Places are laid on a grid and
-    meet only in grid cells within reach, so the work follows how many vessels lie close
-    together, not how many there are.
+def neighbours(places: DataFrame, others: DataFrame, max_nm: float, same: list[str]) -> DataFrame:
+    """Pairs of vessels up to ``max_nm`` apart that agree in the columns ``same``.
+
+    Both sides have ``mmsi``, ``latitude`` and ``longitude``. A pair has the columns of
+    ``places``, those of ``others`` as ``other_<name>``, and ``distance_nm``; the vessel of
+    ``places`` has the smaller id. Places are laid on a grid and meet only in grid cells
+    within reach, so the work follows how many vessels lie close together, not how many
+    there are.
     """
-    place = F.max_by(F.struct("latitude", "longitude"), "event_time")
-    slow = positions.where(F.col("sog") <= max_sog).groupBy("mmsi", hour_bucket("event_time").alias("hour"))
-    places = slow.agg(place.alias("at")).select("mmsi", "hour", "at.*")
-
     # Rows of the grid are max_nm high. A degree of longitude shrinks towards the poles, so
     # cells of a row are as wide in degrees as max_nm is at the row's edge nearer the pole.
     height = max_nm / 60.0
@@ -43,17 +35,41 @@ def ship_meetings(
     lat, lon, row = F.col("latitude"), F.col("longitude"), F.floor(F.col("latitude") / height)
     cells = places.withColumn("row", row).withColumn("column", column(lon, F.col("row")))
     span = reach(F.abs(lat) + height)
-    near = places.withColumn("row", F.explode(F.array(row - 1, row, row + 1)))
+    near = others.withColumn("row", F.explode(F.array(row - 1, row, row + 1)))
     near = near.withColumn(
         "column", F.explode(F.sequence(column(lon - span, F.col("row")), column(lon + span, F.col("row"))))
     )
-    near = near.select("hour", "row", "column", *[F.col(c).alias(f"other_{c}") for c in ("mmsi", "latitude", "longitude")])
+    near = near.select(*same, "row", "column", *[F.col(c).alias(f"other_{c}") for c in others.columns if c not in same])
     apart = bbox_diagonal_nm(*[f(c, f"other_{c}") for c in ("latitude", "longitude") for f in (F.least, F.greatest)])
-    together = (
-        cells.join(near, ["hour", "row", "column"])
-        .where((F.col("mmsi") < F.col("other_mmsi")) & (apart <= max_nm))
-        .select(F.col("mmsi").alias("mmsi_a"), F.col("other_mmsi").alias("mmsi_b"), "hour")
-    )
+    pairs = cells.join(near, [*same, "row", "column"]).withColumn("distance_nm", apart)
+    return pairs.where((F.col("mmsi") < F.col("other_mmsi")) & (F.col("distance_nm") <= max_nm)).drop("row", "column")
+
+
+def with_tankers(pairs: DataFrame, static: DataFrame) -> DataFrame:
+    """Add ``tankers``: how many of the vessels ``mmsi_a`` and ``mmsi_b`` are tankers."""
+    for side in ("a", "b"):
+        labelled = label_tankers(pairs.withColumnRenamed(f"mmsi_{side}", "mmsi"), static)
+        pairs = labelled.withColumnsRenamed({"mmsi": f"mmsi_{side}", "is_tanker": f"tanker_{side}"})
+    tankers = F.col("tanker_a").cast("int") + F.col("tanker_b").cast("int")
+    return pairs.withColumn("tankers", tankers).drop("tanker_a", "tanker_b")
+
+
+def ship_meetings(
+    positions: DataFrame,
+    static: DataFrame,
+    max_nm: float = MEETING_NM,
+    max_sog: float = DEFAULT_MAX_AVG_SOG,
+    min_hours: int = 2,
+) -> DataFrame:
+    """Pairs of vessels that lay within ``max_nm`` of each other for consecutive hours.
+
+    A vessel's place in an hour is its latest slow report.
+    """
+    place = F.max_by(F.struct("latitude", "longitude"), "event_time")
+    slow = positions.where(F.col("sog") <= max_sog).groupBy("mmsi", hour_bucket("event_time").alias("hour"))
+    places = slow.agg(place.alias("at")).select("mmsi", "hour", "at.*")
+    together = neighbours(places, places, max_nm, ["hour"])
+    together = together.select(F.col("mmsi").alias("mmsi_a"), F.col("other_mmsi").alias("mmsi_b"), "hour")
 
     # Hours in a row keep the same distance from their number in order.
     order = F.row_number().over(Window.partitionBy("mmsi_a", "mmsi_b").orderBy("hour"))
@@ -62,13 +78,8 @@ def ship_meetings(
         .groupBy("mmsi_a", "mmsi_b", "run")
         .agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"), F.count("*").alias("hours"))
         .where(F.col("hours") >= min_hours)
-        .drop("run")
     )
-    for side in ("a", "b"):
-        labelled = label_tankers(meetings.withColumnRenamed(f"mmsi_{side}", "mmsi"), static)
-        meetings = labelled.withColumnsRenamed({"mmsi": f"mmsi_{side}", "is_tanker": f"tanker_{side}"})
-    tankers = F.col("tanker_a").cast("int") + F.col("tanker_b").cast("int")
-    return meetings.select("mmsi_a", "mmsi_b", "first_hour", "last_hour", "hours", tankers.alias("tankers"))
+    return with_tankers(meetings, static).select("mmsi_a", "mmsi_b", "first_hour", "last_hour", "hours", "tankers")
 
 
 def dark_event_reception(positions: DataFrame, threshold_s: int = DEFAULT_THRESHOLD_S) -> DataFrame:

@@ -103,6 +103,30 @@ def with_previous(
     return out
 
 
+def last_known(
+    rows: DataFrame,
+    key: list[str],
+    order: list[str],
+    value: str,
+    name: str,
+    bucket_seconds: int = DEFAULT_BUCKET_S,
+) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` in the rows of the same ``key`` before each row.
+
+    ``order`` starts with the time. Rows are looked through within (key, day) windows. What
+    is known at the start of a day comes from a summary with one row a key and day, so no
+    task sorts a key's whole history. Rows with a NULL key get NULL or what other such rows
+    of the day tell.
+    """
+    dated = rows.withColumn("_day", time_bucket(order[0], bucket_seconds))
+    known, before = F.col(value), (Window.unboundedPreceding, -1)
+    days = dated.groupBy(*key, "_day").agg(F.max_by(known, F.when(known.isNotNull(), F.struct(*order))).alias("_known"))
+    days = days.withColumn("_known", F.last("_known", True).over(Window.partitionBy(*key).orderBy("_day").rowsBetween(*before)))
+    inside = Window.partitionBy(*key, "_day").orderBy(*order).rowsBetween(*before)
+    found = dated.withColumn(name, F.last(known, True).over(inside)).join(days, [*key, "_day"], "left")
+    return found.withColumn(name, F.coalesce(name, "_known")).drop("_day", "_known")
+
+
 def report_steps(
     positions: DataFrame,
     key: str = "mmsi",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock for hour buckets and display labels,
 # adaptive execution for partition coalescing and skewed-join splitting.
@@ -64,3 +64,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/seatrack-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`fresh_folder` named in this run, once nothing reads it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def pin(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Spark removes the files once nothing refers to them if
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

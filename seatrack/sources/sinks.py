@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from seatrack.session import fresh_folder
+from seatrack.session import discard, fresh_folder
 
 
 def append_table(
@@ -46,10 +46,12 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's data and schema with ``df``; rerunning gives the same table.
 
     The rows are first written below the checkpoint folder, so the old table stays as it
-    is while they are computed and if that fails.
+    is while they are computed and if that fails. That copy is deleted at the end.
     """
-    rows = materialize(df, fresh_folder(df.sparkSession, "table"))
+    copy = fresh_folder(df.sparkSession, "table")
+    rows = materialize(df, copy)
     rows.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
+    discard(df.sparkSession, copy)
 
 
 def write_metrics(document: DataFrame, path: str) -> None:
