@@ -51,6 +51,18 @@ def latest_static(static: DataFrame) -> DataFrame:
     )
 
 
+def newest_reports(positions: DataFrame) -> DataFrame:
+    """The newest report of each vessel and flag, with the latest landing and processing
+    times of all its reports. Whatever depends on the newest reports, on which flags a vessel
+    had or on how current the table is can be read from this small table instead."""
+    order = F.struct("event_time", "silver_processed_ts", "kafka_partition", "kafka_offset")
+    return positions.groupBy("mmsi", "flag_country").agg(
+        F.max_by(F.struct(*positions.columns), order).alias("report"),
+        F.max("bronze_ingest_ts").alias("bronze_ingest_ts"),
+        F.max("silver_processed_ts").alias("silver_processed_ts"),
+    )
+
+
 def latest_position(positions: DataFrame) -> DataFrame:
     """Each vessel's newest position, rounded for display and regional rollups:
     lat/lon to 4 places, speed to 1, course to a whole degree."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seatrack.operators import bronze, conform, fleet, report, tankers, tracks
 from seatrack.plans.common import folder, quarantine_from_log
-from seatrack.session import fresh_folder
+from seatrack.session import discard, fresh_folder
 from seatrack.sources.sinks import materialize, write_metrics
 
 
@@ -25,10 +25,15 @@ def export_document(
     """Build the document, write it as JSON to ``json_path`` and return it.
 
     ``positions`` and ``static`` feed the fleet sections; ``dark``, ``flow`` and
-    ``storage`` are stored gold tables. The fleet snapshot, the latest static records and
-    the document itself are written once below ``work``, as several parts read them.
+    ``storage`` are stored gold tables. What several parts read is written once below
+    ``work`` and deleted at the end: the newest report of each vessel and flag, from which
+    the snapshot, the flags and the freshness come without another scan of the positions,
+    the fleet snapshot, and the latest static records. The document stays there.
     """
-    snapshot = materialize(fleet.fleet_snapshot(positions, static), f"{work}/fleet_snapshot")
+    newest = materialize(fleet.newest_reports(positions), f"{work}/newest_reports")
+    stamps = newest.select("report.event_time", "bronze_ingest_ts", "silver_processed_ts")
+    reports = newest.select("report.*")
+    snapshot = materialize(fleet.fleet_snapshot(reports, static), f"{work}/fleet_snapshot")
     latest = materialize(fleet.latest_static(static), f"{work}/latest_static")
     overspeed = fleet.overspeed_vessels(snapshot)
     parts = {
@@ -47,12 +52,14 @@ def export_document(
         "quarantine_reasons": report.quarantine_reasons(quarantine),
         "dark_summary": report.dark_summary(dark),
         "top_dark_events": report.top_dark_events(dark),
-        "top_flags": report.top_flags(positions),
+        "top_flags": report.top_flags(reports),
         "top_destinations": report.top_destinations(static),
-        "freshness": report.freshness(positions, gold=dark),
+        "freshness": report.freshness(stamps, gold=dark),
     }
     document = materialize(report.metrics_document(parts), f"{work}/document")
     write_metrics(document, json_path)
+    for piece in ("newest_reports", "fleet_snapshot", "latest_static"):
+        discard(document.sparkSession, f"{work}/{piece}")
     return document
 
 
@@ -63,14 +70,14 @@ def metrics_document(spark: SparkSession, data_dir: str, json_path: str | None =
 
     The log is parsed twice: once for the one-pass outcome counts, once for the
     quarantined rows. Pieces used by several sections are written once to a fresh folder
-    below the shared checkpoint folder and read back.
+    below the shared checkpoint folder, read back, and deleted when the document is written.
     """
     work = fresh_folder(spark, "metrics")
     f = folder(spark, data_dir)
     positions, static = f.vessel_positions, f.ship_static
     outcomes = materialize(conform.frame_outcomes(bronze.to_bronze(f.ais_log)), f"{work}/outcomes")
     dark = materialize(tracks.dark_events(positions), f"{work}/dark_events")
-    return export_document(
+    document = export_document(
         work,
         positions,
         static,
@@ -82,3 +89,6 @@ def metrics_document(spark: SparkSession, data_dir: str, json_path: str | None =
         storage=materialize(tankers.floating_storage(positions, static), f"{work}/floating_storage"),
         json_path=json_path or f"{work}/metrics",
     )
+    for piece in ("outcomes", "dark_events", "quarantine", "tanker_flow", "floating_storage"):
+        discard(spark, f"{work}/{piece}")
+    return document

@@ -10,6 +10,7 @@ relabel old hours -- and each gold table is replaced whole.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass
 from functools import reduce
@@ -86,7 +87,7 @@ def silver_tables(
     kept, rejected = conform.conform_positions(empty, registry)
     static = conform.conform_static(empty, registry, aliases)
     tables = [(lake.silver.positions, kept), (lake.silver.quarantine, rejected), (lake.silver.static, static)]
-    return tuple(read_table(spark, path, schema=like.schema) for path, like in tables)
+    return tuple(read_table(spark, path, schema=like.schema.add("event_date", "date")) for path, like in tables)
 
 
 def lake_rows(spark: SparkSession, lake: Lake, registry: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -112,6 +113,16 @@ def lake_rows(spark: SparkSession, lake: Lake, registry: DataFrame, aliases: Dat
     return reduce(DataFrame.unionByName, rows)
 
 
+def changed_days(table: DataFrame, day: str, stamp: str, since: dt.datetime) -> DataFrame:
+    """The day folders of a table that got rows since a time, whole; all others are skipped.
+
+    The days are few, so they come to Spark's driver. Copies of a record share its day.
+    """
+    days = table.where(F.col(stamp) >= F.lit(since)).select(day).distinct().collect()
+    chosen = F.col(day).isin([d[0] for d in days if d[0] is not None])
+    return table.where(chosen | F.col(day).isNull() if (None,) in map(tuple, days) else chosen)
+
+
 def run_refresh(
     spark: SparkSession,
     log_stream: DataFrame,
@@ -121,14 +132,18 @@ def run_refresh(
     params: RefreshParams = RefreshParams(),
 ) -> list[tuple[str, str, float, float]]:
     """Run every stage in order; returns ``(stage, detail, value, seconds)`` rows:
-    row counts, duplicate audits, the quarantine rate and late rows per stage."""
+    row counts, duplicate audits, the quarantine rate and late rows per stage. Only the days
+    that got new rows are audited for duplicates."""
     out: list[tuple[str, str, float, float]] = []
+    since = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=1)
 
     t = time.time()
     drain([land_bronze_stream(log_stream, lake.bronze, lake.bronze_checkpoint)])
-    bronze = read_table(spark, lake.bronze, schema=BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+    landed = read_table(spark, lake.bronze, schema=BRONZE_SCHEMA)
+    bronze = landed.select(*BRONZE_COLUMNS)
     out.append(("bronze", "rows", bronze.count(), time.time() - t))
-    dupes = audits.duplicate_groups(bronze, ["topic", "kafka_partition", "kafka_offset"]).count()
+    new = changed_days(landed, "log_date", "bronze_ingest_ts", since)
+    dupes = audits.duplicate_groups(new, ["topic", "kafka_partition", "kafka_offset"]).count()
     out.append(("bronze", "duplicate_offset_groups", dupes, 0.0))
 
     t = time.time()
@@ -149,7 +164,8 @@ def run_refresh(
     out.append(("silver", "quarantine_rate", rate, 0.0))
     out.append(("silver", "ship_static", static.count(), 0.0))
     out.append(("silver", "late_rows_dropped", late_rows, 0.0))
-    out.append(("silver", "duplicate_key_groups", audits.duplicate_groups(positions, ["mmsi", "event_time"]).count(), 0.0))
+    new = changed_days(positions, "event_date", "silver_processed_ts", since)
+    out.append(("silver", "duplicate_key_groups", audits.duplicate_groups(new, ["mmsi", "event_time"]).count(), 0.0))
 
     t = time.time()
     overwrite_table(tracks.dark_events(positions, params.dark_threshold_s, params.dark_multiplier), lake.dark_events)

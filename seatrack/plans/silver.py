@@ -91,31 +91,45 @@ def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.freshness(folder(spark, data_dir).vessel_positions)
 
 
-def _positions_stream(spark: SparkSession, data_dir: str) -> tuple[str, int, int]:
-    """Run the positions stream over the folder's log: table, late rows, micro-batches."""
+def _positions_stream(spark: SparkSession, data_dir: str) -> str:
+    """Run the positions stream over the folder's log; returns the path of its table."""
     f = folder(spark, data_dir)
-    out, late = fresh_folder(spark, "positions-stream"), LateRows()
+    out = fresh_folder(spark, "positions-stream")
     log = read_frames(spark, "files", path=table_path(f.folder, "ais_log"))
-    spark.streams.addListener(late)
-    try:
-        query = run_positions_stream(log, f.flag_registry, f"{out}/positions", f"{out}/_checkpoint")
-        last = drain([query])[0]
-        return f"{out}/positions", late.count(query), last["batchId"] + 1 if last else 0
-    finally:
-        spark.streams.removeListener(late)
+    drain([run_positions_stream(log, f.flag_registry, f"{out}/positions", f"{out}/_checkpoint")])
+    return f"{out}/positions"
 
 
 def silver_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions conformed by the stream: 2-hour watermark, cross-batch deduplication."""
-    return spark.read.parquet(_positions_stream(spark, data_dir)[0])
+    return spark.read.parquet(_positions_stream(spark, data_dir))
+
 
+def late_rows(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
+    """How many position rows the stream drops behind its watermark, and how many it keeps.
 
-def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many position rows the stream dropped behind its watermark, with the rows it
-    kept and the micro-batches it ran."""
-    path, late, batches = _positions_stream(spark, data_dir)
-    counted = spark.read.parquet(path).agg(F.count("*").alias("positions"))
-    return counted.select(F.lit(late).cast("long").alias("late_rows"), "positions", F.lit(batches).cast("long").alias("batches"))
+    A stored log is no stream: read at once, nothing in it is late. So it is replayed in the
+    order in which its records arrived, cut into ``batches`` of about equal size, and the
+    stream goes on from its checkpoint after each.
+    """
+    f = folder(spark, data_dir)
+    out, late = fresh_folder(spark, "late-rows"), LateRows()
+    arrived = F.unix_seconds("timestamp")
+    shares = [i / batches for i in range(1, batches)]
+    cuts = f.ais_log.select(arrived.cast("double").alias("arrived")).approxQuantile("arrived", shares, 0.001)
+    dropped, bounds = 0, [-float("inf"), *cuts, float("inf")]
+    spark.streams.addListener(late)
+    try:
+        for low, high in zip(bounds, bounds[1:]):
+            f.ais_log.where((arrived > low) & (arrived <= high)).write.mode("append").parquet(f"{out}/log")
+            log = read_frames(spark, "files", path=f"{out}/log")
+            query = run_positions_stream(log, f.flag_registry, f"{out}/positions", f"{out}/_checkpoint")
+            drain([query])
+            dropped += late.count(query)
+    finally:
+        spark.streams.removeListener(late)
+    kept = spark.read.parquet(f"{out}/positions").agg(F.count("*").alias("positions"))
+    return kept.select(F.lit(dropped).cast("long").alias("late_rows"), "positions", F.lit(batches).cast("long").alias("batches"))
 
 
 # ---- DuckDB SQL over the same tables, used by the tests ------------------

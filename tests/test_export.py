@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seatrack.operators.bronze import keyed_frames, write_frame_log
 from seatrack.plans import export, fleet, gold, silver
+from seatrack.session import checkpoint_root
 from seatrack.sources.sinks import overwrite_table
 
 
@@ -54,6 +56,14 @@ def test_failed_replacement_keeps_the_old_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
 
 
+def test_replacement_leaves_no_copy(spark, tmp_path):
+    copies = lambda: set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/seatrack-table-*"))
+    before = copies()
+    for n in (3, 5):
+        overwrite_table(spark.range(n), f"{tmp_path}/table")
+    assert copies() == before
+
+
 def test_frame_log_appends_records_unchanged(spark, tmp_path):
     # Made-up frames: one with an id, one without, one that is no JSON.
     frames = [('{"MetaData": {"MMSI": 563012345}}', "t1"), ("{}", "t2"), ("no frame", None)]

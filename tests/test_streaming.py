@@ -7,8 +7,12 @@ import datetime as dt
 import json
 import tempfile
 
+from pyspark.sql import functions as F
+
+from seatrack.operators.bronze import to_bronze
+from seatrack.operators.conform import parse_frames, position_reports, split_quarantine, with_reason_code
 from seatrack.plans.refresh import refresh
-from seatrack.plans.silver import layer_counts
+from seatrack.plans.silver import late_rows, layer_counts
 from seatrack.sources.log import read_frames
 from seatrack.sources.sinks import drain
 from seatrack.streaming.bronze import land_bronze_stream
@@ -115,3 +119,19 @@ def test_refresh_of_folder_log_without_rejects(spark, tmp_path):
 
 def test_missing_layers_count_nothing(spark, tmp_path):
     assert [r[1] for r in layer_counts(spark, str(tmp_path)).collect()] == [0] * 5
+
+
+def test_late_rows_of_a_replayed_log(spark, sf001):
+    """Every batch drops what lies two hours behind the newest report of those before it."""
+    reports = split_quarantine(with_reason_code(position_reports(parse_frames(to_bronze(spark.read.parquet(f"{sf001}/ais_log.parquet"))))))[0]
+    arrived = F.unix_seconds("kafka_timestamp").cast("double")
+    rows = reports.select(arrived.alias("arrived"), F.unix_millis(F.least("event_time", "kafka_timestamp")).alias("seen")).collect()
+    log = spark.read.parquet(f"{sf001}/ais_log.parquet").select(F.unix_seconds("timestamp").cast("double").alias("at"))
+    cuts = [*log.approxQuantile("at", [i / 6 for i in range(1, 6)], 0.001), float("inf")]
+    late = newest = 0
+    for low, high in zip([0, *cuts], cuts):
+        batch = [r.seen for r in rows if low < r.arrived <= high]
+        late += sum(seen <= newest - 7_200_000 for seen in batch)
+        newest = max([newest, *batch])
+    found = late_rows(spark, sf001).first()
+    assert found.late_rows == late > 0
