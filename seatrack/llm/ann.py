@@ -124,30 +124,31 @@ def nearest(vectors: DataFrame, every: int, k: int = 5, id_col: str = "vec_id",
     graph = CentroidGraph(balanced_centroids(fitted, lists), width)
 
     asked = pin(sound.where(F.col("id") % every == 0).distinct().join(index.select("vec", "node"), "vec").select(F.col("id").alias("query_id"), "node", "vec"))
-    posted = pin(index.select("node", "vec", F.explode(_lists(F.col("vec"), graph, build_ratio, copies)).alias("list")))
+    posted = pin(index.select("node", "vec", F.col("ids")[0].alias("first"), F.explode(_lists(F.col("vec"), graph, build_ratio, copies)).alias("list")))
     queries = pin(asked.select("node", "vec").dropDuplicates(["node"]).select("node", "vec", F.explode(_lists(F.col("vec"), graph, search_ratio, width)).alias("list")))
     slices, parts = _pieces(posted, SLICE), _pieces(queries, PART)
     cut = vectors.sparkSession.createDataFrame([(i, s, parts[i]) for i, s in slices.items() if i in parts], "list int, slices int, parts int")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     left = queries.join(F.broadcast(cut), "list").select("list", F.pmod("node", "parts").cast("int").alias("part"), each("slices").alias("slice"), F.col("node").alias("query"), F.col("vec").alias("asked"))
-    right = posted.join(F.broadcast(cut), "list").select("list", F.pmod("node", "slices").cast("int").alias("slice"), each("parts").alias("part"), "node", "vec")
+    right = posted.join(F.broadcast(cut), "list").select("list", F.pmod("node", "slices").cast("int").alias("slice"), each("parts").alias("part"), "node", "vec", "first")
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(asked) and len(held):
-            base, nodes = np.stack(held["vec"]).astype(np.float64), held["node"].to_numpy()
+            held = held.sort_values("first")  # the sort below keeps this order in ties
+            base, nodes, firsts = np.stack(held["vec"]).astype(np.float64), held["node"].to_numpy(), held["first"].to_numpy()
             base /= np.linalg.norm(base, axis=1, keepdims=True)
             for at in range(0, len(asked), BLOCK):
                 some = np.stack(asked["asked"].iloc[at : at + BLOCK]).astype(np.float64)
                 scores = some / np.linalg.norm(some, axis=1, keepdims=True) @ base.T
                 best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-                found.append(pd.DataFrame({"query": np.repeat(asked["query"].iloc[at : at + BLOCK].to_numpy(), best.shape[1]), "node": nodes[best].ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel()}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "node": [], "score": []})
+                found.append(pd.DataFrame({"query": np.repeat(asked["query"].iloc[at : at + BLOCK].to_numpy(), best.shape[1]), "node": nodes[best].ravel(), "first": firsts[best].ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel()}))
+        return pd.concat(found) if found else pd.DataFrame({"query": [], "node": [], "first": [], "score": []})
 
     keys = ["list", "slice", "part"]
-    met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query long, node long, score double")
-    met = met.groupBy("query", "node").agg(F.max("score").alias("score"))
-    top = met.withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))).where(F.col("nth") <= k + 1)
+    met = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query long, node long, first long, score double")
+    met = met.groupBy("query", "node", "first").agg(F.max("score").alias("score"))
+    top = met.withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "first"))).where(F.col("nth") <= k + 1)
     named = top.join(index.select("node", "ids"), "node").select("query", "score", F.explode("ids").alias("vec_id"))
     pairs = asked.select("query_id", F.col("node").alias("query")).join(named, "query").where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

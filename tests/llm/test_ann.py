@@ -50,3 +50,10 @@ def test_copies_and_odd_vectors(spark, monkeypatch):
     assert {q: sorted(v) for q, v in got.items()} == want
     assert nearest(df.limit(0), every=4).count() == 0
     assert nearest(df.limit(2), every=1).count() == 2
+
+
+def test_ties_go_to_the_smallest_ids(spark):
+    # Fifteen different vectors at the same angle to the first, in an order that tells nothing.
+    rows = [(0, [1.0, 0.0])] + [(i, [float(2**i), float(2**i)]) for i in (9, 4, 15, 1, 12, 7, 3, 14, 2, 11, 5, 13, 8, 6, 10)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert [(r.rank, r.vec_id) for r in nearest(df, every=100).orderBy("rank").collect()] == [(i, i) for i in range(1, 6)]
