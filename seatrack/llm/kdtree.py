@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from seatrack.llm.common import documents, numbered, pin
 from seatrack.llm.cuts import weighted_cuts
+from seatrack.sources.dimensions import broadcast_if_small
 
 #: Bits of a cut's key for the place along the dimension, and for the order of equal places.
 PLACE_BITS, TIE_BITS = 31, 31
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A column as a number; strings by their first six bytes, which keeps their order."""
-    if isinstance(df.schema[name].dataType, StringType):
-        return F.conv(F.left(F.rpad(F.hex(F.col(name)), 12, "0"), F.lit(12)), 16, 10).cast("double")
-    return F.col(name).cast("double")
+def with_rank(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the place of a string among the different values of its column, in order; NULL for NULL.
+
+    Spark sorts the values in ranges. Within a range their numbers have no gaps, and the sizes
+    of the ranges before it make up for the rest.
+    """
+    values = df.select(F.col(column).alias("_value")).where("_value is not null").distinct()
+    placed = pin(values.orderBy("_value").withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)  # as that function numbers rows
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))  # one row a range
+    shifts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    ranks = placed.withColumn("_part", part).join(F.broadcast(shifts), "_part")
+    ranks = ranks.select("_value", (F.col("_shift") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))).cast("double").alias(name))
+    return df.join(broadcast_if_small(ranks), F.col(column) == F.col("_value"), "left").drop("_value")
 
 
 def kd_partition(df: DataFrame, size: str, dimensions: list[str], ties: list[str], shards: int | None = None, target_bytes: int | None = None) -> DataFrame:
@@ -28,11 +39,16 @@ def kd_partition(df: DataFrame, size: str, dimensions: list[str], ties: list[str
     measured against the width of all rows; an odd number of shards moves the cut in
     proportion. So a shard holds rows alike in their metadata. Rows that share a place on
     the dimension are cut in the order of a hash of ``ties``, so one value that holds most
-    rows can span several shards. NULL places lie lowest. No text should be among the
+    rows can span several shards. Strings lie in the order of their different values, NULL lowest.
+    A column called ``shard`` is replaced. No text should be among the
     columns: the rows are written and read again at each level of the tree.
     """
     spark = df.sparkSession
-    values = pin(df.withColumns({f"_d{i}": _number(df, d) for i, d in enumerate(dimensions)}))
+    values = df
+    for i, d in enumerate(dimensions):
+        text = isinstance(df.schema[d].dataType, StringType)
+        values = with_rank(values, d, f"_d{i}") if text else values.withColumn(f"_d{i}", F.col(d).cast("double"))
+    values = pin(values)
     edges = values.agg(F.sum(F.col(size).cast("double")).alias("all"), *[f(f"_d{i}").alias(f"{n}{i}") for i in range(len(dimensions)) for n, f in (("low", F.min), ("high", F.max))]).first()
     if not shards:
         shards = max(1, round((edges["all"] or 0) / target_bytes))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatrack.llm.cuts import weighted_cuts
-from seatrack.llm.kdtree import kd_partition, kd_shards
+from seatrack.llm.kdtree import kd_partition, kd_shards, with_rank
 from seatrack.llm.mixing import fill, in_turn, mixed, mixed_documents, with_copies
 from seatrack.llm.packing import best_bounds, packed
 
@@ -37,6 +37,14 @@ def test_shards_are_even(spark, shards):
     assert kd_partition(df.limit(0), "bytes", ["lang"], ["id"], target_bytes=10).count() == 0
 
 
+def test_sources_that_begin_alike_are_told_apart(spark):
+    rows = [(i, ("common_books", "common_crawl", None)[i % 3], 1 + i % 3 % 2) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, source string, bytes long")
+    assert [r[0] for r in with_rank(df, "source", "at").groupBy("source").agg({"at": "max"}).orderBy("source").select("max(at)").collect()] == [None, 0, 1]
+    shards = {(r.source, r.shard) for r in kd_partition(df.where("source is not null"), "bytes", ["source"], ["id"], shards=3).collect()}
+    assert shards == {("common_books", 0), ("common_crawl", 1), ("common_crawl", 2)}  # the second holds twice the bytes
+
+
 def test_document_shards(spark, odd_dir):
     rows = kd_shards(spark, odd_dir).collect()
     assert len(rows) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
