@@ -25,8 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from seatrack.llm.bpe import REMEMBERED, Vocabulary, portions, vocabulary, vocabulary_file
-from seatrack.llm.common import documents
+from seatrack.llm.bpe import REMEMBERED, TOGETHER, Vocabulary, vocabulary, vocabulary_file
+from seatrack.llm.common import documents, portions
 from seatrack.session import fresh_folder
 from seatrack.sources.sinks import materialize
 
@@ -219,7 +219,7 @@ def aligned(df: DataFrame, first: bytes, second: bytes, text: str = "text", dige
 
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for a, b in portions(texts):
+            for a, b in portions(texts, TOGETHER):
                 if places + b - a > PLACE or sum(len(h[0]) for h in held) > block_links:
                     yield from finished()
                     block, places, held = block + 1, 0, []

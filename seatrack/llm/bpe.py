@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatrack.llm.common import documents
+from seatrack.llm.common import documents, portions
 
 #: Characters encoded at once, unless one text is longer, and the pieces a worker remembers.
 TOGETHER, REMEMBERED = 1 << 19, 1 << 18
@@ -208,18 +208,6 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-def portions(texts: list[str], limit: int = TOGETHER, most: int = 1 << 13) -> Iterator[tuple[int, int]]:
-    """Ranges of up to ``most`` texts with up to ``limit`` characters each, or of one longer text."""
-    first = size = 0
-    for i, text in enumerate(texts):
-        if size and (size + len(text) > limit or i - first == most):
-            yield first, i
-            first, size = i, 0
-        size += len(text) + 1
-    if first < len(texts):
-        yield first, len(texts)
-
-
 def _lists(values: np.ndarray, upto: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), pa.array(values.astype(np.int32)))
 
@@ -244,7 +232,7 @@ def encoded(df: DataFrame, content: bytes, text: str = "text", ids: str = "ids",
         words = vocabulary(shared.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(text).to_pylist()]
-            for a, b in portions(texts):
+            for a, b in portions(texts, TOGETHER):
                 tokens, upto = words.encode(texts[a:b])
                 through = np.concatenate([[0], np.cumsum(words.lengths[tokens], dtype=np.int64)])
                 places = through[1:] - np.repeat(through[upto[:-1]], np.diff(upto))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,3 +47,23 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str = "slot", ch
     placed = cut.withColumn("_place", inside - 1)
     joined = placed.join(shifts, placed[group].eqNullSafe(shifts["_group"]) & (placed["_chunk"] == shifts["_of"]))
     return joined.withColumn(name, (F.col("_place") + F.col("_shift")).cast("long")).drop("_chunk", "_place", "_group", "_of", "_shift")
+
+
+def portions(texts: list[str], limit: int, most: int = 1 << 13) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``most`` texts with up to ``limit`` characters each, or of one longer text."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        if size and (size + len(text) > limit or i - first == most):
+            yield first, i
+            first, size = i, 0
+        size += len(text) + 1
+    if first < len(texts):
+        yield first, len(texts)
+
+
+class Numbers(dict):
+    """Numbers words as they come, after those given."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = self[word] = len(self)
+        return number

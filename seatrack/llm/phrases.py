@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from seatrack.llm.common import documents, pin
+from seatrack.llm.common import Numbers, documents, pin
 
 #: Characters counted at once, unless one text is longer.
 TOGETHER = 1 << 23
@@ -30,17 +30,9 @@ _TO_LINE_ENDS = bytes(10 if b in BREAKS else b for b in range(256))
 _COUNTS = "lang string, first string, second string, third string, n long"
 
 
-class _Numbers(dict):
-    """Numbers words from 0 as they come."""
-
-    def __missing__(self, word: bytes) -> int:
-        number = self[word] = len(self)
-        return number
-
-
 def _numbered(texts: list[str]) -> tuple[dict[bytes, int], np.ndarray]:
     """The different words of the texts in lower case, and each word's number; breaks are 0."""
-    numbers = _Numbers({b".": 0})
+    numbers = Numbers({b".": 0})
     line = "\n".join(texts).encode().lower().translate(_TO_LINE_ENDS)
     words = line.replace(b"\n", b" . ").split()
     return numbers, np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))

@@ -38,7 +38,7 @@ def test_long_pieces_and_portions():
     ids, upto = words.encode(texts)
     assert [ids[a:b].tolist() for a, b in zip(upto, upto[1:])] == plain(name).encode_ordinary_batch(texts)
     assert list(bpe.portions(texts, 6_000)) == [(0, 1), (1, 4)]
-    assert list(bpe.portions([])) == []
+    assert list(bpe.portions([], 9)) == []
 
 
 def test_encoded_and_decoded_keep_rows_and_other_columns(spark):
