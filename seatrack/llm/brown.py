@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from seatrack.llm.common import documents, fold_of, pin
+from seatrack.llm.common import Numbers, documents, fold_of, pin, portions
+from seatrack.session import discard, fresh_folder
+from seatrack.sources.sinks import materialize
 
 #: The token after the last word of each text. No word is empty.
 END = b""
-#: Different words a task counts before it hands them on.
-COUNTED = 300_000
-#: Tokens that a task looks at together, so that one long text does not fill it.
-PIECE = 50_000
+#: Characters whose tokens a task counts together, unless one text is longer.
+TOGETHER = 1 << 22
+#: Words besides the given ones whose endings a task remembers.
+REMEMBERED = 100_000
+#: Texts whose rare words a task lists together.
+LISTED = 500
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -27,21 +32,28 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Different tokens of some texts, the end first, and the number of each token in order."""
+    for batch in batches:
+        texts = [t or "" for t in batch.column(0).to_pylist()]
+        for a, b in portions(texts, TOGETHER, len(texts)):
+            numbers = Numbers({END: 0})
+            at = np.fromiter(map(numbers.__getitem__, chain.from_iterable(map(tokens, texts[a:b]))), np.int64)
+            yield list(numbers), at
+
+
+def words_at(words: list[bytes], at: np.ndarray) -> pa.Array:
+    return pa.array(words, pa.binary()).take(pa.array(at))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often each token occurs in the only column of ``texts``, as (word, n)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.iloc[:, 0]:
-                seen.update(tokens(text))
-                if len(seen) >= COUNTED:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
-                    seen.clear()
-        if seen:
-            yield pd.DataFrame({"word": list(seen), "n": list(seen.values())})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, at in numbered(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(np.bincount(at))], ["word", "n"])
 
-    return texts.mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequent_words(counts: DataFrame, most: int) -> list[Row]:
@@ -73,10 +85,14 @@ class Units(dict):
         self.words, self.endings = len(words), endings
 
     def __missing__(self, word: bytes) -> int:
-        return self.words + crc32(word[-3:]) % self.endings
+        if len(self) >= self.words + REMEMBERED:
+            for other in list(self)[self.words :]:
+                del self[other]
+        unit = self[word] = self.words + crc32(word[-3:]) % self.endings
+        return unit
 
     def __reduce__(self):
-        return Units, (list(self), self.endings)
+        return Units, (list(self)[: self.words], self.endings)
 
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
@@ -143,36 +159,20 @@ def contexts(texts: DataFrame, seed: Units, of: np.ndarray, classes: int) -> Dat
     of one word are in one partition.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows: dict[bytes, int] = {}
-        seen = np.zeros((COUNTED, 2 * classes), np.int32)
-
-        def flush() -> pd.DataFrame:
-            part = seen[: len(rows)]
-            at, code = part.nonzero()
-            packed = np.split(part[at, code].astype(np.int64) * 2 * classes + code, np.searchsorted(at, np.arange(1, len(rows))))
-            out = pd.DataFrame({"word": list(rows), "packed": packed})
-            part[:] = 0
-            rows.clear()
-            return out
-
-        for batch in batches:
-            for text in batch.iloc[:, 0]:
-                words = tokens(text)
-                ids = seed.of(words)
-                near = np.concatenate([[0], of[ids]])
-                others = np.flatnonzero(ids >= seed.words)
-                for start in range(0, len(others), PIECE):
-                    if len(rows) + PIECE > COUNTED:
-                        yield flush()
-                    piece = others[start : start + PIECE]
-                    at = np.fromiter((rows.setdefault(words[i], len(rows)) for i in piece), np.int64, len(piece))
-                    np.add.at(seen, (at, near[piece]), 1)
-                    np.add.at(seen, (at, near[piece + 2] + classes), 1)
-        if rows:
-            yield flush()
-
-    counted = texts.mapInPandas(count, "word binary, packed array<long>").repartition("word")
+    codes = 2 * classes
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, at in numbered(batches):
+            units = seed.of(words)
+            near = np.concatenate([[0], of[units][at]])
+            others = np.flatnonzero((units >= seed.words)[at])
+            beside = np.concatenate([near[others], near[others + 2] + classes])
+            beside, n = np.unique(np.tile(at[others], 2) * codes + beside, return_counts=True)
+            first = np.flatnonzero(np.diff(beside // codes, prepend=-1))
+            packed = pa.ListArray.from_arrays(pa.array(np.append(first, len(n)).astype(np.int32)), pa.array(n * codes + beside % codes))
+            yield pa.RecordBatch.from_arrays([words_at(words, beside[first] // codes), packed], ["word", "packed"])
+
+    counted = texts.mapInArrow(count, "word binary, packed array<long>").repartition("word")
     each = counted.select("word", F.explode("packed").alias("p"))
     code = F.pmod("p", F.lit(2 * classes)).cast("int")
     return each.groupBy("word", code.alias("code")).agg(F.sum(F.expr(f"p div {2 * classes}")).alias("n"))
@@ -244,34 +244,42 @@ def with_class(rare: DataFrame, counts: DataFrame, word: str = "word", own: str
 def class_bigrams(texts: DataFrame, counts: DataFrame, units: Units, of: np.ndarray, classes: int) -> np.ndarray:
     """How often each class follows another in ``texts``."""
 
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(classes * classes, np.int64)
-        rare, links = [], []
-        for batch in batches:
-            for text in batch.iloc[:, 0]:
-                words = tokens(text)
-                ids = units.of(words)
-                known, more_rare, more_links = split_rare(words, ids, of[ids], units.words)
-                near = np.concatenate([[0], of[ids]])
-                both = known[:-1] & known[1:]
-                seen += np.bincount((near[:-1] * classes + near[1:])[both], minlength=classes * classes)
-                rare += more_rare
-                links += more_links
-                if len(rare) >= PIECE:
-                    yield pd.DataFrame({"pairs": [None], "rare": [rare], "links": [links]})
-                    rare, links = [], []
-        yield pd.DataFrame({"pairs": [seen], "rare": [rare], "links": [links]})
-
-    found = pin(texts.mapInPandas(follow, f"pairs array<long>, rare array<struct<{RARE}>>, links array<struct<{LINK}>>"))
+    names = ["pair", "n", "word", "own", "before", "after", "next", "next_own"]
+    kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+
+    def rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([pa.array(columns[c]) if c in columns else pa.nulls(n, kind) for c, kind in zip(names, kinds)], names)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of frequent words by class, each other word with the classes beside it, and pairs of those."""
+        for words, at in numbered(batches):
+            ids = units.of(words)
+            own, at = of[ids], np.concatenate([[0], at])  # each text starts after an end
+            known = (ids < units.words)[at]
+            near = np.where(known, own[at], -1)
+            both = known[:-1] & known[1:]
+            n = np.bincount((near[:-1] * classes + near[1:])[both], minlength=classes * classes)
+            yield rows(pair=np.arange(len(n)), n=n)
+            rare = np.flatnonzero(~known)
+            yield rows(word=words_at(words, at[rare]), own=own[at[rare]], before=near[rare - 1], after=near[rare + 1])
+            rare = rare[~known[rare + 1]]
+            yield rows(word=words_at(words, at[rare]), own=own[at[rare]], next=words_at(words, at[rare + 1]), next_own=own[at[rare + 1]])
+
+    found = texts.mapInArrow(follow, "pair long, n long, word binary, own long, before long, after long, next binary, next_own long")
+    folder = fresh_folder(texts.sparkSession, "word-classes")
+    found = materialize(found, folder)  # takes less room than a checkpoint, and goes when the pairs are counted
     pair = lambda a, b: F.col(a) * classes + F.col(b)
-    local = found.select(F.posexplode("pairs").alias("pair", "n"))
-    rare = with_class(found.select(F.inline("rare")), counts)
+    local = found.where("pair is not null").select("pair", "n")
+    rare = with_class(found.where("before is not null").select("word", "own", "before", "after"), counts)
     beside = F.array(F.when(F.col("before") >= 0, pair("before", "class")), F.when(F.col("after") >= 0, pair("class", "after")))
-    links = with_class(with_class(found.select(F.inline("links")), counts).drop("n"), counts, "next", "next_own", "next_class")
+    links = found.where("next is not null").select("word", "own", "next", "next_own")
+    links = with_class(with_class(links, counts).drop("n"), counts, "next", "next_own", "next_class")
     every = local.union(rare.select(F.explode(beside).alias("pair"), F.lit(1))).union(links.select(pair("class", "next_class"), F.lit(1)))
     pairs = np.zeros(classes * classes)
     for row in every.where("pair is not null").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         pairs[row.pair] = row.n
+    discard(texts.sparkSession, folder)
     return pairs.reshape(classes, classes)
 
 
@@ -291,19 +299,16 @@ def fit_brown(texts: DataFrame, classes: int = 32, clustered: int = 800, endings
     seed = Units([w for w, _ in first], endings)
     size = seed.words + endings
 
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size * size, np.int64)
-        for batch in batches:
-            ids = [np.zeros(1, np.int64), *(seed.of(tokens(t)) for t in batch.iloc[:, 0])]
-            ids = np.concatenate(ids)  # each text starts after an end
+        for words, at in numbered(batches):
+            ids = seed.of(words)[np.concatenate([[0], at])]  # each text starts after an end
             np.add.at(seen, *np.unique(ids[:-1] * size + ids[1:], return_counts=True))
         pairs = seen.nonzero()[0]
-        for at in range(0, len(pairs), 100_000):
-            part = pairs[at : at + 100_000]
-            yield pd.DataFrame({"pair": part, "n": seen[part]})
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen[pairs])], ["pair", "n"])
 
     pairs = np.zeros(size * size, np.int64)
-    summed = texts.mapInPandas(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    summed = texts.mapInArrow(follow, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     pairs[summed["pair"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
     pairs = pairs.reshape(size, size)
     of = exchange_classes(pairs, classes)
@@ -338,7 +343,7 @@ def score_texts(docs: DataFrame, model: BrownModel, text_col: str = "text") -> D
 
     @F.pandas_udf(f"n_tokens long, found long, logs double, rest double, rare array<struct<{RARE}>>, links array<struct<{LINK}>>")
     def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in (batch.iloc[at : at + LISTED] for batch in batches for at in range(0, len(batch), LISTED)):
             rows = []
             for text in texts:
                 words = tokens(text)
@@ -354,7 +359,8 @@ def score_texts(docs: DataFrame, model: BrownModel, text_col: str = "text") -> D
 
     mine = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
     others = [c for c in docs.columns if c != text_col and c not in mine]
-    seen = pin(docs.select(*others, local(F.col(text_col)).alias("_seen"))).withColumn("_row", F.monotonically_increasing_id())
+    seen = docs.select(*others, F.monotonically_increasing_id().alias("_row"), local(F.col(text_col)).alias("_seen"))
+    seen = materialize(seen, fresh_folder(docs.sparkSession, "word-scores"))
     weight = F.array(*map(F.lit, emitted.tolist()))
     chances = F.array(*map(F.lit, moves.ravel().tolist()))
     move = lambda a, b: F.when((F.col(a) >= 0) & (F.col(b) >= 0), F.get(chances, F.col(a) * len(moves) + F.col(b))).otherwise(0.0)
