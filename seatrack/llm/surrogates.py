@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hmac
 import re
+from ipaddress import AddressValueError, IPv6Address
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -14,17 +15,27 @@ from seatrack.llm.common import documents, pin
 
 EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}(?![A-Za-z0-9])")
 ADDRESS = re.compile(r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)")
+#: IPv6 addresses in any spelling; which of them are sound is checked afterwards.
+ADDRESS6 = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:]|\.\d)")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 CARD = re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])")
 PHONE = re.compile(r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{3}\)|\d{3}(?=[.-]))(?:[ .-]?\d{2,4}){2,4}(?!\w)")
 #: National numbers: a trunk zero, or ten digits in the North American plan with or without a 1.
 NATIONAL = re.compile(
     r"(?<![\w+])(?<!\w[.,/-])(?:\(?0\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}|0\d{8,10}|(?:1[ .-]?)?(?:\([2-9]\d\d\)|[2-9]\d\d)[ .-]?[2-9]\d\d[ .-]?\d{4})(?!\w|[.,/-]\d)"
 )
+#: Country codes of two digits; 1 and 7 have one digit, all others three.
+COUNTRIES = """20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95
+    98""".split()
 #: Titles before a name, by the gender they give.
 TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Г-жа Госпожа Κυρία", "male": "Mr Herr Monsieur Señor Sr Г-н Господин Κύριος"}
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 TITLE = re.compile(rf"(?<!\w)({'|'.join(sorted(GENDER, key=len, reverse=True))})\.?(?= )")
-NAME = re.compile(r" (?:[^\W\d_]\. ?)*([^\W\d_](?:[\w-]|['’](?!s\b))*)")
+WORD = r"[^\W\d_]\w*(?:(?:-|['’](?!s\b))\w+)*"
+NAME = re.compile(rf" (?:[^\W\d_]\. ?)*({WORD})")
+MENTION = re.compile(rf"(?<!\w){WORD}")
+#: Kinds of names. One name has one surrogate, whichever of them it is found as.
+ROLES = ("female", "male", "family")
 #: First names that mark a full name without a title, by gender.
 FIRST_NAMES = {
     "female": """Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly
@@ -43,6 +54,22 @@ FIRST_NAMES = {
         Иван Михаил Владимир Николай Павел Γιώργος Γεώργιος Ιωάννης Γιάννης Κωνσταντίνος Δημήτρης Νίκος""",
 }
 FIRST = {name: gender for gender, names in FIRST_NAMES.items() for name in names.split()}
+#: What stands before or after two capitalised words that name a person.
+BEFORE = re.compile(r"(?:Dear|Dr|Prof|Professor|Doctor|Captain|named|[Cc]ontact|[Rr]egards|[Ss]incerely)[.,:]?\s$")
+AFTER = re.compile(
+    r",? (?:said|says|wrote|writes|called|told|asked|replied|phoned|emailed|joined|paid|signed|lives|lived|works|worked|born|aged)\b"
+    r"|, \d\d?,|['’]s (?:email|phone|address|account|wife|husband|mother|father|son|daughter|brother|sister)\b"
+)
+#: Capitalised words that begin a sentence, a place or a body, or end one, but no person's name.
+NO_NAMES = set(
+    """The This That These Those Then There Here Today Yesterday Tomorrow Later When While After Before Since But And Or If In On At As So For
+    From With Our Your His Her Their My New North South East West San Los Las Saint Great United City County Street Road Avenue Lane Square
+    Beach River Lake Island Islands Park Valley Hills Springs Falls Bay Mountain State States University College School Hospital Church
+    Bank Company Group Corporation Inc Ltd Times Post News Airport Station Council Committee Department Ministry Office""".split()
+)
+#: Of these, family names too where a first name stands before them that names no place itself.
+FAMILY_TOO = {"Park", "Lane", "Church", "Post", "West", "North", "Hills"}
+PLACES_TOO = {"Virginia", "Victoria", "Charlotte"}
 CAPITALISED = re.compile(r"(?<![\w.@'’-])[A-ZÀ-ÞΆ-ΫЀ-Я][^\W\d_]+(?= [^\W\d_a-z])")
 
 #: Syllables of invented names in each script, and the endings of female and male first names.
@@ -58,6 +85,30 @@ def _luhn(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _rest(account: str) -> int:
+    """An account number's remainder by 97 with its first four characters last; 1 in a sound IBAN."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def _subscriber(number: str) -> str:
+    """Digits of a phone number without country code and trunk prefix, which all its spellings share."""
+    digits = re.sub(r"\D", "", number)
+    if number[0] == "+" or digits.startswith("00"):
+        digits = digits.removeprefix("00")
+        digits = digits[1 if digits[0] in "17" else 2 if digits[:2] in COUNTRIES else 3 :]
+    elif len(digits) == 11 and digits[0] == "1":
+        digits = digits[1:]
+    return digits.lstrip("0") or digits
+
+
+def _address6(written: str) -> str | None:
+    """The one short spelling of an IPv6 address, or None if it is none."""
+    try:
+        return IPv6Address(written).compressed if len(written) > 5 and re.search(r"\d", written) else None
+    except AddressValueError:
+        return None
+
+
 def _names(text: str, at: int, most: int) -> list[re.Match]:
     """Capitalised words from ``at`` on, past initials."""
     names = []
@@ -67,38 +118,63 @@ def _names(text: str, at: int, most: int) -> list[re.Match]:
     return names
 
 
+def _persons(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Names that a title, a common first name or the words around them give away."""
+    for title in TITLE.finditer(text):
+        names = _names(text, title.end(), 3)
+        for name in names:
+            alone = name is names[-1] and not (len(names) == 1 and name[1] in FIRST)
+            yield *name.span(1), "family" if alone else GENDER[title[1]], name[1].lower()
+    for first in CAPITALISED.finditer(text):
+        if first[0] in NO_NAMES or first[0] in GENDER or not (names := _names(text, first.end(), 2)):
+            continue
+        role, last = FIRST.get(first[0]), names[-1][1]
+        if last in NO_NAMES and not (role and last in FAMILY_TOO and first[0] not in PLACES_TOO):
+            continue
+        if not role and len(names) == 1 and (AFTER.match(text, names[0].end()) or BEFORE.search(text[max(0, first.start() - 12) : first.start()])):
+            role = "family"  # the gender is unknown
+        if role:
+            yield *first.span(), role, first[0].lower()
+            for name in names:
+                yield *name.span(1), "family" if name is names[-1] else role, name[1].lower()
+
+
+def _mentions(text: str, roles: dict[str, str]) -> Iterator[tuple[int, int, str, str]]:
+    """Every capitalised mention of the given names, also as part of a word with hyphens."""
+    for word in MENTION.finditer(text):
+        if word[0].lower() in roles:
+            parts = [(word.start(), word[0])]
+        else:
+            parts = [(word.start() + p.start(), p[0]) for p in re.finditer(r"\w+", word[0])] if not word[0].isalnum() else []
+        for start, part in parts:
+            if part[0].isupper() and (value := part.lower()) in roles:
+                yield start, start + len(part), roles[value], value
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str, str]]:
     """Personal data as (start, end, kind, value), in order and without overlaps.
 
-    The value is what all spellings of one entity share: lower-case letters, or the digits
-    alone. A name is found by a title or a common first name at its start; its last word is
-    the family name. Each name so found is then found wherever the text has it, capitalised.
+    The value is what all spellings of one entity share: lower-case letters, the digits
+    alone, or a phone number's digits after country code and trunk prefix. A name is found
+    by a title or a common first name at its start, or, for two capitalised words, by an
+    English word beside them that goes with persons; its last word is the family name. Each
+    name so found is then found wherever the text has it, capitalised.
     """
     text = text or ""
     found = []
     if "@" in text:
         found += [(*m.span(), "email", m[0].lower()) for m in EMAIL.finditer(text)]
+    if text.count(":") > 1:
+        found += [(*m.span(), "ip6", v) for m in ADDRESS6.finditer(text) if (v := _address6(m[0]))]
     if re.search(r"\d\D?\d\D{0,3}\d", text):
         found += [(*m.span(), "ip", m[0]) for m in ADDRESS.finditer(text) if all(int(p) < 256 for p in m[0].split("."))]
+        found += [(*m.span(), "iban", v) for m in IBAN.finditer(text) if _rest(v := m[0].replace(" ", "")) == 1]
         found += [(*m.span(), "card", d) for m in CARD.finditer(text) if _luhn(d := re.sub(r"\D", "", m[0])) == 0]
-        found += [(*m.span(), "phone", d) for m in PHONE.finditer(text) if 9 <= len(d := re.sub(r"\D", "", m[0])) <= 15]
-        found += [(*m.span(), "phone", d) for m in NATIONAL.finditer(text) if 9 <= len(d := re.sub(r"\D", "", m[0])) <= 11]
-    persons = []
-    for title in TITLE.finditer(text):
-        names = _names(text, title.end(), 3)
-        persons += [(*n.span(1), GENDER[title[1]], n[1].lower()) for n in names[:-1]]
-        persons += [(*n.span(1), "family", n[1].lower()) for n in names[-1:]]
-    for first in CAPITALISED.finditer(text):
-        if first[0] in FIRST and (names := _names(text, first.end(), 2)):
-            persons.append((*first.span(), FIRST[first[0]], first[0].lower()))
-            persons += [(*n.span(1), FIRST[first[0]], n[1].lower()) for n in names[:-1]]
-            persons.append((*names[-1].span(1), "family", names[-1][1].lower()))
-    if persons:
-        kinds = {value: kind for *_, kind, value in reversed(persons) if len(value) > 1}
-        again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(kinds, key=len, reverse=True)))})(?!\w)", re.IGNORECASE) if kinds else None
-        mentions = again.finditer(text) if again else ()
+        for pattern, most in ((PHONE, 15), (NATIONAL, 11)):
+            found += [(*m.span(), "phone", _subscriber(m[0])) for m in pattern.finditer(text) if 9 <= len(re.sub(r"\D", "", m[0])) <= most]
+    if persons := list(_persons(text)):
         found += persons
-        found += [(*m.span(), kinds[v], v) for m in mentions if m[0][0].isupper() and (v := m[0].lower()) in kinds]
+        found += _mentions(text, {value: kind for *_, kind, value in reversed(persons) if len(value) > 1})
     kept, end = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
         if entity[0] >= end:
@@ -126,8 +202,9 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """A value of the same kind and form, always the same for one key, value and attempt.
 
     Letters stand for letters and digits for digits. E-mail addresses keep their last label,
-    and one domain stays one domain; phone numbers keep the country code's first digit, card
-    numbers the first digit and a sound check digit; names keep gender and script.
+    and one domain stays one domain; card numbers keep the first digit and a sound check digit,
+    account numbers the country and sound check digits; names keep gender and script. Names
+    and e-mail addresses grow with every fourth attempt, so that there is always one left.
     """
     draw = _numbers(key, kind, value, attempt)
     letter = lambda d: chr(97 + d(26))
@@ -135,11 +212,17 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     if kind == "email":
         name, _, domain = value.partition("@")
         labels, _, last = domain.rpartition(".")
+        name += "x" * (attempt // 4)
         return f"{swap(name, draw)}@{swap(labels, _numbers(key, 'domain', domain))}.{last}"
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
     if kind == "phone":
-        return value[0] + "".join(str(2 + draw(8) if i == 1 else draw(10)) for i in range(1, len(value)))
+        return "".join(str(2 + draw(8) if i in (0, 3) else draw(10)) for i in range(len(value)))
+    if kind == "ip6":
+        return "".join(c if c == ":" else "123456789abcdef"[draw(15)] for c in value)
+    if kind == "iban":
+        body = swap(value[4:], draw).upper()
+        return f"{value[:2]}{98 - _rest(value[:2] + '00' + body):02}{body}"
     if kind == "card":
         body = value[0] + "".join(str(draw(10)) for _ in value[2:])
         return body + str(-_luhn(body + "0") % 10)
@@ -151,21 +234,30 @@ def invent(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 
 def fitted(original: str, surrogate: str, kind: str) -> str:
-    """A surrogate value written the way the original is: its separators, or its capitals."""
-    if kind in ("phone", "card"):
-        digits = iter(surrogate)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+    """A surrogate value written the way the original is: its separators, or its capitals.
+
+    A phone number keeps the country code or trunk prefix that it is written with.
+    """
+    if kind in ("phone", "card", "iban"):
+        written = "".join(c for c in original if c.isalnum())
+        new = iter(written[: len(written) - len(surrogate)] + surrogate)
+        return "".join(next(new) if c.isalnum() else c for c in original)
     if len(original) > 1 and original.isupper():
         return surrogate.upper()
-    return surrogate.capitalize() if kind in ("female", "male", "family") else surrogate
+    return surrogate.capitalize() if kind in ROLES else surrogate
+
+
+def _sort(kind: str = "kind") -> Column:
+    """Kinds that share their surrogates: all names are one sort."""
+    return F.when(F.col(kind).isin(*ROLES), "name").otherwise(F.col(kind))
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Give each distinct (kind, value) a ``surrogate`` that no other value of its kind has.
+    """Give each distinct value of a sort a ``surrogate`` that no other value has, as (sort, value, surrogate).
 
-    Values whose surrogate is taken, or is itself a value found in the texts, draw again;
-    among values with one surrogate the earliest holder keeps it. After 20 rounds only
-    distinctness is asked for, as a kind may have little room.
+    All kinds of names are one sort. A name found with a gender anywhere keeps it, the more
+    frequent one if there are two. Values whose surrogate is taken, or is itself a value found
+    in the texts, draw again; of those with one surrogate, whoever drew it earliest keeps it.
     """
     secret = key.encode()
 
@@ -173,20 +265,18 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     def drawn(kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.Series:
         return pd.Series([invent(secret, *entity) for entity in zip(kinds, values, attempts)], dtype=object)
 
-    found = pin(entities.select("kind", "value").distinct())
-    real = found.select(F.col("kind").alias("k"), F.col("value").alias("v"))
+    counted = entities.groupBy(_sort().alias("sort"), "value", "kind").agg(F.count("*").alias("n"))
+    found = pin(counted.groupBy("sort", "value").agg(F.max_by("kind", F.struct(F.col("kind") != "family", "n", "kind")).alias("kind")))
+    real = found.select(F.col("value").alias("surrogate"), F.lit(True).alias("real")).distinct()
     known = pin(found.withColumn("attempt", F.lit(0)).withColumn("surrogate", drawn("kind", "value", "attempt")))
-    first = Window.partitionBy("kind", "surrogate").orderBy("attempt", "value")
-    rounds = 0
+    first = Window.partitionBy("surrogate").orderBy("attempt", "value", "sort")
     while True:
-        met = known.join(real, (known["kind"] == real["k"]) & (known["surrogate"] == real["v"]), "left")
-        again = (F.row_number().over(first) > 1) | (F.col("v").isNotNull() & F.lit(rounds < 20))
-        judged = pin(met.withColumn("again", again).drop("k", "v"))
+        again = (F.row_number().over(first) > 1) | F.col("real").isNotNull()
+        judged = pin(known.join(real, "surrogate", "left").withColumn("again", again).select(*known.columns, "again"))
         if judged.where("again").isEmpty():
-            return judged.select("kind", "value", "surrogate")
+            return judged.select("sort", "value", "surrogate")
         redrawn = judged.where("again").withColumn("attempt", F.col("attempt") + 1).withColumn("surrogate", drawn("kind", "value", "attempt"))
         known = pin(judged.where(~F.col("again")).union(redrawn).drop("again"))
-        rounds += 1
 
 
 def _entities(text: Column) -> Column:
@@ -209,7 +299,7 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     whole = docs.withColumn("_found", _entities(F.col(text_col)))
     touched = pin(whole.where(F.size("_found") > 0)).withColumn("_row", F.monotonically_increasing_id())
     each = touched.select("_row", F.posexplode("_found").alias("at", "e")).select("_row", "at", "e.kind", "e.value")
-    given = each.join(assign_surrogates(each, key), ["kind", "value"])
+    given = each.withColumn("sort", _sort()).join(assign_surrogates(each, key), ["sort", "value"])
     lists = given.groupBy("_row").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "surrogate"))), lambda s: s["surrogate"]).alias("_new"))
 
     @F.pandas_udf("string")
