@@ -23,8 +23,6 @@ END = b""
 TOGETHER = 1 << 22
 #: Words besides the given ones whose endings a task remembers.
 REMEMBERED = 100_000
-#: Texts whose rare words a task lists together.
-LISTED = 500
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -225,16 +223,6 @@ RARE = "word binary, own int, before int, after int"
 LINK = "word binary, own int, next binary, next_own int"
 
 
-def split_rare(words: list[bytes], ids: np.ndarray, classes: np.ndarray, frequent: int) -> tuple[np.ndarray, list[tuple], list[tuple]]:
-    """Which tokens are frequent, from the end before the text on; the others as ``RARE``, and their pairs as ``LINK``."""
-    known = np.concatenate([[True], ids < frequent])
-    near = np.where(known, np.concatenate([[0], classes]), -1)
-    at = np.flatnonzero(~known[1:])
-    rare = list(zip([words[i] for i in at], classes[at].tolist(), near[at].tolist(), near[at + 2].tolist()))
-    links = [(words[i], int(classes[i]), words[i + 1], int(classes[i + 1])) for i in at[near[at + 2] < 0]]
-    return known, rare, links
-
-
 def with_class(rare: DataFrame, counts: DataFrame, word: str = "word", own: str = "own", name: str = "class") -> DataFrame:
     """Add the class of ``word``, that of its ending if it is unseen, and its count as ``n``."""
     known = counts.select(F.col("word").alias(word), "n", F.col("class").alias("_class"))
@@ -341,21 +329,31 @@ def score_texts(docs: DataFrame, model: BrownModel, text_col: str = "text") -> D
     units, of, moves, emitted = model.units, model.of, model.moves, model.emitted
     known, logs = model.unit_n > 0, np.log10(model.unit_n + 0.5)
 
-    @F.pandas_udf(f"n_tokens long, found long, logs double, rest double, rare array<struct<{RARE}>>, links array<struct<{LINK}>>")
-    def local(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in (batch.iloc[at : at + LISTED] for batch in batches for at in range(0, len(batch), LISTED)):
-            rows = []
-            for text in texts:
-                words = tokens(text)
-                ids = units.of(words)
-                classes = of[ids]
-                near = np.concatenate([[0], classes])
-                at, rare, links = split_rare(words, ids, classes, units.words)
-                both = at[:-1] & at[1:]
-                frequent = ids[at[1:]]
-                rest = moves[near[:-1][both], near[1:][both]].sum() - emitted[of[frequent]].sum()
-                rows.append((len(words), int(known[frequent].sum()), float(logs[frequent].sum()), float(rest), rare, links))
-            yield pd.DataFrame(rows, columns=["n_tokens", "found", "logs", "rest", "rare", "links"])
+    def lists(ends: np.ndarray, at: np.ndarray, **columns: pa.Array | np.ndarray) -> pa.Array:
+        """What stands at the places ``at``, as one list of structs for each text."""
+        values = [c if isinstance(c, pa.Array) else pa.array(c.astype(np.int32)) for c in columns.values()]
+        offsets = pa.array(np.searchsorted(at, ends, "right").astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(values, list(columns)))
+
+    @F.arrow_udf(f"struct<n_tokens:long,found:long,logs:double,rest:double,rare:array<struct<{RARE}>>,links:array<struct<{LINK}>>>")
+    def local(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words, at in numbered(pa.RecordBatch.from_arrays([a], ["text"]) for a in arrays):
+            ids = units.of(words)
+            own, frequent = of[ids], ids < units.words
+            unit = np.where(frequent, ids, 0)
+            at = np.concatenate([[0], at])  # each text starts after an end
+            ends = np.flatnonzero(at == 0)
+            near = np.where(frequent, own, -1)[at]
+            moved = np.where((near[:-1] >= 0) & (near[1:] >= 0), moves[near[:-1], near[1:]], 0.0)
+            each = lambda of_word: np.where(frequent, of_word, 0)[at[1:]]
+            summed = [each(known[unit]), each(logs[unit]), moved - each(emitted[own])]
+            found, log, rest = (np.add.reduceat(x, ends[:-1]) for x in summed)
+            rare = np.flatnonzero(near < 0)
+            link = rare[near[rare + 1] < 0]
+            first = lists(ends, rare, word=words_at(words, at[rare]), own=own[at[rare]], before=near[rare - 1], after=near[rare + 1])
+            pairs = {"word": words_at(words, at[link]), "own": own[at[link]], "next": words_at(words, at[link + 1]), "next_own": own[at[link + 1]]}
+            columns = [pa.array(np.diff(ends)), pa.array(found.astype(np.int64)), pa.array(log), pa.array(rest), first, lists(ends, link, **pairs)]
+            yield pa.StructArray.from_arrays(columns, ["n_tokens", "found", "logs", "rest", "rare", "links"])
 
     mine = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
     others = [c for c in docs.columns if c != text_col and c not in mine]
