@@ -44,6 +44,9 @@ SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 #: Strings one part of a pattern may stand for before it counts as free text.
 SPELLINGS = 64
 
+#: Matches gathered in one array before the next is begun.
+GATHERED = 256
+
 
 def _spellings(part: tuple) -> set[str] | None:
     """Every lower-case string that a part of a pattern matches, or None if they are too many."""
@@ -111,14 +114,18 @@ def matches(text: Column, rule: SecretRule, rank: int = 0) -> Column:
     found = lambda seen, piece: F.array(
         F.struct(start(seen, piece).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end(seen, piece).alias("end"))
     )
+    full = lambda seen: F.size(seen["last"]) >= GATHERED
     walk = F.aggregate(
         pieces,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
+        F.struct(F.lit(0).alias("at"), none.alias("last"), F.expr(f"array() :: array<{SPANS}>").alias("before")),
         lambda seen, piece: F.struct(
             end(seen, piece).alias("at"),
-            F.when(F.length(piece["part"]) >= rule.least, F.concat(seen["spans"], found(seen, piece))).otherwise(seen["spans"]).alias("spans"),
+            F.when(F.length(piece["part"]) >= rule.least, F.concat(F.when(full(seen), none).otherwise(seen["last"]), found(seen, piece)))
+            .otherwise(F.when(full(seen), none).otherwise(seen["last"]))
+            .alias("last"),
+            F.when(full(seen), F.concat(seen["before"], F.array(seen["last"]))).otherwise(seen["before"]).alias("before"),
         ),
-        lambda seen: seen["spans"],
+        lambda seen: F.concat(F.flatten(seen["before"]), seen["last"]),
     )
     return F.when(text.rlike(rule.pattern), walk).otherwise(none)
 
@@ -143,7 +150,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[SecretRul
 
     Rules whose pattern demands trigrams are tried only on texts that the index names for
     them; the others search every text. Equal texts share their index entries, known by
-    SHA-256. NULL counts as empty text. A column called ``name`` is replaced.
+    SHA-256, and are searched once. NULL counts as empty text. A column called ``name`` is
+    replaced.
     """
     queries = {i: trigram_query(rule.pattern) for i, rule in enumerate(rules)}
     indexed = {i: q for i, q in queries.items() if q}
@@ -152,8 +160,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[SecretRul
     named = pin(candidates(trigram_postings(texts, sorted({t for q in indexed.values() for c in q for t in c})), indexed))
 
     tried = [F.when(F.array_contains("rules", i), matches(F.col("text"), rules[i], i)) for i in indexed]
-    verified = texts.join(named, "text_key").select(F.col("text_key").alias("_key"), F.flatten(F.array_compact(F.array(*tried))).alias("_named"))
-    verified = verified.where(F.size("_named") > 0).dropDuplicates(["_key"])
+    distinct = texts.groupBy("text_key").agg(F.any_value("text").alias("text"))
+    verified = distinct.join(named, "text_key").select(F.col("text_key").alias("_key"), F.flatten(F.array_compact(F.array(*tried))).alias("_named"))
+    verified = pin(verified.where(F.size("_named") > 0))
 
     searched = F.concat(F.expr(f"array() :: {SPANS}"), *[matches(text, rules[i], i) for i in queries if i not in indexed])
     whole = docs.withColumns({"_key": F.sha2(text, 256), "_searched": searched}).join(verified, "_key", "left")
