@@ -27,80 +27,87 @@ def _grams(word: str, order: int) -> Iterator[str]:
     return (spelled[max(0, i - order + 1) : i + 1] for i in range(1, len(spelled)))
 
 
-class _Backoff:
-    """Kneser-Ney probabilities of shorter contexts, shared by both classes.
+class _Shared:
+    """Kneser-Ney probabilities of both classes together, which each class backs off to.
 
-    A gram counts once for each different character seen before it, in either class.
+    Grams as long as a model counts them have their own counts. A shorter one counts once
+    for each different character seen before it.
     """
 
-    def __init__(self, grams: set[str]):
-        self.seen: Counter[str] = Counter()
+    def __init__(self, counts: Counter[str]):
+        self.seen = Counter(counts)
+        grams = set(counts)
         while grams:
             shorter = Counter(g[1:] for g in grams if len(g) > 1)
             self.seen.update(shorter)
             grams = set(shorter)
-        self.total: Counter[str] = Counter()
-        self.kinds: Counter[str] = Counter()
-        for gram, n in self.seen.items():
-            self.total[gram[:-1]] += n
-            self.kinds[gram[:-1]] += 1
+        self.total, self.kinds = _contexts(self.seen)
 
     def __call__(self, gram: str) -> float:
         if not gram:
-            return 1 / max(1, self.kinds[""] + 1)
+            return 1 / (self.kinds[""] + 1)
         shorter, total = self(gram[1:]), self.total[gram[:-1]]
         if not total:
             return shorter
         return (max(self.seen[gram] - DISCOUNT, 0) + DISCOUNT * self.kinds[gram[:-1]] * shorter) / total
 
 
+def _contexts(counts: Counter[str]) -> tuple[Counter[str], Counter[str]]:
+    """Occurrences and different next characters of every context."""
+    total: Counter[str] = Counter()
+    kinds: Counter[str] = Counter()
+    for gram, n in counts.items():
+        total[gram[:-1]] += n
+        kinds[gram[:-1]] += 1
+    return total, kinds
+
+
 @dataclass
 class ToxicityModel:
-    """How much likelier each gram is in toxic than in ordinary text, as log ratios.
+    """Compares how likely a text is as toxic and as ordinary text.
 
-    ``ratio`` has the grams seen in either class. For any other gram both classes back off
-    to the same shared probability, so only the weight they give it differs: ``unseen``, by
-    context. A word's evidence is what its log ratio exceeds ``margin``, and a document's is
-    the mean over its words. ``slope`` and ``offset`` turn that into a probability.
+    Ordinary text draws every word from one spelling model. Toxic text draws a ``share`` of
+    its words from a second one and the rest from the first, as most words of a toxic text
+    are ordinary too. A document's evidence is its log-likelihood as toxic text less that as
+    ordinary text, each divided by the number of words; ``slope`` and ``offset`` turn that
+    into a probability.
+
+    ``ratio`` has the difference of the spelling models for every gram seen in either class.
+    For any other gram both back off to the same probability, so only the weight they give
+    it differs: ``unseen``, by context.
     """
 
-    order: int = 4
-    margin: float = 1.0
+    order: int = 8
+    share: float = 0.003
     ratio: dict[str, float] = field(default_factory=dict)
     unseen: dict[str, float] = field(default_factory=dict)
     slope: float = 0.0
     offset: float = -30.0
 
     @classmethod
-    def from_counts(cls, ordinary: Counter[str], toxic: Counter[str], order: int, margin: float) -> ToxicityModel:
-        model, shared = cls(order, margin), _Backoff(set(ordinary) | set(toxic))
-        totals = []
-        for counts in (ordinary, toxic):
-            total: Counter[str] = Counter()
-            kinds: Counter[str] = Counter()
-            for gram, n in counts.items():
-                total[gram[:-1]] += n
-                kinds[gram[:-1]] += 1
-            totals.append((counts, total, kinds))
+    def from_counts(cls, ordinary: Counter[str], toxic: Counter[str], order: int, share: float) -> ToxicityModel:
+        model, shared = cls(order, share), _Shared(ordinary + toxic)
+        classes = [(counts, *_contexts(counts)) for counts in (ordinary, toxic)]
 
         def weight(context: str, total: Counter[str], kinds: Counter[str]) -> float:
             return DISCOUNT * kinds[context] / total[context] if total[context] else 1.0
 
-        for context in set(totals[0][1]) | set(totals[1][1]):
-            model.unseen[context] = log(weight(context, *totals[1][1:]) / weight(context, *totals[0][1:]))
+        for context in set(classes[0][1]) | set(classes[1][1]):
+            model.unseen[context] = log(weight(context, *classes[1][1:]) / weight(context, *classes[0][1:]))
         for gram in set(ordinary) | set(toxic):
-            back, context = shared(gram[1:]), gram[:-1]
+            back, context = shared(gram), gram[:-1]
             likely = [
                 max(counts[gram] - DISCOUNT, 0) / max(1, total[context]) + weight(context, total, kinds) * back
-                for counts, total, kinds in totals
+                for counts, total, kinds in classes
             ]
             model.ratio[gram] = log(likely[1] / likely[0])
         return model
 
     def word(self, word: str) -> float:
-        """Log-likelihood ratio of one lower-case word beyond the margin, 0 at least."""
-        total = sum(self.ratio[g] if g in self.ratio else self.unseen.get(g[:-1], 0.0) for g in _grams(word, self.order))
-        return max(total - self.margin, 0.0)
+        """Log-likelihood of one lower-case word in toxic text less that in ordinary text."""
+        spelled = sum(self.ratio[g] if g in self.ratio else self.unseen.get(g[:-1], 0.0) for g in _grams(word, self.order))
+        top = max(spelled, 0.0)
+        return top + log((1 - self.share) * exp(-top) + self.share * exp(spelled - top))
 
     def evidence(self, texts: pd.Series, known: dict[str, float]) -> list[float]:
         out = []
@@ -118,8 +125,8 @@ class ToxicityModel:
         return out
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Fit the probability of the toxic label to the log of the evidence (Newton's method)."""
-        x = np.column_stack([np.log(evidence + 0.01), np.ones(len(evidence))])
+        """Fit the probability of the toxic label to the evidence (Newton's method)."""
+        x = np.column_stack([[self._scaled(e) for e in evidence], np.ones(len(evidence))])
         w, ridge = np.zeros(2), np.diag([1e-2, 1e-4])
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -129,16 +136,23 @@ class ToxicityModel:
                 break
         self.slope, self.offset = float(max(w[0], 0.0)), float(w[1])
 
+    def _scaled(self, evidence: float) -> float:
+        """Log of what the evidence exceeds its least possible value, log(1 - share)."""
+        return log(max(evidence - log(1 - self.share), 0.0) + 0.01)
+
     def probability(self, evidence: float) -> float:
-        return 1 / (1 + exp(-max(-30.0, min(30.0, self.slope * log(evidence + 0.01) + self.offset))))
+        return 1 / (1 + exp(-max(-30.0, min(30.0, self.slope * self._scaled(evidence) + self.offset))))
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", order: int = 4, margin: float = 1.0) -> ToxicityModel:
+def fit_toxicity(
+    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", order: int = 8, share: float = 0.003, least: int = 2
+) -> ToxicityModel:
     """Learn from rows of text and label (0 or 1; other labels are ignored).
 
     The scale of the probability is set on a quarter of the texts, chosen by hash, with a
-    model of the other three quarters. The final model counts all of them. The model's size depends on the alphabet, not on the rows.
-    With fewer than two texts of either label, every score is the share of toxic labels.
+    model of the other three quarters. The final model counts all of them. Grams seen fewer
+    than ``least`` times are left to the backoff. The model grows with the vocabulary of the
+    rows, so give it a bounded number of them (see :func:`labelled_sample`). With fewer than two texts of either label, every score is the share of toxic labels.
     """
     rows = pin(labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")))
     rows = rows.withColumn("scale", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
@@ -157,23 +171,27 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
                     yield pd.DataFrame({"toxic": toxic, "scale": scale, "gram": list(grams), "n": list(grams.values())})
 
     counted = rows.select("toxic", "scale", "text").mapInPandas(count, "toxic int, scale boolean, gram string, n long")
-    counted = counted.groupBy("toxic", "gram").agg(F.sum("n").alias("n"), F.sum(F.when(~F.col("scale"), F.col("n"))).alias("part"))
+    picked = lambda toxic, used: F.coalesce(F.sum(F.when((F.col("toxic") == toxic) & used, F.col("n"))), F.lit(0))
+    sums = [picked(0, F.lit(True)), picked(1, F.lit(True)), picked(0, ~F.col("scale")), picked(1, ~F.col("scale"))]
+    counted = counted.groupBy("gram").agg(*[n.alias(f"n{i}") for i, n in enumerate(sums)]).where(F.col("n0") + F.col("n1") >= least)
     counts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
     parts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
-    for row in counted.collect():
-        counts[row.toxic][row.gram] = row.n
-        if row.part:
-            parts[row.toxic][row.gram] = row.part
+    for gram, *n in counted.toLocalIterator():
+        for toxic in (0, 1):
+            if n[toxic]:
+                counts[toxic][gram] = n[toxic]
+            if n[2 + toxic] and n[2] + n[3] >= least:
+                parts[toxic][gram] = n[2 + toxic]
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    model = ToxicityModel(order, margin)
+    model = ToxicityModel(order, share)
     if min(sizes.get(0, 0), sizes.get(1, 0)) < 2 or not parts[0] or not parts[1]:
         share = sizes.get(1, 0) / max(1, sum(sizes.values()))
         model.offset = log(max(share, 1e-12) / max(1 - share, 1e-12))
         return model
-    model = ToxicityModel.from_counts(*parts, order, margin)
+    model = ToxicityModel.from_counts(*parts, order, share)
     held = rows.where("scale").select("toxic", _evidence(F.col("text"), model).alias("evidence")).toPandas()
     model.calibrate(held["evidence"].to_numpy(float), held["toxic"].to_numpy(float))
-    final = ToxicityModel.from_counts(*counts, order, margin)
+    final = ToxicityModel.from_counts(*counts, order, share)
     final.slope, final.offset = model.slope, model.offset
     return final
 
@@ -200,11 +218,12 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 8_000) -> DataFrame:
     """Texts and labels to learn from: at most ``max_rows`` labelled documents, picked by hash.
 
     Leaves out every document whose id is in the held-out fold (2 of 4). The bound keeps the
-    label side small enough to send to every task, so that no text is shuffled.
+    model small, and the label side small enough to send to every task, so that no text is
+    shuffled.
     """
     usable = labels.where(F.col("toxic").isin(0, 1) & (fold_of(F.col("doc_id"), 4) != 2)).select("doc_id", "toxic")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_rows)

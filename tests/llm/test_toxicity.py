@@ -3,30 +3,57 @@
 from __future__ import annotations
 
 from collections import Counter
-from math import exp
+from math import log, prod
 
 import pytest
 from pyspark.sql import functions as F
 
-from seatrack.llm.toxicity import END, ToxicityModel, _Backoff, _grams, fit_toxicity, scored_documents, toxicity_score, toxicity_scores, without_toxic
+from seatrack.llm.toxicity import END, START, ToxicityModel, _grams, _Shared, fit_toxicity, scored_documents, toxicity_score, toxicity_scores, without_toxic
 from tests.conftest import data_root
 
 
 def test_probabilities_sum_to_one():
     grams = Counter(g for w in ("abba", "baab", "cab") for g in _grams(w, 3))
-    shared = _Backoff(set(grams))
+    shared = _Shared(grams)
     letters = {g[-1] for g in grams}
-    for context in ("", "a", "b"):
-        assert sum(shared(context + c) for c in letters) == pytest.approx(1, abs=0.1)
+    for context in ("", "a", "b", START, START + "b", "ab"):
+        assert sum(shared(context + c) for c in letters) == pytest.approx(1, abs=0.2 if context == "" else 0.1)
     assert END in letters
 
 
-def test_only_marked_spellings_count():
-    plain = Counter(g for w in ("stone", "stair", "river") * 50 for g in _grams(w, 4))
-    marked = plain + Counter(g for w in ("zork", "zorks") * 20 for g in _grams(w, 4))
-    model = ToxicityModel.from_counts(plain, marked, 4, 1.0)
-    assert model.word("zorkish") > 1 and model.word("stone") == 0
-    assert exp(model.word("")) >= 1
+def slow_likelihoods(text, ordinary, toxic, order, share):
+    """Both log-likelihoods of a text by the word, each from its class's own counts."""
+
+    def both(gram):
+        if not gram:
+            return 1 / (1 + len({g[-1] for g in ordinary + toxic}))
+        whole = len(gram) == order or gram[0] == START
+        pooled = ordinary + toxic
+        tails = {g[i:] for g in pooled for i in range(len(g))}
+        times = lambda g: pooled[g] if whole else len({t[0] for t in tails if t[1:] == g})
+        after = [n for c in {g[-1] for g in pooled} if (n := times(gram[:-1] + c))]
+        back = both(gram[1:])
+        return (max(times(gram) - 0.75, 0) + 0.75 * len(after) * back) / sum(after) if after else back
+
+    def of_class(counts, gram):
+        after = [n for g, n in counts.items() if g[:-1] == gram[:-1]]
+        return (max(counts[gram] - 0.75, 0) + 0.75 * len(after) * both(gram)) / sum(after) if after else both(gram)
+
+    words = text.lower().split()
+    as_ordinary = [prod(of_class(ordinary, g) for g in _grams(w, order)) for w in words]
+    as_toxic = [(1 - share) * p + share * prod(of_class(toxic, g) for g in _grams(w, order)) for p, w in zip(as_ordinary, words)]
+    return sum(map(log, as_toxic)) / len(words), sum(map(log, as_ordinary)) / len(words)
+
+
+def test_both_likelihoods_are_compared():
+    count = lambda words, order: Counter(g for w in words for g in _grams(w, order))
+    for order in (2, 3, 5):
+        ordinary, toxic = count(["stone", "stair", "river", "river"], order), count(["zork", "zorks", "stone"], order)
+        model = ToxicityModel.from_counts(ordinary, toxic, order, 0.05)
+        for text in ("River stone", "zorks", "the zorking river", "é"):
+            as_toxic, as_ordinary = slow_likelihoods(text, ordinary, toxic, order, 0.05)
+            assert model.evidence([text], {}) == [pytest.approx(as_toxic - as_ordinary, abs=1e-9)]
+        assert model.word("zork") > 0 > model.word("river")
 
 
 def test_held_out_labels(spark):
@@ -35,6 +62,7 @@ def test_held_out_labels(spark):
     rows = toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     right = sum(r.predicted == r.toxic for r in rows)
     assert right / len(rows) > 0.95
+    assert sum(r.predicted and r.toxic for r in rows) / sum(r.toxic for r in rows) > 0.85
     assert all(0 <= r.score <= 1 for r in rows)
 
 
