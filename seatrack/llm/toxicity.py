@@ -21,10 +21,11 @@ START, END = "\x02", "\x03"
 REMEMBERED = 300_000
 
 
-def _grams(word: str, order: int) -> Iterator[str]:
+def _grams(word: str, order: int) -> list[str]:
     """Each character of a word and its end, after up to ``order - 1`` characters before it."""
     spelled = START + word + END
-    return (spelled[max(0, i - order + 1) : i + 1] for i in range(1, len(spelled)))
+    whole = min(order, len(spelled))
+    return [*(spelled[:i] for i in range(2, whole)), *(spelled[i : i + whole] for i in range(len(spelled) - whole + 1))]
 
 
 class _Shared:
@@ -105,24 +106,16 @@ class ToxicityModel:
 
     def word(self, word: str) -> float:
         """Log-likelihood of one lower-case word in toxic text less that in ordinary text."""
-        spelled = sum(self.ratio[g] if g in self.ratio else self.unseen.get(g[:-1], 0.0) for g in _grams(word, self.order))
+        spelled = 0.0
+        for gram in _grams(word, self.order):
+            ratio = self.ratio.get(gram)
+            spelled += self.unseen.get(gram[:-1], 0.0) if ratio is None else ratio
         top = max(spelled, 0.0)
         return top + log((1 - self.share) * exp(-top) + self.share * exp(spelled - top))
 
-    def evidence(self, texts: pd.Series, known: dict[str, float]) -> list[float]:
-        out = []
-        for text in texts:
-            words = (text or "").lower().split()
-            total = 0.0
-            for word in words:
-                value = known.get(word)
-                if value is None:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    value = known[word] = self.word(word)
-                total += value
-            out.append(total / max(1, len(words)))
-        return out
+    def evidence(self, texts: pd.Series, known: WordValues) -> list[float]:
+        split = ((text or "").lower().split() for text in texts)
+        return [sum(map(known.__getitem__, words)) / max(1, len(words)) for words in split]
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the probability of the toxic label to the evidence (Newton's method)."""
@@ -144,6 +137,20 @@ class ToxicityModel:
         return 1 / (1 + exp(-max(-30.0, min(30.0, self.slope * self._scaled(evidence) + self.offset))))
 
 
+class WordValues(dict):
+    """Values of words under a model; the first ``REMEMBERED`` different words are kept."""
+
+    def __init__(self, model: ToxicityModel):
+        super().__init__()
+        self.model = model
+
+    def __missing__(self, word: str) -> float:
+        value = self.model.word(word)
+        if len(self) < REMEMBERED:
+            self[word] = value
+        return value
+
+
 def fit_toxicity(
     labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", order: int = 8, share: float = 0.003, least: int = 2
 ) -> ToxicityModel:
@@ -199,7 +206,7 @@ def fit_toxicity(
 def _evidence(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
+        known = WordValues(model)
         for texts in batches:
             yield pd.Series(model.evidence(texts, known), dtype="float64")
 
@@ -211,7 +218,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, float] = {}
+        known = WordValues(model)
         for texts in batches:
             yield pd.Series([model.probability(e) for e in model.evidence(texts, known)], dtype="float64")
 

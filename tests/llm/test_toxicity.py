@@ -8,7 +8,7 @@ from math import log, prod
 import pytest
 from pyspark.sql import functions as F
 
-from seatrack.llm.toxicity import END, START, ToxicityModel, _grams, _Shared, fit_toxicity, scored_documents, toxicity_score, toxicity_scores, without_toxic
+from seatrack.llm.toxicity import END, START, ToxicityModel, WordValues, _grams, _Shared, fit_toxicity, scored_documents, toxicity_score, toxicity_scores, without_toxic
 from tests.conftest import data_root
 
 
@@ -52,7 +52,7 @@ def test_both_likelihoods_are_compared():
         model = ToxicityModel.from_counts(ordinary, toxic, order, 0.05)
         for text in ("River stone", "zorks", "the zorking river", "é"):
             as_toxic, as_ordinary = slow_likelihoods(text, ordinary, toxic, order, 0.05)
-            assert model.evidence([text], {}) == [pytest.approx(as_toxic - as_ordinary, abs=1e-9)]
+            assert model.evidence([text], WordValues(model)) == [pytest.approx(as_toxic - as_ordinary, abs=1e-9)]
         assert model.word("zork") > 0 > model.word("river")
 
 
