@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 from math import exp, log
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,39 +31,57 @@ def _grams(word: str, order: int) -> list[str]:
     return [*(spelled[:i] for i in range(2, whole)), *(spelled[i : i + whole] for i in range(len(spelled) - whole + 1))]
 
 
+#: Different strings and a number for each. Arrow keeps strings at the size of their text.
+Numbered = tuple[pa.Array, np.ndarray]
+NONE: Numbered = (pa.array([], pa.string()), np.zeros(0))
+
+
+def _by_context(grams: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different contexts (grams without their last character), and which one each gram has."""
+    contexts = pc.utf8_slice_codeunits(grams, 0, -1).dictionary_encode()
+    return contexts.dictionary, contexts.indices.to_numpy()
+
+
 class _Shared:
     """Kneser-Ney probabilities of both classes together, which each class backs off to.
 
     Grams as long as a model counts them have their own counts. A shorter one counts once
-    for each different character seen before it.
+    for each different character seen before it. ``likely`` has the probability of every
+    gram's last character after the others: first the grams given, in their order, then
+    shorter ones, then the empty one.
     """
 
-    def __init__(self, counts: Counter[str]):
-        self.seen = Counter(counts)
-        grams = set(counts)
-        while grams:
-            shorter = Counter(g[1:] for g in grams if len(g) > 1)
-            self.seen.update(shorter)
-            grams = set(shorter)
-        self.total, self.kinds = _contexts(self.seen)
+    def __init__(self, counts: Counter[str] | Numbered):
+        if isinstance(counts, Counter):
+            counts = pa.array(counts.keys(), pa.string()), np.array([*counts.values()], float)
+        grams, seen = [counts[0]], [counts[1]]
+        while len(grams[-1]):
+            longer = grams[-1].filter(pc.greater(pc.utf8_length(grams[-1]), 1))
+            shorter = pc.utf8_slice_codeunits(longer, 1).value_counts()
+            grams.append(shorter.field("values"))
+            seen.append(shorter.field("counts").to_numpy())
+        every = pa.chunked_array(grams).dictionary_encode().combine_chunks()
+        self.grams = every.dictionary
+        times = np.bincount(every.indices.to_numpy(), np.concatenate(seen), len(self.grams))
+        del grams, seen, every
+        self.contexts, at = _by_context(self.grams)
+        total, kinds = np.bincount(at, times, len(self.contexts)), np.bincount(at, minlength=len(self.contexts))
+        self.left = DISCOUNT * kinds / total
+        own = np.maximum(times - DISCOUNT, 0) / total[at]
+        tails = pc.index_in(pc.utf8_slice_codeunits(self.grams, 1), self.grams).fill_null(-1).to_numpy()
+        sizes = pc.utf8_length(self.grams).to_numpy()
+        self.likely = np.full(len(self.grams) + 1, 1 / (np.count_nonzero(sizes == 1) + 1))
+        for size in range(1, sizes.max(initial=0) + 1):
+            now = np.flatnonzero(sizes == size)
+            self.likely[now] = own[now] + self.left[at[now]] * self.likely[tails[now]]
 
     def __call__(self, gram: str) -> float:
-        if not gram:
-            return 1 / (self.kinds[""] + 1)
-        shorter, total = self(gram[1:]), self.total[gram[:-1]]
-        if not total:
-            return shorter
-        return (max(self.seen[gram] - DISCOUNT, 0) + DISCOUNT * self.kinds[gram[:-1]] * shorter) / total
-
-
-def _contexts(counts: Counter[str]) -> tuple[Counter[str], Counter[str]]:
-    """Occurrences and different next characters of every context."""
-    total: Counter[str] = Counter()
-    kinds: Counter[str] = Counter()
-    for gram, n in counts.items():
-        total[gram[:-1]] += n
-        kinds[gram[:-1]] += 1
-    return total, kinds
+        """The probability for any gram, seen or not."""
+        found = self.grams.index(gram).as_py()
+        if found >= 0 or not gram:
+            return float(self.likely[found])
+        context = self.contexts.index(gram[:-1]).as_py()
+        return self(gram[1:]) * (float(self.left[context]) if context >= 0 else 1.0)
 
 
 @dataclass
@@ -75,41 +96,44 @@ class ToxicityModel:
 
     ``ratio`` has the difference of the spelling models for every gram seen in either class.
     For any other gram both back off to the same probability, so only the weight they give
-    it differs: ``unseen``, by context.
+    it differs: ``unseen``, by context. Tasks that value words look both up in ``lookup``.
     """
 
     order: int = 8
     share: float = 0.003
-    ratio: dict[str, float] = field(default_factory=dict)
-    unseen: dict[str, float] = field(default_factory=dict)
+    ratio: Numbered = NONE
+    unseen: Numbered = NONE
     slope: float = 0.0
     offset: float = -30.0
 
     @classmethod
     def from_counts(cls, ordinary: Counter[str], toxic: Counter[str], order: int, share: float) -> ToxicityModel:
-        model, shared = cls(order, share), _Shared(ordinary + toxic)
-        classes = [(counts, *_contexts(counts)) for counts in (ordinary, toxic)]
-
-        def weight(context: str, total: Counter[str], kinds: Counter[str]) -> float:
-            return DISCOUNT * kinds[context] / total[context] if total[context] else 1.0
-
-        for context in set(classes[0][1]) | set(classes[1][1]):
-            model.unseen[context] = log(weight(context, *classes[1][1:]) / weight(context, *classes[0][1:]))
-        for gram in set(ordinary) | set(toxic):
-            back, context = shared(gram), gram[:-1]
-            likely = [
-                max(counts[gram] - DISCOUNT, 0) / max(1, total[context]) + weight(context, total, kinds) * back
-                for counts, total, kinds in classes
-            ]
-            model.ratio[gram] = log(likely[1] / likely[0])
-        return model
+        grams = [*(ordinary | toxic)]
+        return cls.from_columns(pa.array(grams, pa.string()), [np.array([c[g] for g in grams], float) for c in (ordinary, toxic)], order, share)
+
+    @classmethod
+    def from_columns(cls, grams: pa.Array, counts: list[np.ndarray], order: int, share: float) -> ToxicityModel:
+        """From different grams and their counts in ordinary and in toxic texts."""
+        back = _Shared((grams, counts[0] + counts[1])).likely[: len(grams)]
+        contexts, at = _by_context(grams)
+        likely, weights = [], []
+        for count in counts:
+            total, kinds = np.bincount(at, count, len(contexts)), np.bincount(at, count > 0, len(contexts))
+            weights.append(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))
+            likely.append(np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[at] + weights[-1][at] * back)
+        return cls(order, share, (grams, np.log(likely[1] / likely[0])), (contexts, np.log(weights[1] / weights[0])))
+
+    @cached_property
+    def lookup(self) -> tuple[dict[str, float], dict[str, float]]:
+        ratio, unseen = (dict(zip(keys.to_pylist(), values.tolist())) for keys, values in (self.ratio, self.unseen))
+        return ratio, unseen
 
     def word(self, word: str) -> float:
         """Log-likelihood of one lower-case word in toxic text less that in ordinary text."""
-        spelled = 0.0
+        spelled, (ratios, unseen) = 0.0, self.lookup
         for gram in _grams(word, self.order):
-            ratio = self.ratio.get(gram)
-            spelled += self.unseen.get(gram[:-1], 0.0) if ratio is None else ratio
+            ratio = ratios.get(gram)
+            spelled += unseen.get(gram[:-1], 0.0) if ratio is None else ratio
         top = max(spelled, 0.0)
         return top + log((1 - self.share) * exp(-top) + self.share * exp(spelled - top))
 
@@ -181,24 +205,20 @@ def fit_toxicity(
     picked = lambda toxic, used: F.coalesce(F.sum(F.when((F.col("toxic") == toxic) & used, F.col("n"))), F.lit(0))
     sums = [picked(0, F.lit(True)), picked(1, F.lit(True)), picked(0, ~F.col("scale")), picked(1, ~F.col("scale"))]
     counted = counted.groupBy("gram").agg(*[n.alias(f"n{i}") for i, n in enumerate(sums)]).where(F.col("n0") + F.col("n1") >= least)
-    counts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
-    parts: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
-    for gram, *n in counted.toLocalIterator():
-        for toxic in (0, 1):
-            if n[toxic]:
-                counts[toxic][gram] = n[toxic]
-            if n[2 + toxic] and n[2] + n[3] >= least:
-                parts[toxic][gram] = n[2 + toxic]
+    counted = counted.toArrow()
+    grams = counted["gram"].combine_chunks()
+    counts = [counted[f"n{i}"].to_numpy().astype(float) for i in range(4)]
+    used = counts[2] + counts[3] >= max(least, 1)
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     model = ToxicityModel(order, share)
-    if min(sizes.get(0, 0), sizes.get(1, 0)) < 2 or not parts[0] or not parts[1]:
+    if min(sizes.get(0, 0), sizes.get(1, 0)) < 2 or not counts[2][used].any() or not counts[3][used].any():
         share = sizes.get(1, 0) / max(1, sum(sizes.values()))
         model.offset = log(max(share, 1e-12) / max(1 - share, 1e-12))
         return model
-    model = ToxicityModel.from_counts(*parts, order, share)
+    model = ToxicityModel.from_columns(grams.filter(pa.array(used)), [n[used] for n in counts[2:]], order, share)
     held = rows.where("scale").select("toxic", _evidence(F.col("text"), model).alias("evidence")).toPandas()
     model.calibrate(held["evidence"].to_numpy(float), held["toxic"].to_numpy(float))
-    final = ToxicityModel.from_counts(*counts, order, share)
+    final = ToxicityModel.from_columns(grams, counts[:2], order, share)
     final.slope, final.offset = model.slope, model.offset
     return final
 

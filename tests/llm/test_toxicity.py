@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 from math import log, prod
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,3 +83,19 @@ def test_one_class_gives_its_share(spark):
     docs = spark.createDataFrame([("a b", 1), ("c", 1), (None, 1), ("d", None)], "text string, toxic int")
     model = fit_toxicity(docs)
     assert docs.select(toxicity_score(F.col("text"), model).alias("s")).where("s < 0.99").count() == 0
+
+
+def test_fit_takes_little_memory_a_gram(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.md5(F.concat_ws("-", "id", i)))
+    docs = spark.range(100).select(F.array_join(words, " ").alias("text"), (F.col("id") % 2).alias("toxic"))
+    usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    tracemalloc.start()
+    try:
+        fit_toxicity(docs, least=1)
+        peak = tracemalloc.get_traced_memory()[1] + counted.max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)
+    grams = 100 * 40 * 33  # one for each character and the end of a word; nearly all differ
+    assert peak / grams < 1000
