@@ -14,7 +14,7 @@ from seatrack.plans import patterns
 from seatrack.sources.log import read_frames
 from seatrack.sources.sinks import drain
 from seatrack.streaming.silence import alerts_in_force, watch_silence
-from tests.compare import assert_same_rows, duck
+from tests.compare import TABLES, assert_same_rows, duck
 
 CASES = [
     ("silent_vessels", patterns.silent_vessels, patterns.SILENT_VESSELS_SQL),
@@ -29,10 +29,23 @@ CASES = [
 PLACES = "mmsi long, event_time timestamp, latitude double, longitude double"
 
 
+def with_new_names(data_dir, folder):
+    """The same tables, in which some vessels report again a day later, under a made-up name."""
+    for table in TABLES:
+        if table != "ship_static":
+            (folder / f"{table}.parquet").symlink_to(f"{data_dir}/{table}.parquet")
+    later = "SELECT * REPLACE ('NEW ' || ship_name AS ship_name, event_time + INTERVAL 1 DAY AS event_time) FROM ship_static WHERE mmsi % 2 = 0"
+    duck(data_dir).execute(f"COPY (FROM ship_static UNION ALL {later}) TO '{folder}/ship_static.parquet'")
+    return str(folder)
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_patterns_match_duckdb_sql(spark, request, tables, name, job, sql):
+def test_patterns_match_duckdb_sql(spark, request, tmp_path, tables, name, job, sql):
     data_dir = request.getfixturevalue(tables)
+    if (name, tables) == ("identity_changes", "sf001"):  # no vessel changes its name there
+        assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+        data_dir = with_new_names(data_dir, tmp_path)
     found = job(spark, data_dir)
     assert tables == "odd_dir" or not found.isEmpty()
     assert_same_rows(found, duck(data_dir), sql)
